@@ -1,0 +1,224 @@
+"""Files that each hold one JSON array, which is how senders deliver their records.
+
+Spark's JSON reader gives such a file to a single task, and forgets each record's position and
+original text. Here a file becomes *chunks*: small JSON arrays of consecutive records. A small file
+is one chunk and needs no shuffle. A large file is cut into chunks by many tasks.
+"""
+
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dialtone.functions.json_text import parse_strict
+from dialtone.operators.columns import with_columns_once
+from dialtone.operators.ordered import greatest, ordered_groups, total
+from dialtone.operators.skew import salted_join
+from dialtone.session import materialize
+from dialtone.sources import files
+from dialtone.sources.positions import DELIVERY, delivered_name, delivery_folder, order_in_file
+
+WHOLE_FILE_BYTES = 32 << 20
+_MAX_RECORD_BYTES = 64 << 20
+_MAX_NESTING = 32
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _element_pattern() -> str:
+    """Matches the text of one element of a valid JSON array, without ever backtracking."""
+    nested = "(?!)"
+    for _ in range(_MAX_NESTING):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
+    return rf'\G\s*+[\[,]\s*+({nested}|{_STRING}|[^\s,"\[\]{{}}]++)'
+
+
+def read_json_arrays(
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """One row per array element: ``file``, ``input_file``, ``position`` from 0 and ``payload``.
+
+    The payload is the element's text, character for character. Missing input is an error now. A
+    file that is no JSON array is an error, naming the file, once the rows are computed.
+    """
+    scan = spark.read.format("binaryFile").load(files.require(spark, path, "JSON input"))
+    scan = scan.withColumn("file", F.col("_metadata.file_path"))
+    records = _split_chunks(
+        scan.where(F.col("length") <= whole_file_bytes).select(
+            "file",
+            delivered_name(scan).alias("input_file"),
+            F.col("content").cast("string").alias("text"),
+            F.lit(0).cast("long").alias("first_position"),
+        )
+    )
+    if _largest_file(scan, path) > whole_file_bytes:
+        large = materialize(_split_chunks(_cut_large_files(spark, path, whole_file_bytes)))
+        numbered = ordered_groups(large, ["file"], ["chunk"]).before(
+            first_position=total(F.size("payloads"))
+        )
+        records = records.unionByName(numbered.rows.drop("chunk"))
+    return records.select("*", F.posexplode("payloads").alias("index", "payload")).select(
+        "file",
+        "input_file",
+        (F.col("first_position") + F.col("index")).alias("position"),
+        "payload",
+    )
+
+
+def _largest_file(scan: DataFrame, path: str) -> int:
+    """The size of the largest file. Scans skip empty files silently, so those are caught here."""
+    listed = len(scan.inputFiles())
+    if not listed:
+        raise FileNotFoundError(f"No JSON files in {path}")
+    with_content, largest = scan.agg(F.count("*"), F.max("length")).first()
+    if with_content < listed:
+        raise ValueError(f"Not a JSON array: {listed - with_content} empty file(s) in {path}")
+    return largest
+
+
+def _unparsable() -> Column:
+    return F.raise_error(F.concat(F.lit("Not a JSON array: "), "file"))
+
+
+def _split_chunks(chunks: DataFrame) -> DataFrame:
+    """Replace each chunk's ``text`` by its ``payloads``, once the JSON parser has vouched for it."""
+    parsed = with_columns_once(
+        chunks,
+        {
+            "expected": F.array_size(parse_strict(F.try_validate_utf8("text"), "array<string>")),
+            "found": F.regexp_extract_all("text", F.lit(_element_pattern())),
+        },
+    )
+    payloads = F.when(F.col("expected") == F.size("found"), F.col("found")).otherwise(_unparsable())
+    return parsed.withColumn("payloads", payloads).drop("text", "expected", "found")
+
+
+def _cut_large_files(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
+    """Cut files into chunks of about one record, reading each file in parallel splits.
+
+    The text is read in pieces that end at a closing brace. Such a brace ends a record only outside
+    strings and at the array's own depth, which running counts of quotes and brackets tell.
+    """
+    scan = spark.read.text(path, lineSep="}")
+    pieces = materialize(
+        scan.where(F.col("_metadata.file_size") > whole_file_bytes).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("size"),
+            delivered_name(scan).alias("input_file"),
+            order_in_file().alias("piece"),
+            "value",
+            *_structure(F.col("value")),
+        )
+    )
+
+    length = F.octet_length("value") + 1
+    end = F.col("start") + length
+    depth_change = F.when(F.col("quotes_before") % 2 == 0, F.col("if_outside")).otherwise(
+        F.col("if_inside")
+    )
+    ends_record = ((F.col("quotes_before") + F.col("quotes")) % 2 == 0) & (
+        F.col("depth") + depth_change == 1
+    )
+    placed = (
+        ordered_groups(pieces, ["file"], ["piece"])
+        .before(start=total(length), quotes_before=total(F.col("quotes")))
+        .before(depth=total(depth_change))
+        .before(chunk=greatest(F.when(ends_record, end)))
+        .rows.withColumn("chunk", F.zeroifnull("chunk"))
+    )
+
+    # An unbalanced file never closes its record. Stop before it piles up in one chunk.
+    chunk = F.when(end - F.col("chunk") <= _MAX_RECORD_BYTES, F.col("chunk"))
+    joined = placed.groupBy(
+        "file", "input_file", "size", chunk.otherwise(_unparsable()).alias("chunk")
+    ).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("piece", "value")))["value"], "}").alias(
+            "body"
+        ),
+        F.max(end).alias("end"),
+    )
+    # Make each chunk an array of its own: its leading comma opens it, and all but the last need
+    # closing. A file that stops right after a record stays unclosed, and so fails to parse.
+    opened = F.when(F.col("chunk") == 0, F.col("body")).otherwise(
+        F.regexp_replace("body", r"\A\s*+(?:,(?!\s*\])|(?=\]))", "[")
+    )
+    closing = F.when(F.col("end") < F.col("size"), "}]").when(F.col("end") == F.col("size"), "}")
+    text = F.concat_ws("", opened, closing)
+    return joined.select("file", "input_file", "chunk", text.alias("text"))
+
+
+def _structure(piece: Column) -> list[Column]:
+    """A piece's unescaped quotes, and its change of depth if it starts outside or inside a string."""
+    marks = F.concat(F.regexp_replace(piece, r'\\.|[^"\\\[\]{]++', ""), F.lit("}"))
+
+    def count(text: Column, characters: str) -> Column:
+        return F.length(text) - F.length(F.translate(text, characters, ""))
+
+    def depth_change(text: Column) -> Column:
+        brackets = F.regexp_replace(text, '"[^"]*+"?', "")
+        return count(brackets, "[{") - count(brackets, "]}")
+
+    return [
+        count(marks, '"').alias("quotes"),
+        depth_change(marks).alias("if_outside"),
+        depth_change(F.concat(F.lit('"'), marks)).alias("if_inside"),
+    ]
+
+
+def write_json_arrays(records: DataFrame, path: str) -> None:
+    """Replace ``path`` with one JSON array file per ``input_file``, its payloads in ``seq`` order.
+
+    ``records`` is read more than once. Where the file system can concatenate files, as HDFS does
+    without copying, a large delivery is written in parallel parts that are then joined. Elsewhere
+    one file can have only one writer, which streams it.
+    """
+    spark = records.sparkSession
+    ends = records.groupBy("input_file").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    line = F.concat(
+        F.when(F.col("seq") == F.col("first"), "[").otherwise(""),
+        "payload",
+        F.when(F.col("seq") == F.col("last"), "]").otherwise(","),
+    )
+    can_join = _concatenating_system(spark, path) is not None
+    (
+        salted_join(records, ends, ["input_file"], ["seq"])
+        .select(delivery_folder(F.col("input_file")).alias(DELIVERY), "seq", line.alias("line"))
+        .repartitionByRange(*([DELIVERY, "seq"] if can_join else [DELIVERY]))
+        .sortWithinPartitions(DELIVERY, "seq")
+        .drop("seq")
+        .write.mode("overwrite")
+        .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
+        .partitionBy(DELIVERY)
+        .text(path)
+    )
+    if can_join:
+        _join_parts(spark, path)
+
+
+def _concatenating_system(spark: SparkSession, path: str):
+    """The file system of ``path`` if it can concatenate files, else None."""
+    system, location = files.locate(spark, path)
+    # The local file system can, but only beneath its checksum layer.
+    for layer in [system, *(system.getChildFileSystems() or [])]:
+        if layer.hasPathCapability(location, "fs.capability.paths.concat"):
+            return layer
+    return None
+
+
+def _join_parts(spark: SparkSession, path: str) -> None:
+    """Join the parts that this run has just written for deliveries that span several tasks."""
+    parts_by_folder = defaultdict(list)
+    for part in map(unquote, spark.read.text(path).inputFiles()):
+        parts_by_folder[part.rpartition("/")[0]].append(part)
+    system, joiner = files.locate(spark, path)[0], _concatenating_system(spark, path)
+    for folder, parts in parts_by_folder.items():
+        if len(parts) > 1:
+            parts.sort(key=lambda part: int(re.search(r"/part-(\d+)[^/]*$", part)[1]))
+            sources = files.path_array(spark, parts)
+            target = files.locate(spark, files.child(folder, "joined.txt"))[1]
+            joiner.create(target).close()
+            joiner.concat(target, sources)
+            for source in sources:
+                system.delete(source, False)
