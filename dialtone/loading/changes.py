@@ -83,7 +83,7 @@ class DailySummary:
         self._store(before.union(_counted(replaced, -1)).union(_counted(loaded, +1)))
 
     def _store(self, counts: DataFrame) -> None:
-        self._table.replace(
+        self._table.rewrite(
             counts.groupBy(*_DAY)
             .agg(F.sum("calls").alias("calls"), F.sum("connected").alias("connected"))
             .where(F.col("calls") > 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.calls import is_connected
 from dialtone.operators.skew import Salting
-from dialtone.session import materialize
+from dialtone.session import materialize_table
 
 _MAX_STEPS = 500
 
@@ -27,9 +27,9 @@ def adjusted_rates(calls: DataFrame, penalty: float = 10.0, tolerance: float = 1
     direction, residual, image = F.col("direction"), F.col("residual"), F.col("image")
     scale = F.col("total_calls") + penalty
 
-    agents = materialize(pairs.agents_at_start().withColumn("direction", residual / scale))
+    agents = materialize_table(pairs.agents_at_start().withColumn("direction", residual / scale))
     for _ in range(_MAX_STEPS):
-        agents = materialize(
+        agents = materialize_table(
             agents.join(pairs.absorbed_of_direction(agents), "agent_id")
             .withColumn("image", scale * direction - F.col("absorbed"))
             .drop("absorbed")
@@ -65,7 +65,7 @@ class _Pairs:
 
     def __init__(self, calls: DataFrame, penalty: float) -> None:
         self._penalty = penalty
-        self._rows = materialize(
+        self._rows = materialize_table(
             calls.groupBy("agent_id", "customer_phone").agg(
                 F.count("*").alias("calls"), F.count_if(is_connected()).alias("connected")
             )

@@ -5,6 +5,8 @@ from the other agents on that date. An agent's steady style fails the first test
 hits everyone fails the second.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from dialtone.session import materialize
 
 _SUMS = ("count", "total", "squares")
 
+# In standard errors: what chance often reaches, and what it never does in any number of days.
+_ORDINARY_SCORE = 2.5
+_CERTAIN_SCORE = 10.0
+
 
 def _rates() -> dict[str, Column]:
     return {
@@ -31,41 +37,69 @@ def _sizes() -> dict[str, Column]:
     }
 
 
-def score_agent_days(calls: DataFrame, threshold: float = 3.0) -> DataFrame:
+def score_agent_days(calls: DataFrame, false_alarm_share: float = 0.05) -> DataFrame:
     """One row per agent and date, describing the measure that stands out most.
 
-    ``score`` is the smaller of its two departures, in standard errors, and ``is_unusual`` says
-    whether that reaches ``threshold``. ``observed``, ``own_usual`` and ``peer_usual`` show the day
-    beside its two yardsticks.
+    ``observed``, ``own_usual`` and ``peer_usual`` show the day beside its two yardsticks, and
+    ``score`` is the smaller of the two departures, in standard errors. Among many days some score
+    high by chance, so ``is_unusual`` is set at the score where chance explains no more than
+    ``false_alarm_share`` of the flagged days.
     """
-    days = materialize(_daily_sums(calls))
-    # An agent has one row per date here, and a date's totals are one row per measure.
-    own = Window.partitionBy("agent_id", "measure")
-    dates = days.groupBy("call_date", "measure").agg(*[F.sum(s).alias(f"peer_{s}") for s in _SUMS])
-    compared = (
-        days.withColumns({f"own_{s}": F.sum(s).over(own) for s in _SUMS})
-        .join(F.broadcast(dates), ["call_date", "measure"])
-        .withColumns(
-            {f"{who}_{s}": F.col(f"{who}_{s}") - F.col(s) for who in ("own", "peer") for s in _SUMS}
-        )
-        .select(
-            "agent_id",
-            "call_date",
-            "calls",
-            "measure",
-            _typical("").alias("observed"),
-            _typical("own_").alias("own_usual"),
-            _typical("peer_").alias("peer_usual"),
-            _departure("own_").alias("own_z"),
-            _departure("peer_").alias("peer_z"),
-        )
+    days = materialize(_daily_sums(calls)).withColumns({"own_z": F.lit(0.0), "peer_z": F.lit(0.0)})
+    # One wild day drags its yardsticks along, until ordinary days look odd beside them. The second
+    # comparison discounts the days that stood out in the first.
+    compared = _compare(materialize(_compare(days))).select(
+        "agent_id",
+        "call_date",
+        "calls",
+        "measure",
+        _typical("").alias("observed"),
+        _typical("own_").alias("own_usual"),
+        _typical("peer_").alias("peer_usual"),
+        "own_z",
+        "peer_z",
     )
     agree = F.col("own_z") * F.col("peer_z") > 0
     score = F.when(agree, F.least(F.abs("own_z"), F.abs("peer_z"))).otherwise(0.0)
-    strongest = best_per_key(
-        compared.withColumn("score", score), ["agent_id", "call_date"], F.struct("score", "measure")
+    scored, merit = compared.withColumn("score", score), F.struct("score", "measure")
+    strongest = materialize(
+        best_per_key(scored, ["agent_id", "call_date"], merit, comparisons=F.count(agree))
     )
-    return strongest.withColumn("is_unusual", F.col("score") >= threshold)
+    is_unusual = F.col("score") >= _alarm_level(strongest, false_alarm_share)
+    return strongest.drop("comparisons").withColumn("is_unusual", is_unusual)
+
+
+def _compare(days: DataFrame) -> DataFrame:
+    """Sum up both yardsticks without the day itself, and renew ``own_z`` and ``peer_z``."""
+
+    def part(who: str, name: str) -> Column:
+        return F.col(name) / F.greatest(F.abs(f"{who}_z") / _ORDINARY_SCORE, F.lit(1.0)) ** 2
+
+    # An agent has one row per date here, and a date's totals are one row per measure.
+    agent = Window.partitionBy("agent_id", "measure")
+    dates = days.groupBy("call_date", "measure").agg(
+        *[F.sum(part("peer", name)).alias(f"date_{name}") for name in _SUMS]
+    )
+    return (
+        days.withColumns({f"own_{s}": F.sum(part("own", s)).over(agent) - part("own", s) for s in _SUMS})
+        .join(F.broadcast(dates), ["call_date", "measure"])
+        .withColumns({f"peer_{s}": F.col(f"date_{s}") - part("peer", s) for s in _SUMS})
+        .drop(*[f"date_{name}" for name in _SUMS])
+        .withColumns({"own_z": _departure("own_"), "peer_z": _departure("peer_")})
+    )
+
+
+def _alarm_level(scored: DataFrame, false_alarm_share: float) -> float:
+    """The Benjamini-Hochberg cut-off, found on a histogram of scores instead of a global sort."""
+    level = F.floor(F.least("score", F.lit(_CERTAIN_SCORE)) * 100) / 100
+    histogram = scored.groupBy(level).agg(F.count("*"), F.sum("comparisons")).collect()
+    comparisons = sum(count for _, _, count in histogram)
+    cut_off, flagged = math.inf, 0
+    for score, days, _ in sorted(histogram, reverse=True):
+        flagged += days
+        if comparisons * math.erfc(score / math.sqrt(2)) <= false_alarm_share * flagged:
+            cut_off = score
+    return cut_off
 
 
 def _daily_sums(calls: DataFrame) -> DataFrame:

@@ -8,11 +8,10 @@ data (empirical Bayes). A level that was never seen has no effect.
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dialtone.operators.skew import salted_join
 from dialtone.sources import files
@@ -53,9 +52,8 @@ class EffectsModel:
         examples = examples.withColumn("_target", target.cast("double"))
         mean = examples.agg(F.avg("_target")).first()[0]
         model = cls(spark, path, mean or 0.0, [])
-        if mean is not None:
-            for keys in factors:
-                model.factors.append(model._fit_factor(examples, list(keys)))
+        for keys in factors:
+            model.factors.append(model._fit_factor(examples, list(keys)))
         description = {"mean": model.mean, "factors": [vars(factor) for factor in model.factors]}
         files.publish_small_file(spark, path, _DESCRIPTION, json.dumps(description))
 
@@ -66,9 +64,12 @@ class EffectsModel:
         description = json.loads(files.read_small_file(spark, saved))
         return cls(spark, path, description["mean"], [Factor(**f) for f in description["factors"]])
 
-    def only(self, *columns: str) -> "EffectsModel":
-        """The part of the model that needs no other columns than these."""
-        return replace(self, factors=[f for f in self.factors if set(f.keys) <= set(columns)])
+    def effects_of(self, *keys: str) -> DataFrame:
+        """The levels that one factor was seen with, each with its ``effect``."""
+        factor = next(factor for factor in self.factors if factor.keys == list(keys))
+        levels = self.spark.read.schema(factor.schema).parquet(self._folder(keys))
+        effect = factor.signal * F.col("total") / (factor.signal * F.col("examples") + 1)
+        return levels.select(*keys, effect.alias("effect"))
 
     def predict(self, rows: DataFrame, identity: str | None = "call_id") -> DataFrame:
         """Add the column ``prediction``.
@@ -77,7 +78,7 @@ class EffectsModel:
         """
         predicted = rows.withColumn("prediction", F.lit(self.mean))
         for factor in self.factors:
-            effects = self._effects(factor)
+            effects = self.effects_of(*factor.keys)
             if self._is_small(factor):
                 joined = predicted.join(F.broadcast(effects), factor.keys, "left")
             elif identity:
@@ -88,12 +89,6 @@ class EffectsModel:
             predicted = joined.withColumn("prediction", updated).drop("effect")
         return predicted
 
-    def _effects(self, factor: Factor) -> DataFrame:
-        schema = StructType.fromJson(json.loads(factor.schema))
-        levels = self.spark.read.schema(schema).parquet(self._folder(factor.keys))
-        effect = factor.signal * F.col("total") / (factor.signal * F.col("examples") + 1)
-        return levels.select(*factor.keys, effect.alias("effect"))
-
     def _fit_factor(self, examples: DataFrame, keys: list[str]) -> Factor:
         error = F.col("_target") - F.col("prediction")
         count, total, squares = F.col("examples").cast("double"), F.col("total"), F.col("squares")
@@ -118,7 +113,7 @@ class EffectsModel:
             .drop("squares")
         )
         levels.write.parquet(self._folder(keys))
-        return Factor(keys, levels.schema.json(), **seen.get)
+        return Factor(keys, levels.schema.toDDL(), **seen.get)
 
     def _is_small(self, factor: Factor) -> bool:
         size = files.size_in_bytes(self.spark, self._folder(factor.keys))

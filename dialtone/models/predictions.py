@@ -94,15 +94,15 @@ def best_hours(calls: DataFrame, model_path: str) -> DataFrame:
     model = EffectsModel.load(calls.sparkSession, model_path)
 
     # Within a part of the day all customers rank the hours alike, so each part has one candidate.
-    hours = calls.sparkSession.range(24).select(F.col("id").cast("int").alias("call_hour"))
-    hour_rates = dict(model.only("call_hour").predict(hours).collect())
-    candidates = [max(hours_of_part, key=hour_rates.get) for hours_of_part in DAY_PARTS]
-    best_for_all = max(candidates, key=hour_rates.get)
+    hour_effects = dict(model.effects_of("call_hour").where(day_part >= 0).collect())
+    tried_hours = [[hour for hour in hours if hour in hour_effects] for hours in DAY_PARTS]
+    candidates = [max(hours, key=hour_effects.get) for hours in tried_hours if hours]
+    best_for_all = max(candidates, key=hour_effects.get, default=DAY_PARTS[0][0])
 
     options = (
         calls.groupBy("customer_phone")
         .agg(F.count("*").alias("past_calls"), F.count_if(is_connected()).alias("past_connects"))
-        .withColumn("call_hour", F.explode(F.lit(candidates)))
+        .withColumn("call_hour", F.explode(F.lit(candidates or [best_for_all])))
         .withColumn("day_part", day_part)
     )
     merit = F.struct("prediction", lowest_first("call_hour"))

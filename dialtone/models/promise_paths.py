@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dialtone.analytics.customers import call_histories
 from dialtone.operators.ordered import closest
-from dialtone.session import materialize
+from dialtone.session import materialize, materialize_table
 
 _SUCCESS, _FAILURE = "PTP", "DNC"
 
@@ -59,7 +59,7 @@ def _iterate(moves: DataFrame, codes: DataFrame) -> DataFrame:
         chance = F.sum(F.col("count") * F.zeroifnull("reach_ptp")) / F.sum("count")
         chance = F.when(code == _SUCCESS, 1.0).when(code == _FAILURE, 0.0).otherwise(chance)
         step = ahead.groupBy(code).agg(chance.alias("chance"))
-        step = materialize(step.join(state, "disposition_code"))
+        step = materialize_table(step.join(state, "disposition_code"))
         state = step.select(code, "calls", F.col("chance").alias("reach_ptp"))
         if step.where(F.col("chance") - F.col("reach_ptp") > _TOLERANCE).isEmpty():
             return state

@@ -33,8 +33,11 @@ def working_styles(
     result = agents.where(~F.col("is_placed")).withColumn("segment", F.lit(None).cast("int"))
 
     spreads = [F.struct(F.avg(n), F.stddev_pop(n), F.min(n) < F.max(n)) for n in traits]
-    count, *moments = placed.agg(F.count("*"), *spreads).first()
-    if count:
+    moments = placed.agg(*spreads).first()
+    if not any(varies for _, _, varies in moments):
+        # Spark's k-means fails on fewer than two distinct points.
+        result = result.unionByName(placed.withColumn("segment", F.lit(0)))
+    else:
         scores = [
             (F.col(name) - mean) / deviation if varies else F.lit(0.0)
             for name, (mean, deviation, varies) in zip(traits, moments)

@@ -9,7 +9,7 @@ hot groups the plan is an ordinary window with one shuffle.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -137,35 +137,45 @@ def ordered_groups(
     so it should be a scan or a materialized result. Otherwise pass a cheaper DataFrame with about
     the same keys and order as ``shaped_like``. ``total_rows`` saves a count.
     """
-    point = F.struct(key_hash(keys).alias("_group"), *order)
-    cuts = _find_cuts(rows if shaped_like is None else shaped_like, point, order, total_rows)
+    cuts = _find_cuts(rows if shaped_like is None else shaped_like, keys, order, total_rows)
     if not cuts:
         return OrderedGroups(rows, keys, order, None)
 
     # The cuts travel as one constant, so every pass over the rows slices them alike.
-    cuts_json = F.lit("[" + ",".join(text for _, text in cuts) + "]")
+    point = _point(keys, order)
+    cuts_json = F.lit("[" + ",".join(cut.point for cut in cuts) + "]")
     cuts_type = ArrayType(rows.select(point).schema[0].dataType)
     sorted_cuts = F.sort_array(F.from_json(cuts_json, cuts_type, _CUT_FORMAT))
-    is_hot = key_hash(keys).isin(*{group for group, _ in cuts})
+    # Testing the first key on its own lets Spark drop most rows before it computes the others.
+    is_hot = key_hash(keys[:1]).isin(*{cut.first_key for cut in cuts})
+    is_hot &= key_hash(keys).isin(*{cut.group for cut in cuts})
     slice_number = F.when(is_hot, _count_up_to(sorted_cuts, len(cuts), point))
     return OrderedGroups(rows.withColumn(_SLICE, slice_number), keys, order, is_hot)
 
 
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(key_hash(keys).alias("_group"), *order)
+
+
 def _find_cuts(
-    rows: DataFrame, point: Column, order: Sequence[str], total_rows: int | None
-) -> list[tuple[int, str]]:
-    """One cut after each slice's worth of a group, as (group hash, JSON of the cut point)."""
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], total_rows: int | None
+) -> list[Row]:
+    """One cut after each slice's worth of a group: its key hashes, and its point as JSON."""
     found = probe(rows, order, total_rows)
     if found is None:
         return []
-    place = F.row_number().over(Window.partitionBy("point._group").orderBy("point"))
-    cuts = (
-        found.rows.select(point.alias("point"))
+    place = F.row_number().over(Window.partitionBy("group").orderBy("point"))
+    return (
+        found.rows.select(
+            key_hash(keys[:1]).alias("first_key"),
+            key_hash(keys).alias("group"),
+            _point(keys, order).alias("point"),
+        )
         .withColumn("ends_slice", place % found.per_slice == 0)
         .where("ends_slice")
-        .select("point._group", F.to_json("point", _CUT_FORMAT))
+        .withColumn("point", F.to_json("point", _CUT_FORMAT))
+        .take(found.max_findings)
     )
-    return [tuple(cut) for cut in cuts.take(found.max_findings)]
 
 
 def _count_up_to(sorted_values: Column, length: int, value: Column) -> Column:

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Observation, SparkSession
-from pyspark.sql import functions as F
 
 from dialtone.cleaning.enrich import with_text_times
 from dialtone.cleaning.stage import clean_calls, clean_figures
 from dialtone.schema import DURATION_BUCKETS, REPORTED_CALL
+from dialtone.session import run_side_by_side
 from dialtone.sources import files
 from dialtone.sources.records import read_typed_records, write_json_lines
 
@@ -27,16 +27,14 @@ class CleanOutput:
 def run_clean(spark: SparkSession, source: str, output_folder: str) -> CleanOutput:
     """Clean the valid records at ``source`` and replace ``<output_folder>/clean_records``.
 
-    Unknown keys are kept. The figures are gathered during the write, without a second pass.
+    Unknown keys are kept.
     """
     path = files.child(output_folder, "clean_records")
-    files.require_apart(spark, source, path)
-    taken, kept = Observation(), Observation()
-    records = read_typed_records(spark, source, REPORTED_CALL)
-    calls = clean_calls(records.observe(taken, F.count("*").alias("records_in")))
-    write_json_lines(with_text_times(calls.observe(kept, *clean_figures())), path)
-
-    records_in, figures = taken.get["records_in"], kept.get
+    records, written = read_typed_records(spark, source, REPORTED_CALL), Observation()
+    calls = with_text_times(clean_calls(records).observe(written, *clean_figures()))
+    # An observation before the shuffle would count twice whatever a lost executor has to redo.
+    records_in, _ = run_side_by_side(spark, records.count, lambda: write_json_lines(calls, path))
+    figures = written.get
     return CleanOutput(
         path=path,
         records_in=records_in,

@@ -26,7 +26,6 @@ def run_all(source: str, warehouse: Warehouse, output_folder: str) -> dict[str,
     """
     spark = warehouse.spark
     output = IngestOutput(spark, output_folder)
-    files.require_apart(spark, source, *output.paths)
     with cached(validate(read_raw_records(spark, source))) as verdicts:
         logs = run_logs(verdicts)
         run_side_by_side(

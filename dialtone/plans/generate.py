@@ -7,6 +7,7 @@ from dialtone.functions.draws import DEFAULT_SEED
 from dialtone.functions.json_text import KEEP_NULLS
 from dialtone.operators.sampling import share_of
 from dialtone.schema import CALL_FIELDS, REPORTED_CALL
+from dialtone.sources import files
 from dialtone.sources.records import read_enveloped_rows, write_raw_records
 from dialtone.synthetic.calls import invent_calls
 from dialtone.synthetic.damage import DamageRates, dirty_feed
@@ -19,6 +20,7 @@ class Feed:
     """A test feed saved at ``path``: JSON in arrival order, which ingest takes as one delivery."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self.records = read_enveloped_rows(spark, path, REPORTED_CALL)
 
     @property
@@ -29,28 +31,30 @@ class Feed:
 
 def write_feed(
     calls: DataFrame,
-    output: str,
+    output_folder: str,
     rates: DamageRates = DamageRates(),
     seed: int = DEFAULT_SEED,
     copies: int | None = None,
 ) -> Feed:
-    """Damage well-formed raw calls and save them at ``output``, replacing an earlier feed."""
+    """Damage well-formed raw calls and replace ``<output_folder>/call_logs`` with them."""
     feed = dirty_feed(calls, rates, seed, copies).select(
         "seq",
         F.lit(_FEED_NAME).alias("input_file"),
         F.to_json(F.struct(*CALL_FIELDS), KEEP_NULLS).alias("payload"),
     )
-    write_raw_records(feed, output)
-    return Feed(calls.sparkSession, output)
+    path = files.child(output_folder, "call_logs")
+    write_raw_records(feed, path)
+    return Feed(calls.sparkSession, path)
 
 
 def run_generate(
     spark: SparkSession,
-    output: str,
+    output_folder: str,
     total_records: int,
     rates: DamageRates = DamageRates(),
     seed: int = DEFAULT_SEED,
 ) -> Feed:
     """Save a feed of exactly ``total_records`` invented records, duplicates included."""
     copies = share_of(total_records, rates.duplicate)
-    return write_feed(invent_calls(spark, total_records - copies, seed), output, rates, seed, copies)
+    calls = invent_calls(spark, total_records - copies, seed)
+    return write_feed(calls, output_folder, rates, seed, copies)

@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 from dialtone.schema import QUARANTINE
 from dialtone.session import cached, run_side_by_side
-from dialtone.sources import files
 from dialtone.sources.records import read_raw_records
 from dialtone.validation.audit import run_logs
 from dialtone.validation.outputs import IngestOutput
@@ -20,7 +19,6 @@ def run_ingest(
     a missing or unparsable file leaves the earlier ones as they were.
     """
     output = IngestOutput(spark, output_folder)
-    files.require_apart(spark, source, *output.paths)
     judged = validate(read_raw_records(spark, source, layout))
     with cached(judged.select(*QUARANTINE.names, "is_valid")) as verdicts:
         logs = run_logs(verdicts)

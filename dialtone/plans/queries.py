@@ -101,21 +101,21 @@ def export_clean_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the clean records into a copy of the calls table, and return what it then holds."""
-    warehouse = Warehouse.scratch(spark, data_dir, "calls")
+    warehouse = Warehouse(spark, data_dir).scratch_copy("calls")
     load_clean_records(table_path(data_dir, "clean_records"), warehouse)
     return warehouse.calls.read()
 
 
 def load_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the run logs into a copy of the audit table, and return what it then holds."""
-    warehouse = Warehouse.scratch(spark, data_dir, "ingestion_log")
+    warehouse = Warehouse(spark, data_dir).scratch_copy("ingestion_log")
     load_logs(table_path(data_dir, "run_logs"), warehouse)
     return warehouse.ingestion_log.read()
 
 
 def reload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load twice; equal table sizes after each show that it is safe to repeat."""
-    warehouse = Warehouse.scratch(spark, data_dir, "calls", "ingestion_log")
+    warehouse = Warehouse(spark, data_dir).scratch_copy("calls", "ingestion_log")
     sources = table_path(data_dir, "clean_records"), table_path(data_dir, "run_logs")
     first, second = [
         run_load(*sources, warehouse).select(F.lit(number).alias("load_no"), "*") for number in (1, 2)
@@ -125,26 +125,25 @@ def reload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the six standing reports as CSV, and return every saved cell."""
-    warehouse = Warehouse.scratch(spark, data_dir, "calls")
-    return report_cells(run_reports(warehouse, scratch_folder(spark, "reports")))
+    return report_cells(run_reports(Warehouse(spark, data_dir), scratch_folder(spark, "reports")))
 
 
 def export_calls_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the calls table as CSV, and return daily control totals read back from the files."""
-    return run_export(Warehouse.scratch(spark, data_dir, "calls"), scratch_folder(spark, "export"))
+    return run_export(Warehouse(spark, data_dir), scratch_folder(spark, "export"))
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the raw records into copies of the stored tables; returns the calls."""
-    warehouse = Warehouse.scratch(spark, data_dir, "calls", "ingestion_log")
+    warehouse = Warehouse(spark, data_dir).scratch_copy("calls", "ingestion_log")
     run_all(table_path(data_dir, "call_logs"), warehouse, scratch_folder(spark, "run"))
     return warehouse.calls.read()
 
 
 def raw_logs_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild tables and reports from the raw records alone, and return every saved report cell."""
-    source = table_path(data_dir, "call_logs")
-    return report_cells(run_all(source, Warehouse.scratch(spark), scratch_folder(spark, "run")))
+    folder = scratch_folder(spark, "run")
+    return report_cells(run_all(table_path(data_dir, "call_logs"), Warehouse(spark, folder), folder))
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +152,8 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     The files come in two waves. The second is stopped at the worst moment, with its calls stored but
     not its audit rows, and is then restarted twice.
     """
-    raw, warehouse = read_call_logs(spark, data_dir), Warehouse.scratch(spark)
+    raw = read_call_logs(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     load_new_files(raw.where(F.xxhash64("input_file") < 0), warehouse)
     with new_files(raw, warehouse) as second_wave:
         if second_wave:

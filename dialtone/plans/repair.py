@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from dialtone.functions.json_text import object_without
 from dialtone.functions.lists import reasons_text
 from dialtone.schema import CALL_FIELDS
-from dialtone.session import materialize, run_side_by_side
+from dialtone.session import run_side_by_side
 from dialtone.sources import files
 from dialtone.sources.records import UNKNOWN_KEYS, read_raw_records
 from dialtone.validation.outputs import IngestOutput
 from dialtone.validation.repair import repair_records
+from dialtone.validation.rules import has_faults
 from dialtone.validation.verdicts import with_verdict
 
 
@@ -33,17 +34,16 @@ def run_repair(spark: SparkSession, source: str, output_folder: str) -> RepairOu
     """
     recovered_path = files.child(output_folder, "recovered_records")
     output = IngestOutput(spark, output_folder)
-    files.require_apart(spark, source, recovered_path, output.quarantine_path)
-    repaired = materialize(repair_records(read_raw_records(spark, source)))
-
-    unknown_keys = object_without(F.col("payload"), CALL_FIELDS).alias(UNKNOWN_KEYS)
-    recovered = repaired.where("recovered").select("seq", *CALL_FIELDS, unknown_keys)
-    superfluous = (F.size("faults") == 0) & ~F.col("recovered")
-    run_side_by_side(
-        spark,
-        lambda: recovered.write.mode("overwrite").parquet(recovered_path),
-        lambda: output.write_quarantine(with_verdict(repaired, superfluous)),
-    )
+    repaired = repair_records(read_raw_records(spark, source))
+
+    def write_recovered() -> None:
+        unknown_keys = object_without(F.col("payload"), CALL_FIELDS).alias(UNKNOWN_KEYS)
+        with files.replacing(spark, recovered_path) as target:
+            repaired.where("recovered").select("seq", *CALL_FIELDS, unknown_keys).write.parquet(target)
+
+    # A record that is sound now, yet was not needed, repeats another.
+    verdicts = with_verdict(repaired, ~has_faults() & ~F.col("recovered"))
+    run_side_by_side(spark, write_recovered, lambda: output.write_quarantine(verdicts))
     remaining = reasons_text("faults").alias("remaining_errors")
     report = repaired.select("seq", "call_id", "repaired_fields", remaining, "recovered")
     return RepairOutput(recovered_path, output.quarantine_path, report)

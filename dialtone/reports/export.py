@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
@@ -21,20 +21,14 @@ def save_reports(calls: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     def save(name: str) -> DataFrame:
         report, path = REPORTS[name](calls), files.child(folder, f"{name}.csv")
-        write_csv(report, path)
+        # A report has at most a row per date, so it goes into a single file.
+        numbered = report.withColumn("_place", F.monotonically_increasing_id())
+        write_csv(numbered.coalesce(1).sortWithinPartitions("_place").drop("_place"), path)
         return read_csv(spark, path, report.schema)
 
     return dict(zip(REPORTS, run_side_by_side(spark, *[partial(save, name) for name in REPORTS])))
 
 
-def with_row_numbers(saved: DataFrame) -> DataFrame:
-    """Number a saved report's rows from 1 as ``row_no``. A report has at most a row per date, so a
-    single task can order it."""
-    place = F.struct("_metadata.file_name", row_in_partition())
-    row_no = F.row_number().over(Window.orderBy("_place"))
-    return saved.withColumn("_place", place).withColumn("row_no", row_no).drop("_place")
-
-
 def report_cells(saved: dict[str, DataFrame]) -> DataFrame:
     """The content of saved reports in one table, with a row for each cell."""
 
@@ -47,8 +41,10 @@ def report_cells(saved: dict[str, DataFrame]) -> DataFrame:
         )
 
     def cells(name: str, report: DataFrame) -> DataFrame:
+        # The single file is read by a single task, in its own order.
+        numbered = report.withColumn("row_no", (row_in_partition() + 1).cast("int"))
         row = F.inline(F.array(*map(cell, report.schema)))
-        return with_row_numbers(report).select(F.lit(name).alias("report"), "row_no", row)
+        return numbered.select(F.lit(name).alias("report"), "row_no", row)
 
     return reduce(DataFrame.union, [cells(name, report) for name, report in saved.items()])
 

@@ -66,4 +66,4 @@ def call_volume_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_over_tables(spark: SparkSession, data_dir: str, statement: str = DAILY_OVERVIEW) -> DataFrame:
     """Run SQL over ``calls`` and ``ingestion_log``; by default, a daily overview of both."""
-    return Warehouse.scratch(spark, data_dir, "calls", "ingestion_log").sql(statement)
+    return Warehouse(spark, data_dir).sql(statement)

@@ -59,6 +59,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table: for results that are wide or joined again.
+
+    A checkpoint inherits Spark's size estimate, which multiplies with every join in a loop. A table
+    has a true size to choose join strategies by, and its readers skip the columns they do not need.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions of a block. What an executor loses is recomputed."""

@@ -26,9 +26,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     header = _line([F.lit(name) for name in rows.columns])
     line = _line([named(name) for name in rows.columns])
     lines = F.when(row_in_partition() == 0, F.concat(header, F.lit(_LINE_END), line))
-    _write_lines(rows.select(lines.otherwise(line)), path)
-    if files.size_in_bytes(rows.sparkSession, path) == 0:
-        _write_lines(rows.sparkSession.range(0, 1, numPartitions=1).select(header), path)
+    spark = rows.sparkSession
+    with files.replacing(spark, path) as target:
+        _write_lines(rows.select(lines.otherwise(line)), target)
+        if files.size_in_bytes(spark, target) == 0:
+            _write_lines(spark.range(0, 1, numPartitions=1).select(header), target)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -52,4 +54,4 @@ def _line(values: list[Column]) -> Column:
 
 def _write_lines(lines: DataFrame, path: str) -> None:
     # One file per partition, since only a partition's first line carries the header.
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=_LINE_END)
+    lines.write.mode("append").option("maxRecordsPerFile", 0).text(path, lineSep=_LINE_END)

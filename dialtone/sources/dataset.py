@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialtone import schema
 from dialtone.sources import files
+from dialtone.sources.warehouse import Warehouse
 
 TABLE_SCHEMAS = {
     "call_logs": schema.CALL_LOGS,
     "valid_records": schema.VALID_RECORDS,
     "clean_records": schema.CLEAN_RECORDS,
-    "calls": schema.CALLS,
     "run_logs": schema.RUN_LOGS,
-    "ingestion_log": schema.INGESTION_LOG,
 }
 
 
@@ -27,8 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's stored calls."""
-    return read_table(spark, data_dir, "calls")
+    """The dataset's stored calls. A warehouse's folder will do as ``data_dir``."""
+    return Warehouse(spark, data_dir).calls.read()
 
 
 def read_valid_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Small metadata operations on any file system that Spark can reach. Nothing here moves data."""
+"""Small metadata operations on any file system that Spark can reach. Nothing here deletes."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,20 +46,13 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
-    """Refuse outputs that hold ``source``: replacing them would destroy it before it is read."""
-    for output in outputs:
-        if child(qualified(spark, source), "").startswith(child(qualified(spark, output), "")):
-            raise ValueError(f"The input {source} lies inside the output {output}")
-
-
-def visible_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder`` that Spark would read; none if the folder is absent."""
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in ``folder`` that Spark would read; none if the folder is absent."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    for status in system.listStatus(location) if system.exists(location) else []:
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
 
 
 def read_start(spark: SparkSession, path: str, size: int = 4096) -> str:
@@ -93,6 +87,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield an unused path to write to, whose content takes the place of ``path`` on success.
+
+    Spark's overwrite mode deletes first, so a failed rerun would leave nothing behind, and a
+    mistyped path would cost someone's data. Here the earlier output stays until the new one is
+    complete, and is then kept in a ``_replaced`` folder beside it.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    parent, _, name = qualified(spark, path).rpartition("/")
+    attempt = uuid.uuid4().hex
+    draft = child(parent, f"_draft-{attempt}")
+    yield draft
+    move(spark, path, child(make_folder(spark, child(parent, "_replaced")), f"{name}-{attempt}"))
+    move(spark, draft, path)
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a small UTF-8 file."""
     system, location = locate(spark, path)

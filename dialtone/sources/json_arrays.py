@@ -182,19 +182,17 @@ def write_json_arrays(records: DataFrame, path: str) -> None:
         F.when(F.col("seq") == F.col("last"), "]").otherwise(","),
     )
     can_join = _concatenating_system(spark, path) is not None
-    (
+    lines = (
         salted_join(records, ends, ["input_file"], ["seq"])
         .select(delivery_folder(F.col("input_file")).alias(DELIVERY), "seq", line.alias("line"))
         .repartitionByRange(*([DELIVERY, "seq"] if can_join else [DELIVERY]))
         .sortWithinPartitions(DELIVERY, "seq")
         .drop("seq")
-        .write.mode("overwrite")
-        .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
-        .partitionBy(DELIVERY)
-        .text(path)
     )
-    if can_join:
-        _join_parts(spark, path)
+    with files.replacing(spark, path) as target:
+        lines.write.option("maxRecordsPerFile", 0).partitionBy(DELIVERY).text(target)
+        if can_join:
+            _join_parts(spark, target)
 
 
 def _concatenating_system(spark: SparkSession, path: str):

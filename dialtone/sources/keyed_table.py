@@ -12,7 +12,7 @@ time, and any number of readers.
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,17 +58,21 @@ class KeyedTable:
     rewrite_share: float = 0.2
     max_changes: int = 8
 
-    def create(self, start_from: str | None = None) -> "KeyedTable":
-        """Create the table unless it exists, empty or as a copy of the Parquet at ``start_from``.
-
-        The copy shares the original's files until its first rewrite, and never changes them.
-        """
+    def create(self) -> "KeyedTable":
+        """Create the table, empty, unless it exists."""
         if self._find_version() is None:
-            if start_from:
-                files.require(self.spark, start_from, "table")
-            self._publish(Version(0, start_from and files.qualified(self.spark, start_from), []))
+            self._publish(Version(0, None, []))
         return self
 
+    def copy_to(self, path: str) -> "KeyedTable":
+        """A new table that starts with these rows. It shares their files, and never changes them."""
+        base, *changes = [
+            files.qualified(self.spark, self._resolve(folder)) for folder in self.version().folders
+        ] or [None]
+        copy = replace(self, path=path)
+        copy._publish(Version(0, base, changes))
+        return copy
+
     def version(self) -> Version:
         """The current state; its number grows with every upsert."""
         version = self._find_version()
@@ -104,7 +108,7 @@ class KeyedTable:
         beaten = [batch[name] == stored[name] for name in self.key] + [batch[order] <= stored[order]]
         self.upsert(batch.join(stored, beaten, "left_anti"))
 
-    def replace(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame) -> None:
         """Swap the whole content for ``rows``, which may be derived from the table itself."""
         self._publish(Version(self.create().version().number + 1, self._write(rows), []))
 
@@ -157,10 +161,9 @@ class KeyedTable:
 
     def _find_version(self) -> Version | None:
         log = files.child(self.path, _VERSIONS)
-        if names := files.visible_names(self.spark, log):
-            newest = files.read_small_file(self.spark, files.child(log, names[-1]))
-            return Version(**json.loads(newest))
-        if files.visible_names(self.spark, self.path):
+        if newest := max(files.visible_names(self.spark, log), default=None):
+            return Version(**json.loads(files.read_small_file(self.spark, files.child(log, newest))))
+        if any(files.visible_names(self.spark, self.path)):
             return Version(0, files.qualified(self.spark, self.path), [])
         return None
 

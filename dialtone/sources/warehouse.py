@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from dialtone import schema
 from dialtone.session import scratch_folder
 from dialtone.sources import files
-from dialtone.sources.dataset import table_path
 from dialtone.sources.keyed_table import KeyedTable
 
 _TRACED_CALLS = schema.table_schema(schema.CALLS, seq=LongType(), input_file=StringType())
@@ -16,35 +15,28 @@ _TRACED_CALLS = schema.table_schema(schema.CALLS, seq=LongType(), input_file=Str
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables under ``root``."""
+    """The stored tables under ``root``. An existing ``<table>.parquet`` there is taken as the table."""
 
     spark: SparkSession
     root: str
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str = "", *tables: str) -> "Warehouse":
-        """A new warehouse in the shared scratch space, with copies of a dataset's ``tables``."""
-        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
-        for name in tables:
-            warehouse.tables[name].create(start_from=table_path(data_dir, name))
-        return warehouse
-
     @property
     def calls(self) -> KeyedTable:
         """One row per call."""
-        return KeyedTable(self.spark, self.folder("calls"), schema.CALLS, ("call_id",))
+        return self._table("calls", schema.CALLS, "call_id")
 
     @property
     def traced_calls(self) -> KeyedTable:
-        """The calls table for loaders that may run out of order: it also stores where each row
-        came from, so that an older record cannot replace a newer one. Readers use ``calls``."""
-        return KeyedTable(self.spark, self.folder("calls"), _TRACED_CALLS, ("call_id",))
+        """The calls table as loaders see it that may run out of order; readers use ``calls``.
+
+        It also stores where each row came from, so that an older record cannot replace a newer one.
+        """
+        return self._table("calls", _TRACED_CALLS, "call_id")
 
     @property
     def ingestion_log(self) -> KeyedTable:
         """One row per ingest run."""
-        path = self.folder("ingestion_log")
-        return KeyedTable(self.spark, path, schema.INGESTION_LOG, ("run_timestamp",))
+        return self._table("ingestion_log", schema.INGESTION_LOG, "run_timestamp")
 
     @property
     def tables(self) -> dict[str, KeyedTable]:
@@ -61,8 +53,20 @@ class Warehouse:
             table.create()
         return self
 
+    def scratch_copy(self, *names: str) -> "Warehouse":
+        """A new warehouse in the shared scratch space that starts with the named tables' rows."""
+        copy = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+        for name in names:
+            self.tables[name].copy_to(copy.folder(name))
+        return copy
+
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL over the current tables; the result carries column names and rows."""
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
         return self.spark.sql(statement)
+
+    def _table(self, name: str, columns: StructType, key: str) -> KeyedTable:
+        plain = self.folder(f"{name}.parquet")
+        path = plain if files.exists(self.spark, plain) else self.folder(name)
+        return KeyedTable(self.spark, path, columns, (key,))

@@ -32,7 +32,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert clean records, night by night, into a copy of the calls table; returns that table."""
-    job = StreamingLoad(Warehouse.scratch(spark, data_dir, "calls"))
+    job = StreamingLoad(spark, Warehouse(spark, data_dir).scratch_copy("calls").root)
     records = read_table(spark, data_dir, "clean_records").drop("notes")
     return replay(job, records, F.unix_date("load_date"))
 

@@ -54,11 +54,14 @@ class StreamingIngest(StreamingJob):
 
 
 class StreamingLoad(StreamingJob):
-    """Upserts a stream of clean records into a warehouse; per call, the highest ``seq`` wins."""
+    """Upserts a stream of clean records into the warehouse at ``folder``.
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse.spark, warehouse.folder("streaming_load"))
-        self._warehouse = warehouse.create()
+    Per call, the highest ``seq`` wins, in whatever order the batches come.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._warehouse = Warehouse(spark, folder).create()
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return conform_calls(stream, keep=["seq"])

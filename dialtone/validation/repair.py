@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from dialtone.functions.json_text import json_string, json_type
 from dialtone.functions.lists import names_where
 from dialtone.operators.columns import with_columns_once
-from dialtone.operators.ordered import ordered_groups, total
 from dialtone.schema import ALLOWED_VALUES, CALL_FIELDS
+from dialtone.session import materialize_table
 from dialtone.validation.fields import typed_call_fields, with_call_fields
 from dialtone.validation.rules import has_faults, with_faults
+from dialtone.validation.verdicts import check_records
 
 
 def repair_records(raw: DataFrame) -> DataFrame:
@@ -20,30 +21,25 @@ def repair_records(raw: DataFrame) -> DataFrame:
     Adds the repaired, typed call fields, ``repaired_fields``, the remaining ``faults`` and
     ``recovered``. A record is recovered if it is now the first good copy of a call that had none.
     """
-    checked = with_faults(with_call_fields(raw)).withColumn("was_faulty", has_faults())
-    rechecked = with_faults(_apply_repairs(checked.drop("faults"))).select(
-        *raw.columns, *typed_call_fields(), "was_faulty", "repaired_fields", "faults"
-    )
-    # Records that never had a fault sort first, only to show that their id needs no recovery, so
-    # their contents stay out of the shuffle.
-    keys = ["call_id", "was_faulty", "seq"]
-    contents = F.struct(*[name for name in rechecked.columns if name not in keys])
-    packed = rechecked.select(
-        *keys,
-        (~has_faults()).alias("is_good"),
-        F.when(F.col("was_faulty"), contents).alias("contents"),
+    seen = materialize_table(
+        check_records(raw).select(
+            "call_id", F.when(has_faults(), F.struct("seq", "input_file", "payload")).alias("faulty")
+        )
     )
-    return (
-        ordered_groups(packed, keys[:1], keys[1:], total_rows=raw.count())
-        .before(good_copies=total(F.col("is_good").cast("long")))
-        .rows.where("was_faulty")
-        .select(
-            "seq",
-            "call_id",
-            "contents.*",
-            (F.col("is_good") & (F.col("good_copies") == 0)).alias("recovered"),
+    faulty = seen.where(F.col("faulty").isNotNull()).select("faulty.*")
+    repaired = materialize_table(
+        with_faults(_apply_repairs(with_call_fields(faulty))).select(
+            *faulty.columns, *typed_call_fields(), "repaired_fields", "faults"
         )
     )
+    recovered = (
+        repaired.where(~has_faults())
+        .groupBy("call_id")
+        .agg(F.min("seq").alias("seq"))
+        .join(seen.where(F.col("faulty").isNull()).select("call_id").distinct(), "call_id", "anti")
+        .select("seq", F.lit(True).alias("recovered"))
+    )
+    return repaired.join(recovered, "seq", "left").fillna({"recovered": False})
 
 
 def _apply_repairs(fields: DataFrame) -> DataFrame:
