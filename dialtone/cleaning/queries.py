@@ -18,7 +18,7 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned calls, counted as short, medium and long."""
-    return stage.count_buckets(stage.clean_calls(read_valid_calls(spark, data_dir)))
+    return stage.count_buckets(read_valid_calls(spark, data_dir))
 
 
 def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialtone.cleaning.enrich import enrich
 from dialtone.cleaning.versions import latest_versions
 from dialtone.operators.columns import named
-from dialtone.schema import CALL_COLUMNS, DURATION_BUCKETS
+from dialtone.schema import CALL_COLUMNS, DURATION_BUCKETS, TIME_FIELDS
 
 
 def clean_calls(records: DataFrame) -> DataFrame:
@@ -24,23 +24,25 @@ def clean_figures() -> list[Column]:
     ]
 
 
+def _figures_of(records: DataFrame) -> DataFrame:
+    """The clean figures of accepted records, shuffling only the columns that they depend on."""
+    needed = records.select("seq", "call_id", *TIME_FIELDS, "amount_promised")
+    return enrich(latest_versions(needed)).agg(*clean_figures())
+
+
 def summarise_cleaning(records: DataFrame) -> DataFrame:
     """How many records cleaning takes in, keeps, removes and imputes."""
     records_in = records.agg(F.count("*")).scalar()
-    return (
-        clean_calls(records)
-        .agg(*clean_figures())
-        .select(
-            records_in.alias("records_in"),
-            "records_out",
-            (records_in - F.col("records_out")).alias("duplicates_removed"),
-            "amounts_imputed",
-        )
+    return _figures_of(records).select(
+        records_in.alias("records_in"),
+        "records_out",
+        (records_in - F.col("records_out")).alias("duplicates_removed"),
+        "amounts_imputed",
     )
 
 
-def count_buckets(calls: DataFrame) -> DataFrame:
-    """Calls per duration bucket, shortest first; an empty bucket has a row too."""
+def count_buckets(records: DataFrame) -> DataFrame:
+    """The calls that cleaning keeps per duration bucket, shortest first, empty buckets included."""
     buckets = [
         F.struct(
             F.lit(name).alias("duration_bucket"),
@@ -49,4 +51,4 @@ def count_buckets(calls: DataFrame) -> DataFrame:
         )
         for position, name in enumerate(DURATION_BUCKETS, start=1)
     ]
-    return calls.agg(*clean_figures()).select(F.inline(F.array(*buckets)))
+    return _figures_of(records).select(F.inline(F.array(*buckets)))

@@ -77,9 +77,9 @@ class DailySummary:
 
     def load(self, records: DataFrame) -> None:
         """Upsert clean records into the calls table, and move only their counts in the summary."""
-        before, loaded = self.read(), call_rows(records)
-        replaced = self._calls.read().join(loaded, "call_id", "left_semi")
-        self._calls.upsert(loaded)
+        before, stored = self.read(), self._calls.read()
+        loaded = self._calls.upsert(call_rows(records))
+        replaced = stored.join(loaded, "call_id", "left_semi")
         self._store(before.union(_counted(replaced, -1)).union(_counted(loaded, +1)))
 
     def _store(self, counts: DataFrame) -> None:

@@ -149,8 +149,14 @@ def ordered_groups(
     # Testing the first key on its own lets Spark drop most rows before it computes the others.
     is_hot = key_hash(keys[:1]).isin(*{cut.first_key for cut in cuts})
     is_hot &= key_hash(keys).isin(*{cut.group for cut in cuts})
-    slice_number = F.when(is_hot, _count_up_to(sorted_cuts, len(cuts), point))
-    return OrderedGroups(rows.withColumn(_SLICE, slice_number), keys, order, is_hot)
+
+    # A hot row's slice is the number of cuts up to it, found by an unrolled binary search.
+    sliced = rows.withColumns({"_point": point, _SLICE: F.when(is_hot, 0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col(_SLICE) + (1 << bit)
+        fits = F.get(sorted_cuts, further - 1) <= F.col("_point")
+        sliced = sliced.withColumn(_SLICE, F.when(fits, further).otherwise(F.col(_SLICE)))
+    return OrderedGroups(sliced.drop("_point"), keys, order, is_hot)
 
 
 def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -176,14 +182,3 @@ def _find_cuts(
         .withColumn("point", F.to_json("point", _CUT_FORMAT))
         .take(found.max_findings)
     )
-
-
-def _count_up_to(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many of the sorted values are at most ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        fits = F.get(sorted_values, found + step - 1) <= value
-        return F.when(fits, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)

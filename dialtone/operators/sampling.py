@@ -7,8 +7,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialtone.functions.draws import DEFAULT_SEED, ticket
-from dialtone.operators.skew import slice_count
+from dialtone.functions.draws import DEFAULT_SEED, ticket, uniform_int
+from dialtone.operators.skew import task_count
 
 _BITS_PER_PASS = 10
 _MAX_SORTED_ROWS = 10_000
@@ -64,20 +64,24 @@ def random_order(
 ) -> DataFrame:
     """Put rows into a uniformly random order and number them from 1 in the column ``name``.
 
-    Rows are ranked inside equally likely ranges of a random ticket, and each range starts where
-    the earlier ones end. The partitions of the result follow the new order.
+    Rows are dealt at random to one range per task. Each range is shuffled on its own, and numbered
+    from where the earlier ones end. The partitions of the result follow the new order.
     """
-    bits = slice_count(rows.sparkSession).bit_length() + 2
-    drawn = rows.withColumn("_ticket", ticket(seed, "order", *identity))
-    drawn = drawn.withColumn("_range", F.shiftright("_ticket", 64 - bits))
+    tasks = task_count(rows.sparkSession)
+    drawn = rows.withColumns(
+        {
+            "_range": uniform_int(ticket(seed, "range", *identity), 0, tasks - 1).cast("int"),
+            "_ticket": ticket(seed, "order", *identity),
+        }
+    )
 
-    # There are 2**bits ranges whatever the input, which bounds this window and the broadcast.
+    # One row per task, whatever the input: that bounds this window and the broadcast.
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     starts = drawn.groupBy("_range").count().select("_range", rows_before.alias("_start"))
 
     place = F.row_number().over(Window.partitionBy("_range").orderBy("_ticket", *identity))
     return (
-        drawn.repartitionByRange("_range")
+        drawn.repartitionById(tasks, "_range")
         .withColumn("_place", place)
         .join(F.broadcast(starts), "_range")
         .withColumn(name, F.col("_start") + F.col("_place"))

@@ -22,13 +22,10 @@ _MAX_SLICES = 16384
 _PROBE_ROWS_PER_SLICE = 32
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Into how many slices a whole table divides on this cluster."""
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
-    )
-    return min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle spreads its rows in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(initial or 0))
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -53,7 +50,7 @@ def probe(rows: DataFrame, identity: Sequence[str], total_rows: int | None = Non
     """
     spark = rows.sparkSession
     total = rows.count() if total_rows is None else total_rows
-    slices = slice_count(spark)
+    slices = min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
     slice_rows = max(total // slices, int(spark.conf.get(MIN_SLICE_SETTING, str(_MIN_SLICE_ROWS))))
     if total <= slice_rows:
         return None

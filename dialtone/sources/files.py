@@ -20,11 +20,11 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return system, system.makeQualified(location)
 
 
-def path_array(spark: SparkSession, paths: list[str]) -> Any:
-    """``paths`` as a Java array of Hadoop paths."""
+def path_array(spark: SparkSession, paths: list[Any]) -> Any:
+    """Hadoop paths as a Java array."""
     array = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(paths))
     for index, path in enumerate(paths):
-        array[index] = locate(spark, path)[1]
+        array[index] = path
     return array
 
 

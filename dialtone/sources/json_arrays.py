@@ -5,9 +5,7 @@ original text. Here a file becomes *chunks*: small JSON arrays of consecutive re
 is one chunk and needs no shuffle. A large file is cut into chunks by many tasks.
 """
 
-import re
-from collections import defaultdict
-from urllib.parse import unquote
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +14,12 @@ from dialtone.functions.json_text import parse_strict
 from dialtone.operators.columns import with_columns_once
 from dialtone.operators.ordered import greatest, ordered_groups, total
 from dialtone.operators.skew import salted_join
-from dialtone.session import materialize
+from dialtone.session import materialize, materialize_table
 from dialtone.sources import files
 from dialtone.sources.positions import DELIVERY, delivered_name, delivery_folder, order_in_file
 
 WHOLE_FILE_BYTES = 32 << 20
+_CHUNKS_PER_WHOLE_FILE = 1024
 _MAX_RECORD_BYTES = 64 << 20
 _MAX_NESTING = 32
 
@@ -96,13 +95,14 @@ def _split_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def _cut_large_files(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
-    """Cut files into chunks of about one record, reading each file in parallel splits.
+    """Cut files into chunks of whole records, reading each file in parallel splits.
 
     The text is read in pieces that end at a closing brace. Such a brace ends a record only outside
     strings and at the array's own depth, which running counts of quotes and brackets tell.
     """
+    chunk_bytes = whole_file_bytes // _CHUNKS_PER_WHOLE_FILE + 1
     scan = spark.read.text(path, lineSep="}")
-    pieces = materialize(
+    pieces = materialize_table(
         scan.where(F.col("_metadata.file_size") > whole_file_bytes).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_size").alias("size"),
@@ -125,12 +125,13 @@ def _cut_large_files(spark: SparkSession, path: str, whole_file_bytes: int) -> D
         ordered_groups(pieces, ["file"], ["piece"])
         .before(start=total(length), quotes_before=total(F.col("quotes")))
         .before(depth=total(depth_change))
-        .before(chunk=greatest(F.when(ends_record, end)))
-        .rows.withColumn("chunk", F.zeroifnull("chunk"))
+        .before(record_start=greatest(F.when(ends_record, end)))
+        .rows.fillna({"record_start": 0})
     )
 
     # An unbalanced file never closes its record. Stop before it piles up in one chunk.
-    chunk = F.when(end - F.col("chunk") <= _MAX_RECORD_BYTES, F.col("chunk"))
+    record_start = F.col("record_start")
+    chunk = F.when(end - record_start <= _MAX_RECORD_BYTES, F.floor(record_start / chunk_bytes))
     joined = placed.groupBy(
         "file", "input_file", "size", chunk.otherwise(_unparsable()).alias("chunk")
     ).agg(
@@ -175,7 +176,9 @@ def write_json_arrays(records: DataFrame, path: str) -> None:
     one file can have only one writer, which streams it.
     """
     spark = records.sparkSession
-    ends = records.groupBy("input_file").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    ends = materialize_table(
+        records.groupBy("input_file").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    )
     line = F.concat(
         F.when(F.col("seq") == F.col("first"), "[").otherwise(""),
         "payload",
@@ -195,7 +198,7 @@ def write_json_arrays(records: DataFrame, path: str) -> None:
             _join_parts(spark, target)
 
 
-def _concatenating_system(spark: SparkSession, path: str):
+def _concatenating_system(spark: SparkSession, path: str) -> Any:
     """The file system of ``path`` if it can concatenate files, else None."""
     system, location = files.locate(spark, path)
     # The local file system can, but only beneath its checksum layer.
@@ -207,16 +210,17 @@ def _concatenating_system(spark: SparkSession, path: str):
 
 def _join_parts(spark: SparkSession, path: str) -> None:
     """Join the parts that this run has just written for deliveries that span several tasks."""
-    parts_by_folder = defaultdict(list)
-    for part in map(unquote, spark.read.text(path).inputFiles()):
-        parts_by_folder[part.rpartition("/")[0]].append(part)
-    system, joiner = files.locate(spark, path)[0], _concatenating_system(spark, path)
-    for folder, parts in parts_by_folder.items():
-        if len(parts) > 1:
-            parts.sort(key=lambda part: int(re.search(r"/part-(\d+)[^/]*$", part)[1]))
-            sources = files.path_array(spark, parts)
-            target = files.locate(spark, files.child(folder, "joined.txt"))[1]
+    (system, root), joiner = files.locate(spark, path), _concatenating_system(spark, path)
+    for delivery in system.listStatus(root):
+        listed = system.listStatus(delivery.getPath())
+        if len(listed) > 1:
+            parts = sorted((part.getPath() for part in listed), key=_task_number)
+            target = delivery.getPath().suffix("/joined.txt")
             joiner.create(target).close()
-            joiner.concat(target, sources)
-            for source in sources:
-                system.delete(source, False)
+            joiner.concat(target, files.path_array(spark, parts))
+            for part in parts:
+                system.delete(part, False)
+
+
+def _task_number(part: Any) -> int:
+    return int(part.getName().split("-")[1])

@@ -84,14 +84,18 @@ class KeyedTable:
         """The current rows. Later upserts do not change the returned DataFrame."""
         return self._rows(self.version())
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, one per key, each replacing the whole stored row with its key."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert ``rows``, one per key, each replacing the whole stored row with its key.
+
+        Returns the rows as they were written, which spares a caller from computing them again.
+        """
         now = self.create().version()
         written = self._write(self._with_checked_key(rows))
         if now.base is None:
             self._publish(Version(now.number + 1, written, []))
         else:
             self._publish(self._tidy(Version(now.number + 1, now.base, [*now.changes, written])))
+        return self._scan(written)
 
     def upsert_newer(self, rows: DataFrame, order: str) -> None:
         """Keep the row with the greatest ``order`` per key, whether it is stored or in ``rows``.

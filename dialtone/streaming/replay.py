@@ -21,7 +21,9 @@ def replay(job: StreamingJob, rows: DataFrame, arrival: Column, batches: int = 3
 
     feed = scratch_folder(spark, "replay")
     waiting, inbox = files.child(feed, "waiting"), files.make_folder(spark, files.child(feed, "inbox"))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
+    # Small row groups let many tasks share a batch, even one that a single task wrote.
+    writer = rows.withColumn("batch", batch).write.option("parquet.block.size", 2 << 20)
+    writer.partitionBy("batch").parquet(waiting)
 
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
     for number in range(batches):

@@ -34,7 +34,8 @@ def validate(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
 
 
 def _with_accepted_copy(checked: DataFrame, raw: DataFrame, accepted: Measure) -> DataFrame:
-    copies = ordered_groups(checked, _SAME_CALL, ["seq"], total_rows=raw.count())
+    ids = with_call_fields(raw, ["call_id"])
+    copies = ordered_groups(checked, _SAME_CALL, ["seq"], raw.count(), shaped_like=ids)
     return copies.before(accepted=accepted).rows
 
 

@@ -1,7 +1,7 @@
 """Derived columns at their boundaries, and which version of a call is kept."""
 
 from dialtone.cleaning.enrich import enrich, with_text_times
-from dialtone.cleaning.stage import clean_calls, count_buckets, summarise_cleaning
+from dialtone.cleaning.stage import count_buckets, summarise_cleaning
 from dialtone.cleaning.versions import conflicting_versions, latest_versions, resent_call_clusters
 from dialtone.schema import VALID_RECORDS
 from tests.support import frame, record, tuples
@@ -57,7 +57,7 @@ def test_summary_and_histogram_count_only_kept_calls(spark):
         record(call_id="B", amount_promised=None, **long),
     ]
     assert tuples(summarise_cleaning(valid_frame(spark, records))) == [(3, 2, 1, 1)]
-    histogram = tuples(count_buckets(clean_calls(valid_frame(spark, records))))
+    histogram = tuples(count_buckets(valid_frame(spark, records)))
     assert histogram == [("short", 1, 0), ("medium", 2, 0), ("long", 3, 2)]
 
 

@@ -84,11 +84,10 @@ def test_array_elements_come_back_verbatim_and_in_order(
 
 
 def test_small_and_large_array_files_mix(spark, tmp_path):
-    (tmp_path / "large.json").write_text('[{"a":1},{"a":2}]')
+    (tmp_path / "large.json").write_text("[" + ",".join(ELEMENTS * 1200) + "]", encoding="utf-8")
     (tmp_path / "small.json").write_text("[{}]")
-    assert sorted(tuples(read_json_arrays(spark, str(tmp_path), 10).drop("file"))) == [
-        ("large.json", 0, '{"a":1}'),
-        ("large.json", 1, '{"a":2}'),
+    assert sorted(tuples(read_json_arrays(spark, str(tmp_path), 200_000).drop("file"))) == [
+        *[("large.json", position, text) for position, text in enumerate(ELEMENTS * 1200)],
         ("small.json", 0, "{}"),
     ]
 

@@ -9,7 +9,7 @@ import pytest
 from dialtone.cleaning.enrich import enrich
 from dialtone.cli import main
 from dialtone.loading.changes import DailySummary
-from dialtone.plans import full_run, queries
+from dialtone.plans import full_run, incremental, queries
 from dialtone.plans.clean import run_clean
 from dialtone.plans.generate import run_generate
 from dialtone.plans.incremental import load_new_files, new_files
@@ -152,7 +152,11 @@ def test_a_failed_stage_stops_the_later_ones(spark, tmp_path, warehouse, monkeyp
     assert warehouse.ingestion_log.read().isEmpty() and not (tmp_path / "reports").exists()
 
 
-def test_a_restart_neither_loses_nor_doubles_and_older_files_do_not_win(spark, warehouse):
+@pytest.mark.parametrize("max_named_files", [2000, 0])
+def test_a_restart_neither_loses_nor_doubles_and_older_files_do_not_win(
+    spark, warehouse, monkeypatch, max_named_files
+):
+    monkeypatch.setattr(incremental, "_MAX_NAMED_FILES", max_named_files)
     newer = raw_rows([GOOD | {"agent_id": "newer"}, BAD], "b.json", first_seq=10)
     older = raw_rows([GOOD, record(call_id="C"), BAD], "a.json", first_seq=1)
     assert load_new_files(frame(spark, newer, CALL_LOGS), warehouse) == 1
