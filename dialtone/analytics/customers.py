@@ -14,7 +14,7 @@ from dialtone.functions.calls import (
     rate_pct,
     real_promise,
 )
-from dialtone.functions.times import whole_seconds
+from dialtone.functions.times import minutes, whole_seconds
 from dialtone.operators.ordered import OrderedGroups, closest, greatest, least, ordered_groups, total
 
 _CALL_ORDER = ("start_time", "call_id")
@@ -112,3 +112,47 @@ def current_status(calls: DataFrame) -> DataFrame:
             F.bool_or(is_do_not_call()).alias("do_not_call"),
         )
     )
+
+
+def calls_over_limit(calls: DataFrame, limit: int = 7, days: int = 7) -> DataFrame:
+    """Calls that take a customer past ``limit`` calls within the ``days`` ending at their start.
+
+    A sliding count would hold a hot phone's whole window in memory. Here each call counts +1 when it
+    starts and -1 when it leaves the window, which makes it a running sum.
+    """
+    start = F.col("start_time")
+    entries = F.array(
+        F.struct(start.alias("moment"), F.lit(1).alias("change")),
+        F.struct((start + minutes(days * 24 * 60)).alias("moment"), F.lit(-1).alias("change")),
+    )
+    timeline = calls.select("call_id", "agent_id", "customer_phone", F.inline(entries))
+    order = ["moment", "change", "call_id"]
+    return (
+        ordered_groups(timeline, ["customer_phone"], order, total_rows=2 * calls.count())
+        .before(recent=total(F.col("change")))
+        .rows.where((F.col("change") > 0) & (F.col("recent") >= limit))
+        .select(
+            "call_id",
+            "agent_id",
+            "customer_phone",
+            F.col("moment").alias("start_time"),
+            (F.col("recent") + 1).alias("calls_in_window"),
+        )
+    )
+
+
+def retry_flag_errors(calls: DataFrame) -> DataFrame:
+    """Per agent, how well ``retry_flag`` marks real redials: calls after one that did not connect."""
+    is_redial, flagged = F.col("last_connected").eqNullSafe(False), F.col("retry_flag")
+    return (
+        call_histories(calls)
+        .before(last_connected=closest(is_connected()))
+        .rows.groupBy("agent_id")
+        .agg(
+            F.count("*").alias("total_calls"),
+            F.count_if(is_redial).alias("redials"),
+            F.count_if(is_redial & ~flagged).alias("unflagged_redials"),
+            F.count_if(flagged & ~is_redial).alias("false_flags"),
+            rate_pct(F.count_if(flagged == is_redial), F.count("*")).alias("agreement_pct"),
+        )
+    )

@@ -46,6 +46,16 @@ def customer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.current_status(read_calls(spark, data_dir))
 
 
+def over_dialled_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that break a limit of seven calls to one customer within seven days."""
+    return customers.calls_over_limit(read_calls(spark, data_dir))
+
+
+def retry_flag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each agent's retry flags agree with the customers' actual call histories."""
+    return customers.retry_flag_errors(read_calls(spark, data_dir))
+
+
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's daily volume without gaps, its weekly average and week-on-week change."""
     return traffic.volume_trend(read_calls(spark, data_dir))

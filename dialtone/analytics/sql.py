@@ -101,6 +101,26 @@ CUSTOMER_STATUS = f"""
     ) GROUP BY customer_phone
 """
 
+CALLS_OVER_LIMIT = """
+    SELECT c.call_id, c.agent_id, customer_phone, c.start_time, count(*) AS calls_in_window
+    FROM calls c JOIN calls earlier USING (customer_phone)
+    WHERE earlier.start_time > c.start_time - INTERVAL 7 DAY
+      AND (earlier.start_time, earlier.call_id) <= (c.start_time, c.call_id)
+    GROUP BY ALL HAVING count(*) > 7
+"""
+
+RETRY_FLAG_ERRORS = f"""
+    SELECT agent_id, count(*) AS total_calls, count(*) FILTER (is_redial) AS redials,
+           count(*) FILTER (is_redial > retry_flag) AS unflagged_redials,
+           count(*) FILTER (is_redial < retry_flag) AS false_flags,
+           {rate_pct("is_redial = retry_flag")} AS agreement_pct
+    FROM (
+        SELECT *, lag(call_outcome <> 'connected', 1, false) OVER (
+                      PARTITION BY customer_phone ORDER BY start_time, call_id) AS is_redial
+        FROM calls
+    ) GROUP BY agent_id
+"""
+
 VOLUME_TREND = """
     WITH dates AS (
         SELECT unnest(generate_series(min(call_date), max(call_date), INTERVAL 1 DAY))::DATE

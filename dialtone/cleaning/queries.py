@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialtone.cleaning import stage, versions
-from dialtone.sources.dataset import read_valid_calls
+from dialtone.cleaning import checks, stage, versions
+from dialtone.sources.dataset import read_calls, read_valid_calls
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,13 @@ def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_call_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call ids that are really one call resent under new ids, which deduplication by id misses."""
     return versions.resent_call_clusters(read_valid_calls(spark, data_dir))
+
+
+def offset_shifted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that cleaning misplaces by discarding their UTC offset, with their true times."""
+    return checks.misplaced_by_offsets(read_valid_calls(spark, data_dir))
+
+
+def stored_call_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored calls have impossible times or amounts, or derived columns that disagree."""
+    return checks.stored_row_findings(read_calls(spark, data_dir))

@@ -1,7 +1,7 @@
 """What the cleaning queries return, stated independently in DuckDB SQL for the tests."""
 
 from dialtone.schema import CALL_FIELDS
-from dialtone.validation.sql import clock
+from dialtone.validation.sql import clock, instant
 
 LATEST_VERSIONS = f"""
     SELECT * EXCLUDE (notes), count(*) OVER (PARTITION BY call_id) AS versions
@@ -76,3 +76,43 @@ RESENT_CALL_CLUSTERS = f"""
            count(*) OVER (PARTITION BY min(label)) AS cluster_size
     FROM reach GROUP BY call_id
 """
+
+MISPLACED_BY_OFFSETS = f"""
+    SELECT call_id, stored_start, true_start, stored_micros // 1000000 AS stored_seconds,
+           true_micros // 1000000 AS true_seconds,
+           stored_start::DATE <> true_start::DATE AS wrong_date,
+           (stored_micros < 60e6) <> (true_micros < 60e6)
+               OR (stored_micros > 300e6) <> (true_micros > 300e6) AS wrong_bucket
+    FROM (
+        SELECT call_id, {clock("start_time")} + INTERVAL 330 MINUTE AS stored_start,
+               {instant("start_time")} + INTERVAL 330 MINUTE AS true_start,
+               epoch_us({clock("end_time")}) - epoch_us({clock("start_time")}) AS stored_micros,
+               epoch_us({instant("end_time")}) - epoch_us({instant("start_time")}) AS true_micros
+        FROM ({LATEST_VERSIONS})
+    )
+    WHERE stored_start <> true_start OR stored_micros <> true_micros
+"""
+
+_MICROS = "(epoch_us(end_time) - epoch_us(start_time))"
+_FINDINGS = {
+    "does not end after its start": "end_time <= start_time",
+    "lasts over a day": "end_time > start_time + INTERVAL 1 DAY",
+    "amount is null": "amount_promised IS NULL",
+    "amount is negative": "amount_promised < 0",
+    "imputed amount is not 0": "is_amount_imputed AND amount_promised <> 0",
+    "call_duration_seconds disagrees with the times": (
+        f"call_duration_seconds <> {_MICROS} // 1000000"
+    ),
+    "duration_bucket disagrees with the times": (
+        f"duration_bucket <> if({_MICROS} < 60e6, 'short', if({_MICROS} > 300e6, 'long', 'medium'))"
+    ),
+    "call_hour disagrees with the times": "call_hour <> hour(start_time)",
+    "call_date disagrees with the times": "call_date <> start_time::DATE",
+    "is_weekend disagrees with the times": "is_weekend <> (isodow(start_time) > 5)",
+}
+
+STORED_ROW_FINDINGS = " UNION ALL ".join(
+    f"""SELECT '{finding}' AS finding, count(*) AS calls, min(call_id) AS first_call_id
+        FROM calls WHERE {fails}"""
+    for finding, fails in _FINDINGS.items()
+)

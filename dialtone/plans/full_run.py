@@ -9,7 +9,7 @@ from dialtone.plans.report import run_reports
 from dialtone.schema import CALL_FIELDS
 from dialtone.session import cached, run_side_by_side
 from dialtone.sources import files
-from dialtone.sources.records import read_raw_records
+from dialtone.sources.records import delivered_files, read_raw_records
 from dialtone.sources.warehouse import Warehouse
 from dialtone.validation.audit import run_logs
 from dialtone.validation.outputs import IngestOutput
@@ -27,7 +27,7 @@ def run_all(source: str, warehouse: Warehouse, output_folder: str) -> dict[str,
     spark = warehouse.spark
     output = IngestOutput(spark, output_folder)
     with cached(validate(read_raw_records(spark, source))) as verdicts:
-        logs = run_logs(verdicts)
+        logs = run_logs(verdicts, delivered=delivered_files(spark, source))
         run_side_by_side(
             spark, lambda: output.write_quarantine(verdicts), lambda: output.write_logs(logs)
         )

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from dialtone.schema import QUARANTINE
 from dialtone.session import cached, run_side_by_side
-from dialtone.sources.records import read_raw_records
+from dialtone.sources.records import delivered_files, read_raw_records
 from dialtone.validation.audit import run_logs
 from dialtone.validation.outputs import IngestOutput
 from dialtone.validation.verdicts import validate
@@ -21,7 +21,7 @@ def run_ingest(
     output = IngestOutput(spark, output_folder)
     judged = validate(read_raw_records(spark, source, layout))
     with cached(judged.select(*QUARANTINE.names, "is_valid")) as verdicts:
-        logs = run_logs(verdicts)
+        logs = run_logs(verdicts, delivered=delivered_files(spark, source, layout))
         run_side_by_side(
             spark,
             lambda: output.write_valid(verdicts),

@@ -12,23 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets a cached result shrink to as few partitions as its size needs, and so write few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Checkpoints are removed once the DataFrames that read them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to whatever the cluster or spark-submit has set.
+_SQL_DEFAULTS = {
+    # Lets a cached result shrink to as few partitions as its size needs, and so write few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streams remember every call id, which is more than a heap holds.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     app_name: str = "dialtone", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with this library's defaults. The jobs also run on any other session."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -55,6 +55,13 @@ def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield name
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob, if any."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_start(spark: SparkSession, path: str, size: int = 4096) -> str:
     """How the first file with any content at or under ``path`` begins, to tell its format."""
     system, location = locate(spark, path)

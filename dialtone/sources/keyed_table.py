@@ -164,9 +164,8 @@ class KeyedTable:
         return folder
 
     def _find_version(self) -> Version | None:
-        log = files.child(self.path, _VERSIONS)
-        if newest := max(files.visible_names(self.spark, log), default=None):
-            return Version(**json.loads(files.read_small_file(self.spark, files.child(log, newest))))
+        if newest := files.last_match(self.spark, files.child(self.path, _VERSIONS, "*.json")):
+            return Version(**json.loads(files.read_small_file(self.spark, newest)))
         if any(files.visible_names(self.spark, self.path)):
             return Version(0, files.qualified(self.spark, self.path), [])
         return None

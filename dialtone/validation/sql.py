@@ -20,7 +20,8 @@ def clock(text: str) -> str:
                     THEN try_cast(left({text}, 10) || ' ' || {padded} AS TIMESTAMP) END"""
 
 
-def _instant(text: str) -> str:
+def instant(text: str) -> str:
+    """SQL for the UTC clock value of the moment that ``text`` names."""
     offset = rf"regexp_extract({text}, '[+-]\d\d:\d\d$')"
     size = f"try_cast({offset}[2:3] AS INT) * 60 + try_cast({offset}[5:6] AS INT)"
     return f"{clock(text)} - to_minutes(coalesce(({size}) * if({offset}[1] = '-', -1, 1), 0))"
@@ -68,7 +69,7 @@ def _faults(objects: str) -> str:
         UNION ALL
         SELECT seq, 32, 'order', NULL, 'end_time is not after start_time'
         FROM source
-        WHERE {_instant("(doc ->> 'end_time')")} <= {_instant("(doc ->> 'start_time')")}
+        WHERE {instant("(doc ->> 'end_time')")} <= {instant("(doc ->> 'start_time')")}
     """
 
 

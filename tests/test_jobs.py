@@ -77,6 +77,18 @@ def test_ingest_writes_three_outputs_and_a_rerun_replaces_them(spark, tmp_path):
     assert [len(saved_json(path)) for path in output.paths] == [2, 0, 1]
 
 
+def test_a_delivery_without_records_is_logged_and_passes_through_cleaning(spark, tmp_path):
+    output = run_ingest(spark, deliver(tmp_path / "in" / "sunday.json", []), str(tmp_path))
+    assert tuples(output.read_logs().drop("run_timestamp")) == [("sunday.json", 0, 0, 0, {})]
+    assert run_clean(spark, output.valid_path, str(tmp_path)).records_in == 0
+
+
+def test_a_table_without_seq_is_loaded_in_the_order_of_its_rows(spark, tmp_path, warehouse):
+    calls_frame(spark, [call("A", 5), call("A")]).coalesce(1).write.parquet(str(tmp_path / "in"))
+    load_clean_records(str(tmp_path / "in"), warehouse)
+    assert by_key(warehouse.calls.read(), "call_id") == {"A": call("A")}
+
+
 def test_clean_reads_json_and_keeps_unknown_keys(spark, tmp_path):
     records = [GOOD, GOOD | {"notes": "same start, so it loses"}, record(call_id=7, amount_promised=True)]
     output = run_clean(spark, deliver(tmp_path / "valid.json", records), str(tmp_path))
