@@ -1,4 +1,4 @@
-"""How agents work. The automatic dialler counts as an agent, and makes a large share of all calls."""
+"""How agents work. The automatic dialler counts as one, and makes a large share of all calls."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -15,7 +15,14 @@ from dialtone.functions.calls import (
     real_promise,
 )
 from dialtone.functions.times import minutes, whole_seconds
-from dialtone.operators.ordered import OrderedGroups, closest, greatest, least, ordered_groups, total
+from dialtone.operators.ordered import (
+    OrderedGroups,
+    closest,
+    greatest,
+    least,
+    ordered_groups,
+    total,
+)
 
 _CALL_ORDER = ("start_time", "call_id")
 
@@ -117,7 +124,7 @@ def current_status(calls: DataFrame) -> DataFrame:
 def calls_over_limit(calls: DataFrame, limit: int = 7, days: int = 7) -> DataFrame:
     """Calls that take a customer past ``limit`` calls within the ``days`` ending at their start.
 
-    A sliding count would hold a hot phone's whole window in memory. Here each call counts +1 when it
+    A sliding count would hold a hot phone's whole window in memory. Here a call counts +1 when it
     starts and -1 when it leaves the window, which makes it a running sum.
     """
     start = F.col("start_time")
@@ -142,7 +149,7 @@ def calls_over_limit(calls: DataFrame, limit: int = 7, days: int = 7) -> DataFra
 
 
 def retry_flag_errors(calls: DataFrame) -> DataFrame:
-    """Per agent, how well ``retry_flag`` marks real redials: calls after one that did not connect."""
+    """Per agent, how well ``retry_flag`` marks real redials: calls after a failed one."""
     is_redial, flagged = F.col("last_connected").eqNullSafe(False), F.col("retry_flag")
     return (
         call_histories(calls)

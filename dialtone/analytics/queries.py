@@ -77,7 +77,7 @@ def frequent_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_rates_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connect, callback and long-call rates by language, hour, weekend and retry, with subtotals."""
+    """Connect, callback and long-call rates by any mix of language, hour, weekend and retry."""
     return results.rates_cube(read_calls(spark, data_dir))
 
 

@@ -20,7 +20,8 @@ SCORECARDS = f"""
 
 DAILY_LEADERS = f"""
     SELECT call_date, language,
-           row_number() OVER (PARTITION BY call_date, language ORDER BY count(*) DESC, agent_id)::INT
+           row_number() OVER (
+               PARTITION BY call_date, language ORDER BY count(*) DESC, agent_id)::INT
                AS place,
            agent_id, count(*) AS total_calls, count(*) FILTER ({CONNECTED}) AS connected_calls
     FROM calls GROUP BY call_date, language, agent_id QUALIFY place <= 3
@@ -50,7 +51,8 @@ BUSY_TIME = """
 
 CALLBACK_FOLLOW_UPS = f"""
     WITH first_at_each_start AS (
-        SELECT * FROM calls QUALIFY call_id = min(call_id) OVER (PARTITION BY customer_phone, start_time)
+        SELECT * FROM calls
+        QUALIFY call_id = min(call_id) OVER (PARTITION BY customer_phone, start_time)
     ), requests AS (
         SELECT *, greatest(start_time, end_time) AS over_at FROM calls WHERE {CALLBACK}
     )
@@ -69,11 +71,13 @@ ATTEMPT_CONNECT_RATES = f"""
         FROM calls
     ), attempts AS (
         SELECT *, row_number() OVER (
-                      PARTITION BY customer_phone, streak ORDER BY start_time, call_id) AS attempt_no
+                      PARTITION BY customer_phone, streak ORDER BY start_time, call_id
+                  ) AS attempt_no
         FROM streaks
     )
     SELECT attempt_no, count(*) AS total_calls, count(*) FILTER ({CONNECTED}) AS connected_calls,
-           count(*) FILTER (retry_flag) AS flagged_retries, {rate_pct(CONNECTED)} AS connect_rate_pct
+           count(*) FILTER (retry_flag) AS flagged_retries,
+           {rate_pct(CONNECTED)} AS connect_rate_pct
     FROM attempts GROUP BY attempt_no
 """
 
@@ -96,7 +100,8 @@ CUSTOMER_STATUS = f"""
            count(*) - coalesce(max(place) FILTER ({CONNECTED}), 0) AS calls_since_connect,
            bool_or(disposition_code = 'DNC') AS do_not_call
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY customer_phone ORDER BY start_time, call_id) AS place
+        SELECT *, row_number() OVER (
+                      PARTITION BY customer_phone ORDER BY start_time, call_id) AS place
         FROM calls
     ) GROUP BY customer_phone
 """
@@ -169,7 +174,8 @@ RATES_CUBE = f"""
 OUTCOMES_BY_DISPOSITION = f"""
     SELECT call_outcome, disposition_code, count(*) AS calls,
            100 * count(*) / sum(count(*)) OVER (PARTITION BY call_outcome) AS pct_of_outcome,
-           100 * count(*) / sum(count(*)) OVER (PARTITION BY disposition_code) AS pct_of_disposition,
+           100 * count(*) / sum(count(*)) OVER (PARTITION BY disposition_code)
+               AS pct_of_disposition,
            count({_REAL_PROMISE}) AS with_amount
     FROM calls GROUP BY call_outcome, disposition_code
 """

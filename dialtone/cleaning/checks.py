@@ -1,4 +1,4 @@
-"""Checking cleaning's own work: what its assumptions cost, and whether stored rows still obey it."""
+"""Checks on cleaning itself: what its assumptions cost, and whether stored rows obey its rules."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -10,7 +10,7 @@ from dialtone.operators.components import connected_components
 from dialtone.operators.ordered import least, ordered_groups
 from dialtone.operators.ranking import best_per_key, lowest_first
 from dialtone.operators.skew import salted_join
-from dialtone.schema import CALL_FIELDS
+from dialtone.schema import CALL_FIELDS, TIME_FIELDS
 
 
 def latest_versions(records: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -19,7 +19,8 @@ def latest_versions(records: DataFrame, count_as: str | None = None) -> DataFram
     Starts compare by written clock value, so different spellings can tie. Records with a malformed
     time are left out first. ``count_as`` names a column for the number of records that competed.
     """
-    clocks = {"_start": written_clock(F.col("start_time")), "_end": written_clock(F.col("end_time"))}
+    start, end = (written_clock(F.col(field)) for field in TIME_FIELDS)
+    clocks = {"_start": start, "_end": end}
     timed = with_columns_once(records, clocks).dropna(subset=list(clocks)).drop("_end")
     counts = {count_as: F.count("*")} if count_as else {}
     latest = best_per_key(timed, ["call_id"], F.struct("_start", lowest_first("seq")), **counts)

@@ -3,10 +3,13 @@
 import argparse
 import importlib
 import inspect
+import re
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +93,8 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
         feed = write_feed(calls, args.output, rates, args.seed)
     else:
         feed = run_generate(spark, args.output, args.records, rates, args.seed)
+    if args.array:
+        feed.save_as_array(files.child(args.output, "delivery"))
     _show(feed.summary, feed.path)
 
 
@@ -174,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     origin = generate.add_mutually_exclusive_group()
     origin.add_argument("--records", type=int, default=500, help="invent a feed of this size")
     origin.add_argument("--warehouse", metavar="PATH", help="damage these stored calls instead")
+    generate.add_argument("--array", action="store_true", help="also write one JSON array file")
     generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for kind, rate in asdict(DamageRates()).items():
         generate.add_argument(f"--{kind}-rate", type=float, default=rate)
@@ -205,6 +211,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         args.command(build_session(), args)
     except (FileNotFoundError, ValueError) as problem:
-        print(f"dialtone: {problem}", file=sys.stderr)
-        return 1
+        return _fail(str(problem))
+    except (PySparkException, Py4JJavaError) as problem:
+        # Bad input that a task found arrives buried in a Java stack trace.
+        if complaint := re.search(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE", str(problem), re.S):
+            return _fail(complaint[1])
+        raise
     return 0
+
+
+def _fail(message: str) -> int:
+    print(f"dialtone: {message}", file=sys.stderr)
+    return 1

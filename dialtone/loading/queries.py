@@ -13,7 +13,7 @@ def load_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily connect summary before and after a load that adds, corrects and moves calls."""
+    """The stored daily connect summary around a load that adds, corrects and moves calls."""
     warehouse = Warehouse(spark, data_dir).scratch_copy("calls")
     summary = DailySummary(spark, warehouse.folder("daily_summary"), warehouse.calls)
     before = summary.read()

@@ -77,11 +77,12 @@ def _compare(days: DataFrame) -> DataFrame:
 
     # An agent has one row per date here, and a date's totals are one row per measure.
     agent = Window.partitionBy("agent_id", "measure")
+    own_sums = {f"own_{s}": F.sum(part("own", s)).over(agent) - part("own", s) for s in _SUMS}
     dates = days.groupBy("call_date", "measure").agg(
         *[F.sum(part("peer", name)).alias(f"date_{name}") for name in _SUMS]
     )
     return (
-        days.withColumns({f"own_{s}": F.sum(part("own", s)).over(agent) - part("own", s) for s in _SUMS})
+        days.withColumns(own_sums)
         .join(F.broadcast(dates), ["call_date", "measure"])
         .withColumns({f"peer_{s}": F.col(f"date_{s}") - part("peer", s) for s in _SUMS})
         .drop(*[f"date_{name}" for name in _SUMS])

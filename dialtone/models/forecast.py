@@ -11,8 +11,8 @@ _WEEK = 7
 def backtest_forecast(calls: DataFrame, weekly_decay: float = 0.8) -> DataFrame:
     """Forecast the newest seven days from the earlier ones, beside the actual counts.
 
-    A forecast is the language's usual volume on that weekday, spread over its usual hours. Each week
-    further back weighs ``weekly_decay`` times less. A date without any call is taken as an outage or
+    A forecast is the language's usual volume on that weekday, spread over its usual hours. A week
+    weighs ``weekly_decay`` times as much as the next. A date without calls is taken as an outage or
     holiday, and does not lower its weekday.
     """
     hourly = materialize(

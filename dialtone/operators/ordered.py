@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 from dialtone.operators.skew import key_hash, probe
 
 _SLICE = "_slice"
+_FAR = "_far_"
 _CUT_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -23,14 +24,25 @@ _CUT_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 class Measure:
     """An aggregate that can be computed piecewise. Null values are skipped.
 
-    ``fold`` aggregates values, or None to take the closest one. ``merge`` combines the result of a
-    row's own slice with that of the slices beyond it.
+    ``fold`` aggregates values, or is None to take the closest one. ``merge`` combines the result of
+    a row's own slice with that of the slices beyond it.
     """
 
     value: Column
     fold: Callable[[Column], Column] | None
     merge: Callable[[Column, Column], Column]
 
+    def running(self, value: Column, window: WindowSpec) -> Column:
+        """The aggregate of ``value`` over the rows that ``window`` has passed."""
+        return (self.fold(value) if self.fold else F.last(value, ignorenulls=True)).over(window)
+
+    def of_slice(self, order: Sequence[str], backward: bool) -> Column:
+        """The aggregate of a whole slice, as the next slice in that direction sees it."""
+        if self.fold:
+            return self.fold(self.value)
+        position = F.when(self.value.isNotNull(), F.struct(*order))
+        return (F.min_by if backward else F.max_by)(self.value, position)
+
 
 def total(value: Column) -> Measure:
     """The sum of the values; 0 if there are none."""
@@ -68,60 +80,45 @@ class OrderedGroups:
 
     def before(self, **measures: Measure) -> "OrderedGroups":
         """Add each measure, taken over the strictly earlier rows of the group."""
-        return self._add(measures, F.asc, F.max_by)
+        return replace(self, _rows=self._measured(measures, backward=False))
 
     def after(self, **measures: Measure) -> "OrderedGroups":
         """Add each measure, taken over the strictly later rows of the group."""
-        # A frame that runs to the end of the group takes quadratic time, so sort backward instead.
-        return self._add(measures, F.desc, F.min_by)
-
-    def _add(
-        self,
-        measures: dict[str, Measure],
-        direction: Callable[[str], Column],
-        edge_value: Callable[[Column, Column], Column],
-    ) -> "OrderedGroups":
-        def passed(groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            window = Window.partitionBy(*groups).orderBy(*map(direction, order))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
-        def run(measure: Measure, value: Column, window: WindowSpec) -> Column:
-            return (measure.fold(value) if measure.fold else F.last(value, True)).over(window)
-
-        def summarise(measure: Measure) -> Column:
-            if measure.fold:
-                return measure.fold(measure.value)
-            position = F.when(measure.value.isNotNull(), F.struct(*self.order))
-            return edge_value(measure.value, position)
+        return replace(self, _rows=self._measured(measures, backward=True))
 
+    def _measured(self, measures: dict[str, Measure], backward: bool) -> DataFrame:
+        piece = self.keys if self.is_hot is None else [*self.keys, _SLICE]
+        window = _rows_passed(piece, self.order, backward)
+        rows = self._rows.withColumns({n: m.running(m.value, window) for n, m in measures.items()})
         if self.is_hot is None:
-            window = passed(self.keys, self.order)
-            whole = {n: m.merge(run(m, m.value, window), F.lit(None)) for n, m in measures.items()}
-            return replace(self, _rows=self._rows.withColumns(whole))
+            nothing = F.lit(None)
+            return rows.withColumns({n: m.merge(F.col(n), nothing) for n, m in measures.items()})
 
-        piece = [*self.keys, _SLICE]
-        carried = (
-            self._rows.where(self.is_hot)
-            .groupBy(*piece)
-            .agg(*[summarise(m).alias(n) for n, m in measures.items()])
-            .select(
-                *[F.col(name).alias(f"_far_{name}") for name in piece],
-                *[
-                    run(m, F.col(n), passed(self.keys, [_SLICE])).alias(f"_far_{n}")
-                    for n, m in measures.items()
-                ],
-            )
-        )
-        near = {n: run(m, m.value, passed(piece, self.order)) for n, m in measures.items()}
-        same_piece = [F.col(name).eqNullSafe(F.col(f"_far_{name}")) for name in piece]
+        carried = self._carried(measures, backward)
+        same_piece = [F.col(name).eqNullSafe(F.col(_FAR + name)) for name in piece]
         # One carried row per slice of a hot group: the number of cuts bounds the broadcast.
-        merged = (
-            self._rows.withColumns(near)
-            .join(F.broadcast(carried), same_piece, "left")
-            .withColumns({n: m.merge(F.col(n), F.col(f"_far_{n}")) for n, m in measures.items()})
+        return (
+            rows.join(F.broadcast(carried), same_piece, "left")
+            .withColumns({n: m.merge(F.col(n), F.col(_FAR + n)) for n, m in measures.items()})
             .drop(*carried.columns)
         )
-        return replace(self, _rows=merged)
+
+    def _carried(self, measures: dict[str, Measure], backward: bool) -> DataFrame:
+        """For each slice of a hot group, the measures over all the slices beyond it."""
+        window = _rows_passed(self.keys, [_SLICE], backward)
+        carried = (
+            self._rows.where(self.is_hot)
+            .groupBy(*self.keys, _SLICE)
+            .agg(*[m.of_slice(self.order, backward).alias(n) for n, m in measures.items()])
+            .withColumns({n: m.running(F.col(n), window) for n, m in measures.items()})
+        )
+        return carried.toDF(*[_FAR + name for name in carried.columns])
+
+
+def _rows_passed(keys: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:
+    # A frame that runs to the end of its group takes quadratic time, hence the backward sort.
+    window = Window.partitionBy(*keys).orderBy(*map(F.desc if backward else F.asc, order))
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def ordered_groups(

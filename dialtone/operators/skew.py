@@ -113,7 +113,7 @@ def salted_join(
 ) -> DataFrame:
     """Measure the skew of ``rows`` and join them to ``lookup`` once; see :class:`Salting`.
 
-    If ``rows`` is costly to compute, pass a cheaper DataFrame with the same keys as ``shaped_like``.
+    If ``rows`` is costly, pass a cheaper DataFrame with the same keys as ``shaped_like``.
     """
     measured = rows if shaped_like is None else shaped_like
     return Salting.measure(measured, keys, identity).join(rows, lookup, how)

@@ -1 +1 @@
-"""The jobs that an operator runs: each takes locations, does one stage or all, and saves the result."""
+"""The batch jobs. Each takes locations, runs one stage or all of them, and saves the result."""

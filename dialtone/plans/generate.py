@@ -1,5 +1,7 @@
 """Write a damaged test feed."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from dialtone.functions.json_text import KEEP_NULLS
 from dialtone.operators.sampling import share_of
 from dialtone.schema import CALL_FIELDS, REPORTED_CALL
 from dialtone.sources import files
-from dialtone.sources.records import read_enveloped_rows, write_raw_records
+from dialtone.sources.array_writer import write_json_arrays
+from dialtone.sources.records import read_enveloped_rows, read_raw_records, write_raw_records
 from dialtone.synthetic.calls import invent_calls
 from dialtone.synthetic.damage import DamageRates, dirty_feed
 from dialtone.validation.profile import count_call_ids
@@ -16,18 +19,27 @@ from dialtone.validation.profile import count_call_ids
 _FEED_NAME = "call_logs.json"
 
 
+@dataclass(frozen=True)
 class Feed:
     """A test feed saved at ``path``: JSON in arrival order, which ingest takes as one delivery."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self.records = read_enveloped_rows(spark, path, REPORTED_CALL)
+    spark: SparkSession
+    path: str
+
+    @property
+    def records(self) -> DataFrame:
+        """The saved records: ``seq`` and the ten call fields."""
+        return read_enveloped_rows(self.spark, self.path, REPORTED_CALL)
 
     @property
     def summary(self) -> DataFrame:
         """Its rows, distinct call ids and duplicate rows."""
         return count_call_ids(self.records)
 
+    def save_as_array(self, path: str) -> None:
+        """Also save it as a single JSON array file, the way a sender would deliver it."""
+        write_json_arrays(read_raw_records(self.spark, self.path, "envelopes"), path)
+
 
 def write_feed(
     calls: DataFrame,

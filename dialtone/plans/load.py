@@ -1,4 +1,4 @@
-"""Stage 3: upsert clean records and run logs into the warehouse. Loading twice equals loading once."""
+"""Stage 3: upsert clean records and run logs into the warehouse. It is safe to repeat."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def load_logs(source: str, warehouse: Warehouse) -> None:
 
 
 def run_load(records_source: str, logs_source: str, warehouse: Warehouse) -> DataFrame:
-    """Load both tables. Returns one row: the records submitted and the sizes of the stored tables."""
+    """Load both tables. Returns one row: the records submitted and the rows now in each table."""
     spark = warehouse.spark
     files.require(spark, records_source, "clean records")
     files.require(spark, logs_source, "run logs")

@@ -118,7 +118,8 @@ def reload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir).scratch_copy("calls", "ingestion_log")
     sources = table_path(data_dir, "clean_records"), table_path(data_dir, "run_logs")
     first, second = [
-        run_load(*sources, warehouse).select(F.lit(number).alias("load_no"), "*") for number in (1, 2)
+        run_load(*sources, warehouse).select(F.lit(number).alias("load_no"), "*")
+        for number in (1, 2)
     ]
     return first.union(second)
 
@@ -143,13 +144,14 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_logs_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild tables and reports from the raw records alone, and return every saved report cell."""
     folder = scratch_folder(spark, "run")
-    return report_cells(run_all(table_path(data_dir, "call_logs"), Warehouse(spark, folder), folder))
+    reports = run_all(table_path(data_dir, "call_logs"), Warehouse(spark, folder), folder)
+    return report_cells(reports)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill for the incremental load; returns each file's audit row and kept calls.
 
-    The files come in two waves. The second is stopped at the worst moment, with its calls stored but
+    The files come in two waves. The second is stopped at the worst moment, its calls stored but
     not its audit rows, and is then restarted twice.
     """
     raw = read_call_logs(spark, data_dir)

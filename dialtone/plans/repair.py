@@ -38,8 +38,9 @@ def run_repair(spark: SparkSession, source: str, output_folder: str) -> RepairOu
 
     def write_recovered() -> None:
         unknown_keys = object_without(F.col("payload"), CALL_FIELDS).alias(UNKNOWN_KEYS)
+        recovered = repaired.where("recovered").select("seq", *CALL_FIELDS, unknown_keys)
         with files.replacing(spark, recovered_path) as target:
-            repaired.where("recovered").select("seq", *CALL_FIELDS, unknown_keys).write.parquet(target)
+            recovered.write.parquet(target)
 
     # A record that is sound now, yet was not needed, repeats another.
     verdicts = with_verdict(repaired, ~has_faults() & ~F.col("recovered"))

@@ -14,7 +14,7 @@ TOP_AGENTS = 3
 
 
 def rate_by(calls: DataFrame, key: str, hit: Column, hits_name: str, rate_name: str) -> DataFrame:
-    """Per ``key``: all calls, those where ``hit`` holds and their rate, highest rounded rate first."""
+    """Per ``key``: all calls, those where ``hit`` holds and their rounded rate, highest first."""
     return (
         calls.groupBy(key)
         .agg(F.count("*").alias("total_calls"), F.count_if(hit).alias(hits_name))

@@ -16,7 +16,7 @@ _FREE_TEXT = ("call_id", "agent_id", "customer_phone")
 
 
 def save_reports(calls: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write every report to ``<folder>/<name>.csv``, replacing earlier ones; return them as saved."""
+    """Replace each ``<folder>/<name>.csv`` with its report, and return the reports as saved."""
     spark = calls.sparkSession
 
     def save(name: str) -> DataFrame:

@@ -64,6 +64,8 @@ def call_volume_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.daily_volume(read_calls(spark, data_dir))
 
 
-def sql_over_tables(spark: SparkSession, data_dir: str, statement: str = DAILY_OVERVIEW) -> DataFrame:
+def sql_over_tables(
+    spark: SparkSession, data_dir: str, statement: str = DAILY_OVERVIEW
+) -> DataFrame:
     """Run SQL over ``calls`` and ``ingestion_log``; by default, a daily overview of both."""
     return Warehouse(spark, data_dir).sql(statement)

@@ -72,10 +72,14 @@ def _cells(report: str, statement: str, order: str) -> str:
 
 REPORT_CELLS = " UNION ALL ".join(
     [
-        _cells("connect_rate_by_language", LANGUAGE_CONNECT_RATES, "connect_rate_pct DESC, language"),
+        _cells(
+            "connect_rate_by_language", LANGUAGE_CONNECT_RATES, "connect_rate_pct DESC, language"
+        ),
         _cells("callback_rate_by_hour", HOURLY_CALLBACK_RATES, "callback_rate_pct DESC, call_hour"),
         _cells("long_calls_stats", LONG_CALL_FIGURES, "long_call_pct"),
-        _cells("top3_agents_outcomes", BUSIEST_AGENT_OUTCOMES, "agent_id, calls DESC, call_outcome"),
+        _cells(
+            "top3_agents_outcomes", BUSIEST_AGENT_OUTCOMES, "agent_id, calls DESC, call_outcome"
+        ),
         _cells("top3_agents_totals", BUSIEST_AGENTS, "total_calls DESC, agent_id"),
         _cells("call_volume_by_date", DAILY_VOLUME, "call_date"),
     ]

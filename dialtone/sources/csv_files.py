@@ -43,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         mode="FAILFAST",
         multiLine=True,
         lineSep=_LINE_END,
-        # An empty field is null regardless. Naming a text that never occurs keeps "" from being one.
+        # An empty field is always null. Naming a text that never occurs keeps "" from being one.
         nullValue="\x00no value\x00",
     )
 

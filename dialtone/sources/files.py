@@ -39,6 +39,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_finished_output(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job completed ``path``, so that having no files means having no rows."""
+    return exists(spark, child(path, "_SUCCESS"))
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or say plainly that ``what`` is not there."""
     if not exists(spark, path):

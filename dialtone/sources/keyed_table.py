@@ -1,88 +1,73 @@
-"""A Parquet table with a unique key, maintained by upserts.
+"""A Parquet table with a unique key.
 
-Plain Parquet has no ``MERGE``, and overwriting a folder that is being read destroys it. So data is
-only ever written to new folders, and a small numbered file says which of them make up the table::
-
-    <table>/_versions/0000000003.json    {"base": "_data/3f..", "changes": ["_data/9c.."]}
-    <table>/_data/<id>/part-*.parquet
-
-A load that fails publishes no version and leaves the table as it was. A table has one writer at a
-time, and any number of readers.
+Parquet has no ``MERGE``, so an upsert is an anti join and a union over the files that it touches.
 """
 
-import json
-import uuid
+from collections import defaultdict
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialtone.operators.ranking import best_per_key
-from dialtone.sources import files
-
-_VERSIONS = "_versions"
-_DATA = "_data"
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: the ``base`` rows, overridden by ``changes`` from old to new."""
+from dialtone.session import run_side_by_side
+from dialtone.sources.table_folder import TableFolder, Version, data_id
 
-    number: int
-    base: str | None
-    changes: list[str]
+# Changes up to this size are broadcast, so neither merging nor reading them shuffles the table.
+SMALL_CHANGES_BYTES = 8 << 20
 
-    @property
-    def folders(self) -> list[str]:
-        """Every folder that this state reads."""
-        return [self.base, *self.changes] if self.base else []
+_MAX_PENDING_CHANGES = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. Plain Parquet found there counts as its first version.
+    """The table at ``path``, whose rows are unique by ``key``.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Once the
-    pending changes exceed ``rewrite_share`` of the base they are merged into a new base, and more
-    than ``max_changes`` small ones are merged with each other. Upserting a row for which the SQL
-    condition ``deleted_when`` holds removes its key.
+    ``cluster_by``        groups the rows of large rewrites, so old rows settle in their own files
+    ``deleted_when``      a SQL condition: upserting a row that meets it removes its key
+    ``pending_bytes``     how much of frequent, small upserts may wait and be merged when read
+    ``small_file_bytes``  files below this size are swept up by every merge
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...]
+    cluster_by: tuple[str, ...] = ()
     deleted_when: str = "false"
-    rewrite_share: float = 0.2
-    max_changes: int = 8
+    pending_bytes: int = 0
+    small_file_bytes: int = 4 << 20
+
+    @property
+    def _folder(self) -> TableFolder:
+        return TableFolder(self.spark, self.path)
 
     def create(self) -> "KeyedTable":
         """Create the table, empty, unless it exists."""
-        if self._find_version() is None:
-            self._publish(Version(0, None, []))
+        if self._folder.current() is None:
+            self._folder.publish(Version(0))
         return self
 
     def copy_to(self, path: str) -> "KeyedTable":
-        """A new table that starts with these rows. It shares their files, and never changes them."""
-        base, *changes = [
-            files.qualified(self.spark, self._resolve(folder)) for folder in self.version().folders
-        ] or [None]
-        copy = replace(self, path=path)
-        copy._publish(Version(0, base, changes))
-        return copy
+        """A new table that starts with these rows. It shares their files and never changes them."""
+        now, resolve = self.version(), self._folder.resolve
+        base = {resolve(folder): rewritten for folder, rewritten in now.base.items()}
+        TableFolder(self.spark, path).publish(Version(0, base, list(map(resolve, now.changes))))
+        return replace(self, path=path)
 
     def version(self) -> Version:
         """The current state; its number grows with every upsert."""
-        version = self._find_version()
+        version = self._folder.current()
         if version is None:
             raise FileNotFoundError(f"No table at {self.path}")
         return version
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the returned DataFrame."""
-        return self._rows(self.version())
+        now = self.version()
+        return self._with_changes(self._base_rows(now), now.changes)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert ``rows``, one per key, each replacing the whole stored row with its key.
@@ -90,11 +75,16 @@ class KeyedTable:
         Returns the rows as they were written, which spares a caller from computing them again.
         """
         now = self.create().version()
-        written = self._write(self._with_checked_key(rows))
-        if now.base is None:
-            self._publish(Version(now.number + 1, written, []))
-        else:
-            self._publish(self._tidy(Version(now.number + 1, now.base, [*now.changes, written])))
+        written = self._write(rows.withColumns({name: self._checked(name) for name in self.key}))
+        after = Version(now.number + 1, now.base, [*now.changes, written])
+        if not now.base:
+            after = Version(after.number, {written: []})
+        elif (
+            len(after.changes) > _MAX_PENDING_CHANGES
+            or self._folder.size(after.changes) > self.pending_bytes
+        ):
+            after = self._merge(after)
+        self._folder.publish(after)
         return self._scan(written)
 
     def upsert_newer(self, rows: DataFrame, order: str) -> None:
@@ -102,74 +92,92 @@ class KeyedTable:
 
         Batches may then repeat or arrive in any order. A stored row without ``order`` always loses.
         """
-        # Only stored rows from the batch's own range onward can win, and Parquet statistics skip
-        # the rest. For a feed that is roughly in order, that is nearly the whole table.
         earliest = rows.agg(F.min(order)).first()[0]
         if earliest is None:
             return
-        stored = self._scan(*self.create().version().folders).where(F.col(order) >= earliest)
-        batch = best_per_key(rows, self.key, order)
-        beaten = [batch[name] == stored[name] for name in self.key] + [batch[order] <= stored[order]]
-        self.upsert(batch.join(stored, beaten, "left_anti"))
+        now = self.create().version()
+        stored = self._base_rows(now).unionByName(self._scan(*now.changes))
+        # Only stored rows from the batch's own range onward can win, and Parquet statistics skip
+        # the rest. For a feed that is roughly in order, that is nearly the whole table.
+        stored, batch = stored.where(F.col(order) >= earliest), best_per_key(rows, self.key, order)
+        same_key = [batch[name] == stored[name] for name in self.key]
+        self.upsert(batch.join(stored, [*same_key, batch[order] <= stored[order]], "left_anti"))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Swap the whole content for ``rows``, which may be derived from the table itself."""
-        self._publish(Version(self.create().version().number + 1, self._write(rows), []))
-
-    def unused_folders(self) -> list[str]:
-        """Data of earlier versions and failed loads, safe to purge once no job reads or writes it."""
-        stored = files.visible_names(self.spark, files.child(self.path, _DATA))
-        unused = {files.child(_DATA, name) for name in stored} - set(self.version().folders)
-        return sorted(map(self._resolve, unused))
-
-    def _tidy(self, version: Version) -> Version:
-        base, *changes = [files.size_in_bytes(self.spark, self._resolve(f)) for f in version.folders]
-        if sum(changes) > self.rewrite_share * base:
-            return Version(version.number, self._write(self._rows(version)), [])
-        if len(changes) > self.max_changes:
-            return Version(version.number, version.base, [self._write(self._changed_rows(version))])
-        return version
-
-    def _rows(self, version: Version) -> DataFrame:
-        rows = self._scan(*version.folders[:1])
-        if version.changes:
-            unchanged = rows.join(self._scan(*version.changes), list(self.key), "left_anti")
-            rows = unchanged.unionByName(self._changed_rows(version))
-        return rows.where(f"({self.deleted_when}) IS NOT TRUE").select(*self.schema.names)
-
-    def _changed_rows(self, version: Version) -> DataFrame:
-        if len(version.changes) == 1:
-            return self._scan(*version.changes)
-        aged = [self._scan(f).withColumn("_age", F.lit(n)) for n, f in enumerate(version.changes)]
-        return best_per_key(reduce(DataFrame.union, aged), self.key, "_age").drop("_age")
-
-    def _with_checked_key(self, rows: DataFrame) -> DataFrame:
-        def checked(name: str):
-            return F.coalesce(name, F.raise_error(f"A row for {self.path} has no {name}"))
-
-        return rows.withColumns({name: checked(name) for name in self.key})
-
-    def _resolve(self, folder: str) -> str:
-        return files.child(self.path, folder) if folder.startswith(f"{_DATA}/") else folder
+        self._folder.publish(Version(self.create().version().number + 1, {self._write(rows): []}))
+
+    def unused_paths(self) -> list[str]:
+        """Data of earlier versions and failed loads, safe to purge once no job or copy uses it."""
+        return self._folder.unused_by(self.version())
+
+    def _merge(self, version: Version) -> Version:
+        """Write the changes and the surviving rows of the files they touch into one new folder."""
+        touched, base = None, {}
+        if self._folder.size(version.base) >= self.small_file_bytes:
+            touched, base = self._find_touched_files(version)
+        merged = self._with_changes(self._base_rows(version, only=touched), version.changes)
+        if self._folder.size(version.changes) > SMALL_CHANGES_BYTES:
+            merged = merged.hint("rebalance", *self.cluster_by)
+        return Version(version.number, {**base, self._write(merged): []})
+
+    def _find_touched_files(self, version: Version) -> tuple[set[str], dict[str, list[str]]]:
+        """The files that a merge must rewrite, and the base without them. Reads only the key."""
+        about_file = ["file_path", "file_name", "file_size"]
+        stored = self._base_rows(version, [*self.key, *[f"_metadata.{f}" for f in about_file]])
+        replaced = stored.join(self._changed_keys(version.changes), list(self.key), "left_semi")
+        hit_files, all_files = run_side_by_side(
+            self.spark,
+            replaced.select("file_name").distinct().collect,
+            stored.select(*about_file).distinct().collect,
+        )
+        small_files = [file for file in all_files if file.file_size < self.small_file_bytes]
+        touched = {file.file_name for file in hit_files + small_files}
+        names_by_id = defaultdict(set)
+        for file in all_files:
+            names_by_id[data_id(file.file_path)].add(file.file_name)
+        return touched, {
+            folder: sorted({*rewritten, *(names & touched)})
+            for folder, rewritten in version.base.items()
+            if (names := names_by_id[data_id(folder)]) - touched
+        }
+
+    def _base_rows(
+        self, version: Version, columns: list[str] | None = None, only: set[str] | None = None
+    ) -> DataFrame:
+        """The merged rows, or those of ``only`` some files. Spark never opens the other files."""
+        name = F.col("_metadata.file_name")
+        rewritten = {file for files in version.base.values() for file in files}
+        # Parquet that was taken over may be partitioned, and then needs a scan of its own.
+        groups = [[f] for f in version.base if not data_id(f)] + [[*filter(data_id, version.base)]]
+        scans = [self._scan(*folders) for folders in groups if folders] or [self._scan()]
+        if only is not None:
+            scans = [scan.where(name.isin(only)) for scan in scans]
+        elif rewritten:
+            scans = [scan.where(~name.isin(rewritten)) for scan in scans]
+        return reduce(DataFrame.union, [s.select(columns or self.schema.names) for s in scans])
+
+    def _with_changes(self, rows: DataFrame, changes: list[str]) -> DataFrame:
+        if changes:
+            aged = [self._scan(f).withColumn("_age", F.lit(n)) for n, f in enumerate(changes)]
+            changed = reduce(DataFrame.union, aged)
+            latest = best_per_key(changed, self.key, "_age") if len(aged) > 1 else changed
+            unchanged = rows.join(self._changed_keys(changes), list(self.key), "left_anti")
+            rows = unchanged.unionByName(latest.drop("_age")).select(*self.schema.names)
+        return rows.where(f"({self.deleted_when}) IS NOT TRUE")
+
+    def _changed_keys(self, changes: list[str]) -> DataFrame:
+        keys = self._scan(*changes).select(*self.key)
+        return F.broadcast(keys) if self._folder.size(changes) <= SMALL_CHANGES_BYTES else keys
+
+    def _checked(self, key: str) -> Column:
+        return F.coalesce(key, F.raise_error(f"A row for {self.path} has no {key}"))
 
     def _scan(self, *folders: str) -> DataFrame:
         if not folders:
             nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]
             return self.spark.range(0).select(*nothing).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self._resolve, folders))
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder.resolve, folders))
 
     def _write(self, rows: DataFrame) -> str:
-        folder = files.child(_DATA, uuid.uuid4().hex)
-        rows.to(self.schema).write.parquet(self._resolve(folder))
-        return folder
-
-    def _find_version(self) -> Version | None:
-        if newest := files.last_match(self.spark, files.child(self.path, _VERSIONS, "*.json")):
-            return Version(**json.loads(files.read_small_file(self.spark, newest)))
-        if any(files.visible_names(self.spark, self.path)):
-            return Version(0, files.qualified(self.spark, self.path), [])
-        return None
-
-    def _publish(self, version: Version) -> None:
-        log, name = files.child(self.path, _VERSIONS), f"{version.number:010d}.json"
-        files.publish_small_file(self.spark, log, name, json.dumps(vars(version)))
+        return self._folder.write(rows.to(self.schema))

@@ -1,6 +1,6 @@
 """The warehouse: one folder holding the calls table and the audit table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructType
@@ -8,14 +8,14 @@ from pyspark.sql.types import LongType, StringType, StructType
 from dialtone import schema
 from dialtone.session import scratch_folder
 from dialtone.sources import files
-from dialtone.sources.keyed_table import KeyedTable
+from dialtone.sources.keyed_table import SMALL_CHANGES_BYTES, KeyedTable
 
 _TRACED_CALLS = schema.table_schema(schema.CALLS, seq=LongType(), input_file=StringType())
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables under ``root``. An existing ``<table>.parquet`` there is taken as the table."""
+    """The stored tables under ``root``. An existing ``<table>.parquet`` there is that table."""
 
     spark: SparkSession
     root: str
@@ -23,15 +23,15 @@ class Warehouse:
     @property
     def calls(self) -> KeyedTable:
         """One row per call."""
-        return self._table("calls", schema.CALLS, "call_id")
+        return replace(self._table("calls", schema.CALLS, "call_id"), cluster_by=("call_date",))
 
     @property
     def traced_calls(self) -> KeyedTable:
-        """The calls table as loaders see it that may run out of order; readers use ``calls``.
+        """The calls table for frequent loads that may come out of order; readers use ``calls``.
 
         It also stores where each row came from, so that an older record cannot replace a newer one.
         """
-        return self._table("calls", _TRACED_CALLS, "call_id")
+        return replace(self.calls, schema=_TRACED_CALLS, pending_bytes=SMALL_CHANGES_BYTES)
 
     @property
     def ingestion_log(self) -> KeyedTable:

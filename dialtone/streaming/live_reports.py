@@ -1,4 +1,4 @@
-"""Reports that are kept up to date as records arrive. Each batch rewrites only the rows it changed."""
+"""Reports that are kept up to date as records arrive. A batch writes only the rows it changes."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from dialtone.functions.times import floor_clock, minutes
 from dialtone.operators.ranking import best_per_key, lowest_first
 from dialtone.operators.skew import salted_join
 from dialtone.session import cached
-from dialtone.sources.keyed_table import KeyedTable
+from dialtone.sources import files
+from dialtone.sources.keyed_table import SMALL_CHANGES_BYTES, KeyedTable
 from dialtone.streaming.job import StreamingJob, split_key_states, with_key_states
 from dialtone.validation.rules import has_faults
 from dialtone.validation.verdicts import check_records
@@ -25,9 +26,14 @@ class LiveReport(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = StructType.fromDDL(self.columns)
-        self.table = KeyedTable(spark, self.path("report"), schema, self.key, self.deleted_when)
-        self.table.create()
+        self.table = KeyedTable(
+            spark,
+            self.path("report"),
+            StructType.fromDDL(self.columns),
+            self.key,
+            deleted_when=self.deleted_when,
+            pending_bytes=SMALL_CHANGES_BYTES,
+        ).create()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)
@@ -39,7 +45,9 @@ class LiveReport(StreamingJob):
 class FaultMonitor(LiveReport):
     """The share of faulty raw records in one-hour windows of arrival time, every quarter hour."""
 
-    columns = "window_start timestamp_ntz, records long, faulty long, unreadable long, faulty_pct double"
+    columns = """
+        window_start timestamp_ntz, records long, faulty long, unreadable long, faulty_pct double
+    """
     key = ("window_start",)
 
     def updates(self, stream: DataFrame) -> DataFrame:
@@ -87,10 +95,11 @@ class HourlyRates(LiveReport):
             *[hit.cast("long").alias(name) for name, hit in counts.items()],
             F.col("seq").alias("fresh_seq"),
         )
+        sums = [F.sum(name).alias(name) for name in counts]
         self.table.upsert(
             additions.unionByName(stored, allowMissingColumns=True)
             .groupBy(*self.key)
-            .agg(*[F.sum(name).alias(name) for name in counts], F.max("fresh_seq").alias("last_seq"))
+            .agg(*sums, F.max("fresh_seq").alias("last_seq"))
             .where(F.col("last_seq").isNotNull())
             .withColumn("connect_rate_pct", rate_pct("connected_calls", "total_calls"))
             .withColumn("callback_rate_pct", rate_pct("callback_calls", "total_calls"))
@@ -166,7 +175,8 @@ class OpenCallbacks(LiveReport):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             new_requests, phones = split_key_states(batch)
-            new_requests.write.mode("overwrite").parquet(self.path("requests", f"batch={batch_id}"))
+            with files.replacing(self.spark, self.path("requests", f"batch={batch_id}")) as target:
+                new_requests.write.parquet(target)
             requests = self.spark.read.schema(new_requests.schema).parquet(self.path("requests"))
 
             is_open = F.col("reached_at").isNull() | (F.col("reached_at") <= F.col("start_time"))

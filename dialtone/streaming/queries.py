@@ -1,4 +1,4 @@
-"""The streaming jobs, fed with a dataset's tables. Each takes a session and the dataset's folder."""
+"""The streaming jobs, fed from a dataset. Each takes a session and the dataset's folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

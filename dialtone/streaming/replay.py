@@ -20,7 +20,8 @@ def replay(job: StreamingJob, rows: DataFrame, arrival: Column, batches: int = 3
     batch = sum(((arrival > limit).cast("int") for limit in limits[:-1]), F.lit(0))
 
     feed = scratch_folder(spark, "replay")
-    waiting, inbox = files.child(feed, "waiting"), files.make_folder(spark, files.child(feed, "inbox"))
+    waiting = files.child(feed, "waiting")
+    inbox = files.make_folder(spark, files.child(feed, "inbox"))
     # Small row groups let many tasks share a batch, even one that a single task wrote.
     writer = rows.withColumn("batch", batch).write.option("parquet.block.size", 2 << 20)
     writer.partitionBy("batch").parquet(waiting)

@@ -23,7 +23,8 @@ def repair_records(raw: DataFrame) -> DataFrame:
     """
     seen = materialize_table(
         check_records(raw).select(
-            "call_id", F.when(has_faults(), F.struct("seq", "input_file", "payload")).alias("faulty")
+            "call_id",
+            F.when(has_faults(), F.struct("seq", "input_file", "payload")).alias("faulty"),
         )
     )
     faulty = seen.where(F.col("faulty").isNotNull()).select("faulty.*")

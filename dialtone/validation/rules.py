@@ -22,7 +22,7 @@ from dialtone.validation.fields import clock_of, type_of
 
 @dataclass(frozen=True)
 class Rule:
-    """A check of ``subject`` that fails where ``broken`` is true; ``value`` is quoted in its reason."""
+    """A check of ``subject`` that fails where ``broken`` is true. Its reason quotes ``value``."""
 
     subject: str
     category: str
@@ -79,7 +79,8 @@ def time_rules() -> list[Rule]:
     ]
     clock_gap = clock_of("end_time") - clock_of("start_time")
     offset_gap = written_offset(F.col("end_time")) - written_offset(F.col("start_time"))
-    return [*well_formed, Rule("order", "end_time is not after start_time", clock_gap <= offset_gap)]
+    in_order = Rule("order", "end_time is not after start_time", clock_gap <= offset_gap)
+    return [*well_formed, in_order]
 
 
 def call_rules() -> list[Rule]:
@@ -100,5 +101,8 @@ def has_faults() -> Column:
 
 def broken_rules(fields: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per parsed record and broken rule, with the rule's ``subject`` and ``reason``."""
-    findings = [F.struct(F.lit(r.subject).alias("subject"), r.reason.alias("reason")) for r in rules]
+    findings = [
+        F.struct(F.lit(rule.subject).alias("subject"), rule.reason.alias("reason"))
+        for rule in rules
+    ]
     return fields.select("*", F.inline(F.array(*findings))).where(F.col("reason").isNotNull())

@@ -227,7 +227,8 @@ QUALITY_TREND = f"""
     )
     SELECT run_date, category, sum(reasons)::BIGINT AS reasons, count(*) AS runs_affected,
            day_records, 1000::DOUBLE * sum(reasons) / nullif(day_records, 0) AS reasons_per_1000
-    FROM (SELECT run_date, unnest(breakdown, recursive := true) FROM runs) JOIN days USING (run_date)
+    FROM (SELECT run_date, unnest(breakdown, recursive := true) FROM runs)
+    JOIN days USING (run_date)
     GROUP BY run_date, category, day_records
 """
 

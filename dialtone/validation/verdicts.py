@@ -40,7 +40,7 @@ def _with_accepted_copy(checked: DataFrame, raw: DataFrame, accepted: Measure) -
 
 
 def with_verdict(checked: DataFrame, is_duplicate: Column) -> DataFrame:
-    """Add ``validation_errors``, a record's faults and then its being a duplicate, and ``is_valid``."""
+    """Add ``validation_errors`` (own faults first, then being a duplicate) and ``is_valid``."""
     duplicate = F.concat(F.lit("duplicate call_id: "), "call_id")
     errors = F.when(is_duplicate, F.array_append("faults", duplicate)).otherwise(F.col("faults"))
     return checked.withColumns({"validation_errors": errors, "is_valid": F.size(errors) == 0})
@@ -53,7 +53,7 @@ def verdict_listing(verdicts: DataFrame) -> DataFrame:
 
 
 def accepted_calls(raw: DataFrame) -> DataFrame:
-    """The valid records as a typed table. Cheaper than :func:`validate` if rejects are not needed."""
+    """The valid records as a typed table; cheaper than :func:`validate`, which keeps rejects."""
     columns = ["seq", "input_file", *CALL_FIELDS]
     faultless = check_records(raw).where(~has_faults()).select(*columns)
     return best_per_key(faultless, _SAME_CALL, lowest_first("seq")).select(*columns)

@@ -19,6 +19,7 @@ _ODD_VALUES = [None, ABSENT, "", " ", 0, 7, -2.5, True, "true", "500", " hindi "
 _ODD_VALUES += [{"z": 1, "a": None}, "a: b; c", "2026-02-30T10:00:00", "2026-03-08T24:00", "2026"]
 _NO_OBJECTS = [None, "", "null", "[]", "7", '"text"', '[{"call_id": "C1"}]', '{"call_id": "C1"} x']
 _NO_OBJECTS += ['{"call_id": "C1"', "{'call_id': 'C1'}", '{"call_id": "C1"}{"call_id": "C2"}']
+_UNLOADABLE = [{"amount_promised": float("nan")}, {"end_time": "?", "call_date": "?"}]
 
 
 class _Maker(random.Random):
@@ -76,7 +77,9 @@ class _Maker(random.Random):
             "total_records": self.choice([0, 10, 500]),
             "valid_count": 7,
             "invalid_count": 3,
-            "failure_breakdown": {self.skewed("kind ", 3): self.choice([0, 2, "2", 2.5]) for _ in "ab"},
+            "failure_breakdown": {
+                self.skewed("kind ", 3): self.choice([0, 2, "2", 2.5]) for _ in range(2)
+            },
         }
         if self.random() < 0.4:
             log[self.choice(list(log))] = self.choice([None, "n/a", 1.5, True, [], {}])
@@ -88,7 +91,7 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
     clean = [
         clean_record(3 * n, make.stored_call(make.skewed("C", 500)))
         | {"load_date": make.moment().date(), "notes": make.choice([None, *_ODD_TEXTS])}
-        | make.choice([{}] * 8 + [{"amount_promised": float("nan")}, {"end_time": "?", "call_date": "?"}])
+        | make.choice([{}] * 8 + _UNLOADABLE)
         for n in range(150)
     ]
     logs = [{"seq": 2 * n, "payload": make.run_log()} for n in range(80)]

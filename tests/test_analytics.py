@@ -28,14 +28,16 @@ def test_a_follow_up_starts_strictly_after_the_request_is_over(spark):
         call("N1", 11, agent_id="other"),
         call("R2", 20, -3600, **request),
     ]
-    assert sorted(tuples(customers.callback_follow_ups(calls_frame(spark, calls)).drop("customer_phone"))) == [
+    follow_ups = customers.callback_follow_ups(calls_frame(spark, calls)).drop("customer_phone")
+    assert sorted(tuples(follow_ups)) == [
         ("R1", "N1", "connected", 60, False),
         ("R2", None, None, None, None),
     ]
 
 
 def test_attempts_count_on_without_limit_and_restart_after_a_connection(spark, like_a_cluster):
-    calls = [call(f"C{n}", n, call_outcome="connected" if n == 149 else "dropped") for n in range(200)]
+    outcomes = ["dropped"] * 149 + ["connected"] + ["dropped"] * 50
+    calls = [call(f"C{n}", n, call_outcome=outcome) for n, outcome in enumerate(outcomes)]
     rates = customers.attempt_connect_rates(calls_frame(spark, calls))
     assert sorted(tuples(rates.select("attempt_no", "total_calls", "connected_calls"))) == [
         (n, 2 if n <= 50 else 1, int(n == 150)) for n in range(1, 151)
@@ -43,7 +45,7 @@ def test_attempts_count_on_without_limit_and_restart_after_a_connection(spark, l
 
 
 def test_calls_that_only_touch_do_not_overlap(spark):
-    calls = [call("A", 0, 600), call("inside", 2, 60), call("touching", 10, 60.5), call("empty", 3, 0)]
+    calls = [call("A", 0, 600), call("inside", 2, 60), call("next", 10, 60.5), call("empty", 3, 0)]
     busy = agents.busy_time(calls_frame(spark, calls)).drop("agent_id", "call_date")
     assert tuples(busy) == [(3, 720.5, 660.5, 2)]
 
@@ -60,8 +62,13 @@ def test_a_hung_line_counts_toward_later_peaks(spark):
 
 def test_the_median_is_exact_for_odd_even_and_repeated_amounts(spark):
     amounts = {"Hindi": [1, 2, 900], "English": [1, 1, 4, 900], "Marathi": [1, 5, 5, 5, None]}
-    calls = [call("C", language=k, amount_promised=a) for k, values in amounts.items() for a in values]
-    medians = results.promise_figures(calls_frame(spark, calls)).select("language", "promised_median")
+    calls = [
+        call("C", language=language, amount_promised=amount)
+        for language, values in amounts.items()
+        for amount in values
+    ]
+    figures = results.promise_figures(calls_frame(spark, calls))
+    medians = figures.select("language", "promised_median")
     assert dict(tuples(medians)) == {"Hindi": 2, "English": 2.5, "Marathi": 5}
 
 
@@ -74,7 +81,8 @@ def test_estimated_reach_is_close_to_the_exact_count(spark, dataset):
     assert sorted(row[:3] for row in estimates) == sorted((*k, len(v)) for k, v in phones.items())
     for day, language, _, *reach in estimates:
         for days, estimate in zip((1, 7, 28), reach):
-            exact = len({p for back in range(days) for p in phones[day - timedelta(back), language]})
+            span = [day - timedelta(back) for back in range(days)]
+            exact = len({phone for earlier in span for phone in phones[earlier, language]})
             assert abs(estimate - exact) <= max(3, 0.05 * exact)
 
 
@@ -83,7 +91,8 @@ def test_estimated_quantiles_have_nearly_the_right_rank(spark, dataset):
     lengths = defaultdict(list)
     for row in calls:
         lengths[row["language"], row["call_outcome"]].append(row["call_duration_seconds"])
-    for language, outcome, count, *estimates in queries.approx_duration_quantiles(spark, data_dir).collect():
+    quantiles = queries.approx_duration_quantiles(spark, data_dir)
+    for language, outcome, count, *estimates in quantiles.collect():
         values = lengths.pop((language, outcome))
         assert count == len(values) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):

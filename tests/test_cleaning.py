@@ -27,7 +27,12 @@ def valid_frame(spark, records):
 def test_derived_columns(spark):
     records = [record(start_time=f"2026-{s}", end_time=f"2026-{e}") for s, e, *_ in BOUNDARIES]
     calls = with_text_times(enrich(valid_frame(spark, records))).select(
-        "start_time", "call_date", "call_duration_seconds", "duration_bucket", "call_hour", "is_weekend"
+        "start_time",
+        "call_date",
+        "call_duration_seconds",
+        "duration_bucket",
+        "call_hour",
+        "is_weekend",
     )
     assert tuples(calls) == [
         (f"2026-{start}+05:30", f"2026-{start[:5]}", *rest) for _, _, start, *rest in BOUNDARIES

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialtone.schema import CALL_LOGS
+from dialtone.sources.array_reader import WHOLE_FILE_BYTES, read_json_arrays
+from dialtone.sources.array_writer import write_json_arrays
 from dialtone.sources.csv_files import read_csv, write_csv
-from dialtone.sources.json_arrays import WHOLE_FILE_BYTES, read_json_arrays, write_json_arrays
 from dialtone.sources.records import detect_layout, read_raw_records, write_raw_records
 from tests.support import frame, raw_rows, saved_text, settings, tuples
 
-TEXTS = ["a\nb", "a\r\nb", "a\rb", " padded ", "", None, 'q"uote', "back\\", '\\"', "#x", "a,b", "मराठी😀"]
+TEXTS = ["a\nb", "a\r\nb", "a\rb", " padded ", "", None, "मराठी😀"]
+TEXTS += ['q"uote', "back\\", '\\"', "#x", "a,b"]
 
 ELEMENTS = [
     '{"b": 1.50, "a": NaN}',
@@ -29,7 +31,9 @@ ELEMENTS = [
     "true",
 ]
 
-whole_or_split = pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
+whole_or_split = pytest.mark.parametrize(
+    "whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "split"]
+)
 
 
 @pytest.fixture
@@ -65,7 +69,8 @@ def test_an_output_is_replaced_only_by_a_complete_one_and_never_deleted(spark, t
         write_csv(spark.range(1).where(F.raise_error("disk on fire").isNull()), path)
     assert saved_text(path) == "id\r\n0\r\n"
 
-    write_csv(read_csv(spark, path, spark.range(1).schema).select((F.col("id") + 1).alias("id")), path)
+    earlier = read_csv(spark, path, spark.range(1).schema)
+    write_csv(earlier.withColumn("id", F.col("id") + 1), path)
     assert saved_text(path) == "id\r\n1\r\n"
     assert [saved_text(old) for old in (tmp_path / "_replaced").iterdir()] == ["id\r\n0\r\n"]
 
@@ -79,7 +84,9 @@ def test_array_elements_come_back_verbatim_and_in_order(
         (tmp_path / name).write_text(" [\n" + " ,\r\n".join(elements) + "\n]\n", encoding="utf-8")
     found = read_json_arrays(spark, str(tmp_path), whole_file_bytes).drop("file")
     assert sorted(tuples(found)) == [
-        (name, position, text) for name, texts in deliveries.items() for position, text in enumerate(texts)
+        (name, position, text)
+        for name, texts in deliveries.items()
+        for position, text in enumerate(texts)
     ]
 
 
@@ -95,7 +102,15 @@ def test_small_and_large_array_files_mix(spark, tmp_path):
 @whole_or_split
 @pytest.mark.parametrize(
     "content",
-    [b"[{}, {}", b'[{}, {"a": "x', b"[{} {}]", b"[{},]", b"[{}] [{}]", b'{"a": [{}]}', b'[{"a": "\xff"}]'],
+    [
+        b"[{}, {}",
+        b'[{}, {"a": "x',
+        b"[{} {}]",
+        b"[{},]",
+        b"[{}] [{}]",
+        b'{"a": [{}]}',
+        b'[{"a": "\xff"}]',
+    ],
 )
 def test_a_damaged_array_file_is_named_in_the_error(spark, tmp_path, content, whole_file_bytes):
     (tmp_path / "damaged.json").write_bytes(content)
@@ -114,14 +129,16 @@ def test_missing_and_empty_array_files_are_errors(spark, tmp_path):
 
 def test_each_delivery_becomes_one_array_file_though_many_tasks_write_it(spark, tmp_path):
     sizes = {"huge.json": 300, "007": 2, "": 1, "_a/b: é+%.json": 3}
-    rows = [r for name, size in sizes.items() for r in raw_rows([{"n": n} for n in range(size)], name)]
+    rows = []
+    for name, size in sizes.items():
+        rows += raw_rows([{"n": n} for n in range(size)], name, first_seq=0)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_json_arrays(frame(spark, rows[::-1], CALL_LOGS), str(tmp_path / "out"))
 
     arrays = [json.loads(file.read_text()) for file in (tmp_path / "out").glob("*/[!.]*")]
     assert sorted(arrays, key=len) == [[{"n": n} for n in range(size)] for size in (1, 2, 3, 300)]
     found = read_json_arrays(spark, str(tmp_path / "out")).drop("file")
-    assert sorted(tuples(found)) == sorted((r["input_file"], r["seq"] - 1, r["payload"]) for r in rows)
+    assert sorted(tuples(found)) == sorted((r["input_file"], r["seq"], r["payload"]) for r in rows)
 
 
 @pytest.mark.parametrize("layout", ["arrays", "lines", "objects"])

@@ -58,7 +58,10 @@ def test_ingest_writes_three_outputs_and_a_rerun_replaces_them(spark, tmp_path):
     assert list(valid["record"].items()) == list(GOOD.items())
     assert "नमस्ते" in saved_text(output.valid_path)
     assert json.loads(rejected["payload"]) == BAD
-    assert rejected["validation_errors"] == ["retry_flag is not a boolean", "invalid language: hindi"]
+    assert rejected["validation_errors"] == [
+        "retry_flag is not a boolean",
+        "invalid language: hindi",
+    ]
     assert abs(datetime.now() - datetime.fromisoformat(log.pop("run_timestamp"))).seconds < 600
     assert log == {
         "input_file": "day.json",
@@ -90,10 +93,11 @@ def test_a_table_without_seq_is_loaded_in_the_order_of_its_rows(spark, tmp_path,
 
 
 def test_clean_reads_json_and_keeps_unknown_keys(spark, tmp_path):
-    records = [GOOD, GOOD | {"notes": "same start, so it loses"}, record(call_id=7, amount_promised=True)]
+    tied = GOOD | {"notes": "same start, so it loses"}
+    records = [GOOD, tied, record(call_id=7, amount_promised=True)]
     output = run_clean(spark, deliver(tmp_path / "valid.json", records), str(tmp_path))
-    figures = output.records_in, output.records_out, output.duplicates_removed, output.amounts_imputed
-    assert figures == (3, 2, 1, 1)
+    assert (output.records_in, output.records_out) == (3, 2)
+    assert (output.duplicates_removed, output.amounts_imputed) == (1, 1)
     assert output.bucket_counts == {"short": 0, "medium": 2, "long": 0}
 
     cleaned = {row["call_id"]: row for row in saved_json(output.path)}
@@ -113,9 +117,11 @@ def test_clean_reads_json_and_keeps_unknown_keys(spark, tmp_path):
 
 def test_recovered_records_can_be_cleaned_and_the_others_stay_as_they_were(spark, tmp_path):
     hopeless = BAD | {"call_id": "C", "agent_id": None}
-    output = run_repair(spark, deliver(tmp_path / "day.json", [GOOD, BAD, BAD, hopeless]), str(tmp_path))
+    source = deliver(tmp_path / "day.json", [GOOD, BAD, BAD, hopeless])
+    output = run_repair(spark, source, str(tmp_path))
     [cleaned] = saved_json(run_clean(spark, output.recovered_path, str(tmp_path)).path)
-    assert cleaned.items() >= {"call_id": "B", "language": "Hindi", "retry_flag": True, **UNKNOWN}.items()
+    repaired = {"call_id": "B", "language": "Hindi", "retry_flag": True, **UNKNOWN}
+    assert cleaned.items() >= repaired.items()
     kept = sorted(saved_json(output.quarantine_path), key=lambda row: row["seq"])
     assert [(json.loads(row["payload"]), row["validation_errors"]) for row in kept] == [
         (BAD, ["duplicate call_id: B"]),
@@ -125,7 +131,7 @@ def test_recovered_records_can_be_cleaned_and_the_others_stay_as_they_were(spark
 
 def test_load_conforms_json_and_the_last_record_replaces_the_whole_row(spark, tmp_path, warehouse):
     warehouse.calls.upsert(calls_frame(spark, [call("A"), call("B")]))
-    older = {"call_id": "B", "start_time": "2020-01-01T00:00:00+05:30", "call_date": "?", "extra": 1}
+    older = {"call_id": "B", "start_time": "2020-01-01T00:00+05:30", "call_date": "?", "extra": 1}
     records = [older | {"agent_id": "superseded"}, older | {"amount_promised": float("nan")}]
     load_clean_records(deliver(tmp_path / "clean.json", records), warehouse)
     assert by_key(warehouse.calls.read(), "call_id") == {
@@ -140,7 +146,8 @@ def test_reloading_a_log_adds_no_row_and_a_new_run_adds_one(tmp_path, warehouse)
         log = {"run_timestamp": f"2026-07-01T10:00:{second}", "input_file": "a", "invalid_count": 4}
         summary = run_load(records, deliver(tmp_path / "log.json", log), warehouse)
         assert tuples(summary) == [(2, 1, log_rows)]
-    assert set(tuples(warehouse.ingestion_log.read().drop("run_timestamp"))) == {("a", None, None, 4)}
+    stored = warehouse.ingestion_log.read().drop("run_timestamp")
+    assert set(tuples(stored)) == {("a", None, None, 4)}
 
 
 def test_the_daily_summary_follows_loads_and_heals_after_one_that_bypassed_it(spark, warehouse):
@@ -212,8 +219,8 @@ def test_a_generated_feed_has_its_exact_size_and_is_saved_in_order(spark, tmp_pa
 
 def test_the_stages_one_by_one_give_the_same_reports_as_one_run(spark, tmp_path, capsys):
     for command in [
-        "generate --output {0} --records 500",
-        "ingest --input {0}/call_logs --output {0}",
+        "generate --output {0} --records 500 --array",
+        "ingest --input {0}/delivery --output {0}",
         "clean --input {0}/valid_records --output {0}",
         "load --input {0}/clean_records --logs {0}/run_logs --warehouse {0}/staged",
         "report --warehouse {0}/staged --output {0}/staged/reports",
@@ -247,3 +254,10 @@ def test_missing_input_fails_clearly_and_writes_nothing(spark, tmp_path, capsys,
     assert main([word.format(tmp_path) for word in command.split()]) == 1
     assert f"at {tmp_path}/nothing" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
+
+
+def test_an_unparsable_file_is_reported_in_one_line(spark, tmp_path, capsys):
+    (tmp_path / "cut.json").write_text('[{"call_id": ')
+    assert main(["ingest", "--input", str(tmp_path / "cut.json"), "--output", str(tmp_path)]) == 1
+    last_line = capsys.readouterr().err.splitlines()[-1]
+    assert last_line == f"dialtone: Not a JSON array: file:{tmp_path}/cut.json"

@@ -8,7 +8,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dialtone.models import anomalies, effects, forecast, predictions, promise_paths, queries, segments
+from dialtone.models import (
+    anomalies,
+    effects,
+    forecast,
+    predictions,
+    promise_paths,
+    queries,
+    segments,
+)
 from dialtone.models.effects import EffectsModel
 from dialtone.models.holdout import newest_days
 from dialtone.sources.dataset import read_calls
@@ -24,7 +32,12 @@ def is_training(calls: pd.DataFrame, days: int) -> pd.Series:
 
 
 def altered_in_newest_days(calls, days: int, column: str, value):
-    return calls.withColumn(column, F.when(newest_days(calls, days), value).otherwise(F.col(column)))
+    altered = F.when(newest_days(calls, days), value).otherwise(F.col(column))
+    return calls.withColumn(column, altered)
+
+
+def by_call_id(rows) -> pd.DataFrame:
+    return rows.toPandas().sort_values("call_id")
 
 
 def test_agent_effects_equal_the_direct_ridge_solution(spark, awkward_data, like_a_cluster):
@@ -51,7 +64,7 @@ def test_promise_chances_equal_a_long_walk(spark, awkward_data, like_a_cluster):
         chances = step.to_dict() | {"PTP": 1.0, "DNC": 0.0}
     found = tuples(queries.promise_reach_probability(spark, awkward_data))
     assert {code: chance for code, _, chance in found} == pytest.approx(chances)
-    assert {code: count for code, count, _ in found} == calls.disposition_code.value_counts().to_dict()
+    assert {code: count for code, count, _ in found} == dict(calls.disposition_code.value_counts())
 
 
 @pytest.mark.parametrize("max_direct_moves", [1000, 0])
@@ -63,45 +76,53 @@ def test_promise_chances_by_hand(spark, max_direct_moves):
         for n, code in enumerate(path)
     ]
     found = promise_paths.promise_chances(calls_frame(spark, calls), max_direct_moves).drop("calls")
-    assert dict(tuples(found)) == pytest.approx({"BUSY": 0.25, "NI": 0.5, "PTP": 1, "DNC": 0, "WN": 0})
+    expected = {"BUSY": 0.25, "NI": 0.5, "PTP": 1, "DNC": 0, "WN": 0}
+    assert dict(tuples(found)) == pytest.approx(expected)
 
 
-def test_connect_scores_beat_the_base_rate_and_ignore_held_out_outcomes(spark, medium_data, tmp_path):
+def test_connect_scores_beat_the_base_rate_and_ignore_held_out_outcomes(
+    spark, medium_data, tmp_path
+):
     calls = stored_calls(medium_data)
     training = is_training(calls, 14)
-    scored = queries.connect_propensity(spark, medium_data).toPandas().sort_values("call_id")
+    scored = by_call_id(queries.connect_propensity(spark, medium_data))
     assert list(scored.call_id) == sorted(calls.call_id[~training])
     assert scored.probability.between(0, 1).all()
     base_rate = (calls.call_outcome[training] == "connected").mean()
-    error, base_error = (((scored.connected - p) ** 2).mean() for p in (scored.probability, base_rate))
+    error = ((scored.connected - scored.probability) ** 2).mean()
+    base_error = ((scored.connected - base_rate) ** 2).mean()
     assert error <= 0.96 * base_error
 
     altered = altered_in_newest_days(read_calls(spark, medium_data), 14, "call_outcome", "dropped")
-    again = predictions.backtest_connect_model(altered, str(tmp_path)).toPandas().sort_values("call_id")
+    again = by_call_id(predictions.backtest_connect_model(altered, str(tmp_path)))
     np.testing.assert_allclose(again.probability, scored.probability)
 
 
 def test_amount_estimates_beat_the_median_and_ignore_held_out_amounts(spark, medium_data, tmp_path):
     calls = stored_calls(medium_data)
     training, known = is_training(calls, 14), ~calls.is_amount_imputed & (calls.amount_promised > 0)
-    found = queries.promise_amount_model(spark, medium_data).toPandas().sort_values("call_id")
+    found = by_call_id(queries.promise_amount_model(spark, medium_data))
     tests, fills = found[found.role == "test"], found[found.role == "fill"]
     assert list(tests.call_id) == sorted(calls.call_id[known & ~training])
-    assert list(fills.call_id) == sorted(calls.query("disposition_code == 'PTP' and is_amount_imputed").call_id)
-    assert fills.actual_amount.isna().all() and found.predicted_amount.between(0, np.inf, "neither").all()
+    filled = calls.is_amount_imputed & (calls.disposition_code == "PTP")
+    assert list(fills.call_id) == sorted(calls.call_id[filled])
+    assert fills.actual_amount.isna().all()
+    assert found.predicted_amount.between(0, np.inf, "neither").all()
     median = calls.amount_promised[known & training].median()
-    error, base_error = ((tests.actual_amount - p).abs().mean() for p in (tests.predicted_amount, median))
+    error = (tests.actual_amount - tests.predicted_amount).abs().mean()
+    base_error = (tests.actual_amount - median).abs().mean()
     assert error <= 0.85 * base_error
 
     tenfold = F.col("amount_promised") * 10
     altered = altered_in_newest_days(read_calls(spark, medium_data), 14, "amount_promised", tenfold)
-    again = predictions.estimate_amounts(altered, str(tmp_path)).toPandas().sort_values("call_id")
+    again = by_call_id(predictions.estimate_amounts(altered, str(tmp_path)))
     np.testing.assert_allclose(again.predicted_amount, found.predicted_amount)
 
 
 def test_models_still_score_without_any_history(spark, tmp_path):
     calls = calls_frame(spark, [call("A")])
-    assert 0 <= predictions.backtest_connect_model(calls, str(tmp_path / "a")).first().probability <= 1
+    scored = predictions.backtest_connect_model(calls, str(tmp_path / "a"))
+    assert 0 <= scored.first().probability <= 1
     assert predictions.estimate_amounts(calls, str(tmp_path / "b")).first().predicted_amount > 0
     assert {row.forecast_calls for row in forecast.backtest_forecast(calls).collect()} == {0.0}
 
@@ -113,7 +134,8 @@ def test_a_factor_too_large_to_broadcast_predicts_the_same(
     EffectsModel.fit(calls, F.length("customer_phone"), [["customer_phone"]], str(tmp_path))
     model = EffectsModel.load(spark, str(tmp_path))
     expected = by_key(model.predict(calls), "call_id")
-    assert all(row["prediction"] == pytest.approx(len(row["customer_phone"])) for row in expected.values())
+    for row in expected.values():
+        assert row["prediction"] == pytest.approx(len(row["customer_phone"]))
     monkeypatch.setattr(effects, "_MAX_BROADCAST_LEVELS", 0)
     assert "Broadcast" not in plan_of(model.predict(calls))
     assert by_key(model.predict(calls), "call_id") == expected
@@ -127,8 +149,10 @@ def test_customers_with_a_habit_get_their_own_hour(spark, tmp_path):
             for day in range(12):
                 start = MONDAY.replace(hour=hour) + timedelta(day)
                 outcome = "connected" if draw.random() < chance else "no_answer"
-                calls.append(call(f"C{len(calls)}", start, customer_phone=str(phone), call_outcome=outcome))
-    found = by_key(predictions.best_hours(calls_frame(spark, calls), str(tmp_path)), "customer_phone")
+                details = {"customer_phone": str(phone), "call_outcome": outcome}
+                calls.append(call(f"C{len(calls)}", start, **details))
+    advice = predictions.best_hours(calls_frame(spark, calls), str(tmp_path))
+    found = by_key(advice, "customer_phone")
     assert {phone: (row["best_hour"], row["is_personal"]) for phone, row in found.items()} == {
         "new": (19, False),
         **{str(phone): (9, True) if phone < 10 else (19, False) for phone in range(40)},
@@ -168,7 +192,8 @@ def test_the_forecast_beats_last_week_and_ignores_held_out_counts(spark, medium_
     counts = stored_calls(medium_data).groupby(key).size().to_dict()
     found = {row[:3]: row[3:] for row in tuples(queries.hourly_volume_forecast(spark, medium_data))}
     assert len(found) == 7 * 24 * 3
-    assert all(actual == counts.get(cell, 0) and guess >= 0 for cell, (actual, guess) in found.items())
+    for cell, (actual, guess) in found.items():
+        assert actual == counts.get(cell, 0) and guess >= 0
     last_week = {cell: counts.get((cell[0] - timedelta(7), *cell[1:]), 0) for cell in found}
     error = sum(abs(actual - guess) for actual, guess in found.values())
     assert error < 0.9 * sum(abs(found[cell][0] - last_week[cell]) for cell in found)
@@ -214,5 +239,6 @@ def test_odd_days_are_flagged_but_not_outages_or_steady_styles(spark):
     ],
 )
 def test_awkward_data_gives_finite_numbers(spark, awkward_data, query):
-    numbers = [v for row in query(spark, awkward_data).collect() for v in row if isinstance(v, float)]
+    rows = query(spark, awkward_data).collect()
+    numbers = [value for row in rows for value in row if isinstance(value, float)]
     assert numbers and np.isfinite(numbers).all()

@@ -24,7 +24,11 @@ def skewed_rows(count: int = 600) -> list[tuple]:
     """(key, position, value), with a third of the rows under one key and a third under none."""
     draw = random.Random(1)
     return [
-        (draw.choice(["hot", None, f"k{draw.randint(0, 80)}"]), n, draw.choice([None, None, n % 17]))
+        (
+            draw.choice(["hot", None, f"k{draw.randint(0, 80)}"]),
+            n,
+            draw.choice([None, None, n % 17]),
+        )
         for n in draw.sample(range(count), count)
     ]
 
@@ -47,7 +51,8 @@ def brute_force_measures(rows) -> dict:
 
 def measured(spark, rows) -> dict:
     value = F.col("value")
-    groups = ordered_groups(frame(spark, rows, "key string, pos long, value long"), ["key"], ["pos"])
+    table = frame(spark, rows, "key string, pos long, value long")
+    groups = ordered_groups(table, ["key"], ["pos"])
     result = groups.before(a=total(value), b=least(value), c=closest(value))
     result = result.after(d=greatest(value), e=closest(value)).rows
     return {row[1]: row[3:] for row in tuples(result)}
@@ -106,7 +111,8 @@ def test_only_hot_keys_are_salted(spark):
 
 def test_best_per_key_keeps_whole_rows_with_odd_column_names(spark):
     rows = [("a", -(2**63), None), ("a", 5, "later"), (None, 1, "no key")]
-    best = best_per_key(frame(spark, rows, "k string, n long, `x.y` string"), ["k"], lowest_first("n"))
+    table = frame(spark, rows, "k string, n long, `x.y` string")
+    best = best_per_key(table, ["k"], lowest_first("n"))
     assert Counter(tuples(best)) == Counter([rows[0], rows[2]])
 
 

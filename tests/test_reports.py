@@ -1,12 +1,14 @@
 """Rounding, ties and row order of the standing reports."""
 
+import re
 from datetime import date
 
 import pytest
 
 from dialtone.reports import business, queries, sql
 from dialtone.reports.export import save_reports
-from tests.support import call, calls_frame, run_duckdb, saved_text, settings, tuples
+from dialtone.sources.dataset import read_calls
+from tests.support import call, calls_frame, plan_of, run_duckdb, saved_text, settings, tuples
 
 
 def test_rates_round_half_up_and_ties_go_by_key(spark):
@@ -23,7 +25,8 @@ def test_rates_round_half_up_and_ties_go_by_key(spark):
 
 
 def test_the_peak_callback_hour_needs_no_volume_and_ties_go_to_the_earlier(spark):
-    calls = [call(f"C{m}", m, call_outcome="callback_requested") for m in (60, 120, 121)] + [call("D")]
+    calls = [call(f"C{m}", m, call_outcome="callback_requested") for m in (60, 120, 121)]
+    calls.append(call("D"))
     assert tuples(business.peak_callback_hour(calls_frame(spark, calls))) == [(11, 100.0)]
 
 
@@ -59,7 +62,7 @@ def test_dates_without_calls_have_no_row(spark):
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_saved_reports_are_single_ordered_csv_files(spark, small_data, tmp_path, adaptive):
     with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
-        save_reports(spark.read.parquet(f"{small_data}/calls.parquet"), str(tmp_path / "new"))
+        save_reports(read_calls(spark, small_data), str(tmp_path / "new"))
     assert {p.name for p in (tmp_path / "new").iterdir()} == {f"{n}.csv" for n in business.REPORTS}
 
     expected = run_duckdb(small_data, sql.HOURLY_CALLBACK_RATES)
@@ -72,6 +75,12 @@ def test_saved_reports_are_single_ordered_csv_files(spark, small_data, tmp_path,
 def test_any_sql_runs_over_the_tables_and_a_missing_one_is_named(spark, small_data, tmp_path):
     statement = "SELECT count(*) AS n FROM calls WHERE NOT is_amount_imputed"
     result = queries.sql_over_tables(spark, small_data, statement)
-    assert [row.asDict() for row in result.collect()] == run_duckdb(small_data, statement).to_pylist()
+    assert result.toArrow().to_pylist() == run_duckdb(small_data, statement).to_pylist()
     with pytest.raises(FileNotFoundError, match="calls"):
         queries.sql_over_tables(spark, str(tmp_path), statement)
+
+
+@pytest.mark.parametrize("report", business.REPORTS.values(), ids=business.REPORTS)
+def test_a_report_scans_at_most_two_columns(spark, small_data, report):
+    scans = re.findall(r"ReadSchema: struct<(.*?)>", plan_of(report(read_calls(spark, small_data))))
+    assert scans and all(len(columns.split(",")) <= 2 for columns in scans)

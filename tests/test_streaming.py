@@ -60,7 +60,8 @@ def test_ingest_remembers_ids_across_files_and_crashes(spark, tmp_path):
 def test_hourly_rates_count_each_call_once_however_late(spark, tmp_path):
     feed = Feed(spark, tmp_path, HourlyRates, CALL_LOGS)
     next_year = {"start_time": "2027-07-01T11:00:00", "end_time": "2027-07-01T11:05:00"}
-    feed.deliver(raw_rows([record(), record(call_outcome="dropped"), record(call_id="B", **next_year)]))
+    first = [record(), record(call_outcome="dropped"), record(call_id="B", **next_year)]
+    feed.deliver(raw_rows(first))
     feed.deliver(raw_rows([record(call_id="B")], first_seq=4))
     late = raw_rows([record(), record(call_id="C", call_outcome="callback_requested")], first_seq=5)
     assert [row[1:] for row in feed.deliver(late, crash_after_storing=True)] == [
@@ -72,7 +73,8 @@ def test_hourly_rates_count_each_call_once_however_late(spark, tmp_path):
 def test_a_record_counts_in_four_windows_even_after_a_crash(spark, tmp_path):
     feed = Feed(spark, tmp_path, FaultMonitor, CALL_LOGS)
     feed.deliver(raw_rows([record(), record()]))
-    assert feed.deliver(raw_rows([None, record(language="")], first_seq=3), crash_after_storing=True) == [
+    faulty = raw_rows([None, record(language="")], first_seq=3)
+    assert feed.deliver(faulty, crash_after_storing=True) == [
         (MONDAY - timedelta(minutes=back), 4, 2, 1, 50.0) for back in (45, 30, 15, 0)
     ]
 
@@ -89,7 +91,7 @@ def test_a_late_call_unites_two_sessions(spark, tmp_path):
 
 def test_customers_leave_the_callback_list_once_reached(spark, tmp_path):
     feed = Feed(spark, tmp_path, OpenCallbacks, CALLS)
-    requests = [call(f"R{minute}", minute, call_outcome="callback_requested") for minute in (1, 5, 9)]
+    requests = [call(f"R{m}", m, call_outcome="callback_requested") for m in (1, 5, 9)]
     assert [row[1:4] for row in feed.deliver([*requests[1:], call("A", 9)])] == [
         (1, MONDAY + timedelta(minutes=9), "R9")
     ]

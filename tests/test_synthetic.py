@@ -37,7 +37,8 @@ def test_invented_calls_stay_in_their_ranges_and_fill_them(spark, medium_data):
 
     start, end = (calls[field].map(datetime.fromisoformat) for field in TIME_FIELDS)
     age = datetime(2026, 7, 18, 10) - start
-    assert timedelta(0) <= age.min() < timedelta(hours=1) and timedelta(29) < age.max() <= timedelta(30)
+    assert timedelta(0) <= age.min() < timedelta(hours=1)
+    assert timedelta(days=29) < age.max() <= timedelta(days=30)
     assert ((end - start).min().seconds, (end - start).max().seconds) == (10, 900)
 
     for field, values in {**ALLOWED_VALUES, "retry_flag": (True, False)}.items():

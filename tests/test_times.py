@@ -4,7 +4,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from dialtone.functions.times import floor_clock, iso_text, written_clock, written_date, written_offset
+from dialtone.functions.times import (
+    floor_clock,
+    iso_text,
+    written_clock,
+    written_date,
+    written_offset,
+)
 from dialtone.synthetic.damage import BROKEN_TIMES
 from tests.support import frame, tuples
 
@@ -54,7 +60,8 @@ def test_offsets(spark):
 
 
 def test_iso_text_shows_a_fraction_only_if_there_is_one(spark):
-    moments = [datetime(2026, 3, 8, 2, 30, 0, micros) for micros in (0, 1, 900_000)] + [datetime.min]
+    moments = [datetime(2026, 3, 8, 2, 30, 0, micros) for micros in (0, 1, 900_000)]
+    moments.append(datetime.min)
     found = applied(spark, lambda clock: iso_text(clock, "+05:30"), moments, "timestamp_ntz")
     assert found == {moment: moment.isoformat() + "+05:30" for moment in moments}
 
@@ -64,4 +71,5 @@ def test_flooring_ignores_the_session_time_zone(spark):
         datetime(2026, 3, 8, 2, 59, 59, 999_999): datetime(2026, 3, 8, 2, 30),
         datetime(1969, 12, 31, 23, 29, 59, 500_000): datetime(1969, 12, 31, 23, 0),
     }
-    assert applied(spark, lambda clock: floor_clock(clock, 30), expected, "timestamp_ntz") == expected
+    found = applied(spark, lambda clock: floor_clock(clock, 30), expected, "timestamp_ntz")
+    assert found == expected

@@ -12,7 +12,17 @@ from dialtone.validation.repair import repair_records
 from dialtone.validation.rules import Rule, call_rules
 from dialtone.validation.sql import OBJECTS
 from dialtone.validation.verdicts import accepted_calls, duplicate_records, validate
-from tests.support import ABSENT, by_key, frame, raw_frame, raw_rows, record, run_duckdb, tuples
+from tests.support import (
+    ABSENT,
+    by_key,
+    frame,
+    plan_of,
+    raw_frame,
+    raw_rows,
+    record,
+    run_duckdb,
+    tuples,
+)
 
 NOT_A_FLAG = "retry_flag is not a boolean"
 NOT_AN_AMOUNT = "amount_promised is not a number"
@@ -23,9 +33,15 @@ CASES = [
     ({}, []),
     ({"amount_promised": None}, []),
     ({"amount_promised": ABSENT}, []),
-    ({"agent_id": None, "language": ABSENT}, ["missing field: agent_id", "missing field: language"]),
+    (
+        {"agent_id": None, "language": ABSENT},
+        ["missing field: agent_id", "missing field: language"],
+    ),
     ({"agent_id": " ", "customer_phone": 0, "note": "unknown key"}, []),
-    ({"agent_id": ABSENT, "Agent_ID": "A", "device": {"agent_id": "A"}}, ["missing field: agent_id"]),
+    (
+        {"agent_id": ABSENT, "Agent_ID": "A", "device": {"agent_id": "A"}},
+        ["missing field: agent_id"],
+    ),
     ({"language": ""}, ["missing field: language", "invalid language: "]),
     ({"start_time": ""}, ["missing field: start_time", "malformed start_time: "]),
     ({"retry_flag": ""}, ["missing field: retry_flag", NOT_A_FLAG]),
@@ -77,7 +93,8 @@ def test_every_case_earns_its_reasons_in_order(cases):
 
 def test_anything_but_one_json_object_lacks_every_field(spark):
     good = json.dumps(record())
-    payloads = [None, "", "null", "[]", f"[{good}]", good[:-1], good + "}", good + good, repr(record())]
+    payloads = [None, "", "null", "[]", f"[{good}]", repr(record())]
+    payloads += [good[:-1], good + "}", good + good]
     payloads += [f"{good},{good}", json.dumps(good), good.replace("Hindi", "Hin\\qdi")]
     lacking = [f"missing field: {field}" for field in REQUIRED_FIELDS]
     assert errors_of(validate(raw_frame(spark, payloads))) == [lacking] * len(payloads)
@@ -88,6 +105,12 @@ def test_escapes_are_decoded_before_comparing(spark):
     assert errors_of(validate(raw_frame(spark, [f"  {payload}\n"]))) == [[]]
 
 
+def test_a_payload_is_parsed_and_shuffled_once_however_verdicts_are_filtered(spark, small_data):
+    verdicts = validate(spark.read.parquet(f"{small_data}/call_logs.parquet"))
+    plan = plan_of(verdicts.where("is_valid AND call_id > 'C' AND language = 'Hindi'"))
+    assert plan.count("from_json(") == plan.count("Exchange") == 1
+
+
 def test_each_file_is_a_run_of_its_own(spark):
     rows = raw_rows([record()], "a.json", 1) + raw_rows([record(), record()], "b.json", 2)
     assert errors_of(validate(frame(spark, rows, CALL_LOGS))) == [[], [], ["duplicate call_id: C1"]]
@@ -112,7 +135,8 @@ def test_accepted_calls_are_the_valid_records_typed(spark, cases):
 
 def test_duplicates_name_the_record_that_they_repeat(spark):
     bad, good = record(agent_id=None), record()
-    found = duplicate_records(raw_frame(spark, [bad, good, good, bad])).drop("input_file", "call_id")
+    raw = raw_frame(spark, [bad, good, good, bad])
+    found = duplicate_records(raw).drop("input_file", "call_id")
     assert sorted(tuples(found)) == [(3, 2, False, True), (4, 2, True, False)]
 
 
@@ -125,7 +149,7 @@ def test_the_breakdown_counts_reasons_and_records(spark):
 
 
 def test_every_file_gets_its_own_run_time(spark, like_a_cluster):
-    rows = [row for n in range(40) for row in raw_rows([record(), record()], f"{n:02d}.json", 2 * n)]
+    rows = [row for n in range(40) for row in raw_rows([record()] * 2, f"{n:02d}.json", 2 * n)]
     logs = audit.run_logs(validate(frame(spark, rows, CALL_LOGS)), datetime(2026, 3, 8, 2, 30))
     assert sorted(tuples(logs)) == [
         (datetime(2026, 3, 8, 2, 30, 0, n), f"{n:02d}.json", 2, 1, 1, {"duplicate call_id": 1})
