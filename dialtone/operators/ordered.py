@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from dialtone.operators.columns import with_columns_once
 from dialtone.operators.skew import key_hash, probe
 
 _SLICE = "_slice"
@@ -138,22 +139,26 @@ def ordered_groups(
     if not cuts:
         return OrderedGroups(rows, keys, order, None)
 
+    # Testing the first key on its own lets Spark drop most rows before it computes the others.
+    is_hot = key_hash(keys[:1]).isin(*{cut.first_key for cut in cuts})
+    is_hot &= key_hash(keys).isin(*{cut.group for cut in cuts})
+    return OrderedGroups(_with_slice(rows, _point(keys, order), cuts, is_hot), keys, order, is_hot)
+
+
+def _with_slice(rows: DataFrame, point: Column, cuts: list[Row], is_hot: Column) -> DataFrame:
+    """Give each hot row its slice: the number of cuts up to it, by an unrolled binary search."""
     # The cuts travel as one constant, so every pass over the rows slices them alike.
-    point = _point(keys, order)
     cuts_json = F.lit("[" + ",".join(cut.point for cut in cuts) + "]")
     cuts_type = ArrayType(rows.select(point).schema[0].dataType)
     sorted_cuts = F.sort_array(F.from_json(cuts_json, cuts_type, _CUT_FORMAT))
-    # Testing the first key on its own lets Spark drop most rows before it computes the others.
-    is_hot = key_hash(keys[:1]).isin(*{cut.first_key for cut in cuts})
-    is_hot &= key_hash(keys).isin(*{cut.group for cut in cuts})
 
-    # A hot row's slice is the number of cuts up to it, found by an unrolled binary search.
-    sliced = rows.withColumns({"_point": point, _SLICE: F.when(is_hot, 0)})
+    passed = F.col("_passed")
+    rows = rows.withColumns({"_point": point, "_passed": F.when(is_hot, 0)})
     for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        fits = F.get(sorted_cuts, further - 1) <= F.col("_point")
-        sliced = sliced.withColumn(_SLICE, F.when(fits, further).otherwise(F.col(_SLICE)))
-    return OrderedGroups(sliced.drop("_point"), keys, order, is_hot)
+        fits = F.get(sorted_cuts, passed + (1 << bit) - 1) <= F.col("_point")
+        rows = rows.withColumn("_passed", passed + F.when(fits, 1 << bit).otherwise(0))
+    # Sealed, because the optimizer would otherwise expand the steps into each other, exponentially.
+    return with_columns_once(rows.drop("_point"), {_SLICE: passed}).drop("_passed")
 
 
 def _point(keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -8,7 +8,7 @@ import pytest
 from dialtone.operators.skew import MIN_SLICE_SETTING
 from dialtone.session import CHECKPOINT_SETTING, build_session
 from tests.awkward import write_awkward_dataset, write_empty_dataset
-from tests.support import settings
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def like_a_cluster(spark):
     """Make small inputs take the paths of huge ones: hot groups are split, and joins shuffle."""
-    with settings(spark, {MIN_SLICE_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    values = {MIN_SLICE_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, values):
         yield
 
 

@@ -118,7 +118,7 @@ def plan_of(rows) -> str:
 
 
 @contextmanager
-def settings(spark, values: dict[str, str]):
+def session_settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""
     earlier = {name: spark.conf.get(name, None) for name in values}
     try:

@@ -13,7 +13,7 @@ from dialtone.sources.array_reader import WHOLE_FILE_BYTES, read_json_arrays
 from dialtone.sources.array_writer import write_json_arrays
 from dialtone.sources.csv_files import read_csv, write_csv
 from dialtone.sources.records import detect_layout, read_raw_records, write_raw_records
-from tests.support import frame, raw_rows, saved_text, settings, tuples
+from tests.support import frame, raw_rows, saved_text, session_settings, tuples
 
 TEXTS = ["a\nb", "a\r\nb", "a\rb", " padded ", "", None, "मराठी😀"]
 TEXTS += ['q"uote', "back\\", '\\"', "#x", "a,b"]
@@ -38,7 +38,7 @@ whole_or_split = pytest.mark.parametrize(
 
 @pytest.fixture
 def tiny_splits(spark):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "211"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "211"}):
         yield
 
 
@@ -132,7 +132,7 @@ def test_each_delivery_becomes_one_array_file_though_many_tasks_write_it(spark,
     rows = []
     for name, size in sizes.items():
         rows += raw_rows([{"n": n} for n in range(size)], name, first_seq=0)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_json_arrays(frame(spark, rows[::-1], CALL_LOGS), str(tmp_path / "out"))
 
     arrays = [json.loads(file.read_text()) for file in (tmp_path / "out").glob("*/[!.]*")]

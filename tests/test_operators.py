@@ -1,6 +1,7 @@
 """The generic operators against brute force, with and without split groups."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -13,7 +14,7 @@ from dialtone.operators.ordered import closest, greatest, least, ordered_groups,
 from dialtone.operators.ranking import best_per_key, lowest_first, top_per_group
 from dialtone.operators.sampling import pick_exactly, random_order, sample_share, share_of
 from dialtone.operators.skew import Salting, salted_join
-from tests.support import frame, plan_of, tuples
+from tests.support import frame, plan_of, session_settings, tuples
 
 few_examples = settings(
     max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -88,6 +89,15 @@ def test_a_hot_group_is_cut_evenly_even_if_its_times_all_tie(spark):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 20_000
 
 
+def test_planning_stays_quick_with_the_thousands_of_cuts_of_a_large_cluster(spark, like_a_cluster):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4096"}):
+        groups = ordered_groups(spark.range(30_000), [], ["id"])
+        rows = groups.before(n=total(F.lit(1))).before(m=total(F.col("n"))).rows
+        started = time.monotonic()
+        assert "Window" in plan_of(rows)
+        assert time.monotonic() - started < 30
+
+
 def test_without_hot_groups_the_plan_is_one_plain_window(spark):
     rows = spark.range(50_000).withColumn("key", F.col("id") % 5000)
     plan = plan_of(ordered_groups(rows, ["key"], ["id"]).before(n=total(F.lit(1))).rows)

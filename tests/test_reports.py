@@ -8,7 +8,15 @@ import pytest
 from dialtone.reports import business, queries, sql
 from dialtone.reports.export import save_reports
 from dialtone.sources.dataset import read_calls
-from tests.support import call, calls_frame, plan_of, run_duckdb, saved_text, settings, tuples
+from tests.support import (
+    call,
+    calls_frame,
+    plan_of,
+    run_duckdb,
+    saved_text,
+    session_settings,
+    tuples,
+)
 
 
 def test_rates_round_half_up_and_ties_go_by_key(spark):
@@ -61,7 +69,7 @@ def test_dates_without_calls_have_no_row(spark):
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_saved_reports_are_single_ordered_csv_files(spark, small_data, tmp_path, adaptive):
-    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
         save_reports(read_calls(spark, small_data), str(tmp_path / "new"))
     assert {p.name for p in (tmp_path / "new").iterdir()} == {f"{n}.csv" for n in business.REPORTS}
 
