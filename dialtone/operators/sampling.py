@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,26 +65,24 @@ def random_order(
 ) -> DataFrame:
     """Put rows into a uniformly random order and number them from 1 in the column ``name``.
 
-    Rows are dealt at random to one range per task. Each range is shuffled on its own, and numbered
-    from where the earlier ones end. The partitions of the result follow the new order.
+    The order is that of a random ticket. Each task sorts one range of tickets, and counts on from
+    where the earlier ranges end. The partitions of the result follow the new order.
     """
-    tasks = task_count(rows.sparkSession)
-    drawn = rows.withColumns(
-        {
-            "_range": uniform_int(ticket(seed, "range", *identity), 0, tasks - 1).cast("int"),
-            "_ticket": ticket(seed, "order", *identity),
-        }
-    )
-
-    # One row per task, whatever the input: that bounds this window and the broadcast.
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    starts = drawn.groupBy("_range").count().select("_range", rows_before.alias("_start"))
-
-    place = F.row_number().over(Window.partitionBy("_range").orderBy("_ticket", *identity))
+    draw = ticket(seed, "order", *identity)
+    most_tasks = task_count(rows.sparkSession)
+    bits = most_tasks.bit_length() + 4
+    bucket = F.shiftright(draw, 64 - bits) + (1 << (bits - 1))
+    histogram = dict(rows.groupBy(bucket).count().collect())
+
+    tasks = min(most_tasks, sum(histogram.values()) // _MAX_SORTED_ROWS + 1)
+    sizes = [0] * tasks
+    for number, count in histogram.items():
+        sizes[number * tasks >> bits] += count
+    rows_before = F.lit(list(accumulate(sizes, initial=0)))[F.col("_task")].cast("long")
+    place = F.row_number().over(Window.partitionBy("_task").orderBy(draw, *identity))
     return (
-        drawn.repartitionById(tasks, "_range")
-        .withColumn("_place", place)
-        .join(F.broadcast(starts), "_range")
-        .withColumn(name, F.col("_start") + F.col("_place"))
-        .drop("_ticket", "_range", "_start", "_place")
+        rows.withColumn("_task", F.shiftright(bucket * tasks, bits).cast("int"))
+        .repartitionById(tasks, "_task")
+        .withColumn(name, rows_before + place)
+        .drop("_task")
     )

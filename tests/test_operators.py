@@ -161,12 +161,14 @@ def test_a_sample_depends_on_the_seed_alone(spark):
     assert len(set(tuples(sample_share(rows, "id", 0.15, seed=1))) & sample) < 600
 
 
-def test_a_random_order_is_a_reproducible_permutation(spark):
-    order = tuples(random_order(spark.range(3000), ["id"], "place"))
-    assert [place for _, place in order] == list(range(1, 3001))
-    assert sorted(number for number, _ in order) == list(range(3000))
-    assert tuples(random_order(spark.range(3000).repartition(5), ["id"], "place")) == order
-    assert tuples(random_order(spark.range(3000), ["id"], "place", seed=1)) != order
+def test_a_random_order_is_the_same_permutation_on_any_cluster(spark):
+    rows = spark.range(45_000)
+    order = tuples(random_order(rows, ["id"], "place"))
+    assert [place for _, place in order] == list(range(1, 45_001))
+    assert sorted(number for number, _ in order) == list(range(45_000))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert tuples(random_order(rows.repartition(5), ["id"], "place")) == order
+    assert tuples(random_order(rows, ["id"], "place", seed=1)) != order
 
 
 def brute_force_roots(edges) -> dict:
