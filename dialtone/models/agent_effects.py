@@ -7,7 +7,7 @@ preconditioned conjugate gradients, each step being two joins over the agent-pho
 and phones stay distributed throughout; only a few sums leave the cluster.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dialtone.functions.calls import is_connected
@@ -29,26 +29,30 @@ def adjusted_rates(calls: DataFrame, penalty: float = 10.0, tolerance: float = 1
 
     agents = materialize_table(pairs.agents_at_start().withColumn("direction", residual / scale))
     for _ in range(_MAX_STEPS):
+        totals = Observation()
         agents = materialize_table(
             agents.join(pairs.absorbed_of_direction(agents), "agent_id")
             .withColumn("image", scale * direction - F.col("absorbed"))
             .drop("absorbed")
+            .observe(
+                totals,
+                F.sum(residual * residual / scale).alias("error"),
+                F.sum(direction * image).alias("curvature"),
+                F.sum(residual * image / scale).alias("overlap"),
+                F.sum(image * image / scale).alias("image_size"),
+                F.sum(scale).alias("weight"),
+            )
         )
-        error, curvature, overlap, image_size, weight = agents.agg(
-            F.sum(residual * residual / scale),
-            F.sum(direction * image),
-            F.sum(residual * image / scale),
-            F.sum(image * image / scale),
-            F.sum(scale),
-        ).first()
+        sums = totals.get
+        error = sums["error"]
         if not error:
             break
-        step = error / curvature
-        next_error = max(error - 2 * step * overlap + step * step * image_size, 0.0)
+        step = error / sums["curvature"]
+        next_error = max(error - 2 * step * sums["overlap"] + step**2 * sums["image_size"], 0.0)
         agents = agents.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
         ).withColumn("direction", residual / scale + next_error / error * direction)
-        if next_error <= tolerance**2 * weight:
+        if next_error <= tolerance**2 * sums["weight"]:
             break
     else:
         raise ArithmeticError(f"The agent effects did not settle in {_MAX_STEPS} steps.")

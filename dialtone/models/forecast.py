@@ -1,56 +1,77 @@
-"""A week of call volume by hour and language, for staffing."""
+"""A week of call volume by hour and language, for staffing.
 
-from pyspark.sql import DataFrame, Window
+A forecast is the language's usual volume on that weekday, carried forward by the weekly trend and
+spread over its usual hours. A date without any call is taken as an outage or a holiday, and does
+not lower its weekday. After one pass over the calls, all work is on hourly counts.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtone.session import materialize
 
 _WEEK = 7
+_MAX_WEEKLY_GROWTH = 0.1
+
+# A weekday's own hours count as much as the whole week's once it has seen this many calls.
+_PROFILE_PRIOR_CALLS = 5000
 
 
 def backtest_forecast(calls: DataFrame, weekly_decay: float = 0.8) -> DataFrame:
     """Forecast the newest seven days from the earlier ones, beside the actual counts.
 
-    A forecast is the language's usual volume on that weekday, spread over its usual hours. A week
-    weighs ``weekly_decay`` times as much as the next. A date without calls is taken as an outage or
-    holiday, and does not lower its weekday.
+    Each week of the history weighs ``weekly_decay`` times as much as the one after it.
     """
-    hourly = materialize(
-        calls.groupBy("call_date", "call_hour", "language").agg(F.count("*").alias("actual_calls"))
-    )
+    cell = ["call_date", "call_hour", "language"]
+    hourly = materialize(calls.groupBy(*cell).agg(F.count("*").alias("actual_calls")))
     latest = F.lit(hourly.agg(F.max("call_date")).first()[0]).cast("date")
     weeks_back = F.floor(F.datediff(latest, "call_date") / _WEEK)
-    weekday = F.weekday("call_date").alias("weekday")
-    history = hourly.where(weeks_back >= 1).withColumn("weight", F.pow(weekly_decay, weeks_back))
-    weighted_calls = F.sum(F.col("weight") * F.col("actual_calls"))
-
-    open_days = history.select("call_date", "weight").distinct()
-    levels = (
-        history.groupBy("language", weekday)
-        .agg(weighted_calls.alias("calls"))
-        .join(open_days.groupBy(weekday).agg(F.sum("weight").alias("days")), "weekday")
-        .select("language", "weekday", F.try_divide("calls", "days").alias("level"))
-    )
-    share = F.try_divide("calls", F.sum("calls").over(Window.partitionBy("language")))
-    shapes = history.groupBy("language", "call_hour").agg(weighted_calls.alias("calls"))
-    shapes = shapes.select("language", "call_hour", share.alias("share"))
+    history = hourly.withColumns(
+        {
+            "weekday": F.weekday("call_date"),
+            "weeks_back": weeks_back,
+            "weight": F.pow(weekly_decay, weeks_back),
+        }
+    ).where(F.col("weeks_back") >= 1)
 
     week = (
         hourly.select("language")
         .distinct()
         .withColumn("call_date", F.explode(F.sequence(F.date_sub(latest, _WEEK - 1), latest)))
         .withColumn("call_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .select("*", weekday)
+        .withColumn("weekday", F.weekday("call_date"))
+    )
+    at_todays_level = F.col("actual_calls") * F.exp(_weekly_growth(history) * F.col("weeks_back"))
+    usual = history.groupBy("language", "weekday", "call_hour").agg(
+        F.sum(F.col("weight") * at_todays_level).alias("calls")
     )
+    open_days = history.select("call_date", "weekday", "weight").distinct()
     return (
-        week.join(levels, ["language", "weekday"], "left")
-        .join(shapes, ["language", "call_hour"], "left")
-        .join(hourly, ["call_date", "call_hour", "language"], "left")
-        .select(
-            "call_date",
-            "call_hour",
-            "language",
-            F.zeroifnull("actual_calls").alias("actual_calls"),
-            F.zeroifnull(F.col("level") * F.col("share")).alias("forecast_calls"),
-        )
+        week.join(usual, ["language", "weekday", "call_hour"], "left")
+        .join(open_days.groupBy("weekday").agg(F.sum("weight").alias("days")), "weekday", "left")
+        .join(hourly, cell, "left")
+        .fillna({"calls": 0, "actual_calls": 0})
+        .select(*cell, "actual_calls", _spread_over_hours().alias("forecast_calls"))
+    )
+
+
+def _weekly_growth(history: DataFrame) -> float:
+    """The slope of log volume per week, comparing each weekday only with itself."""
+    daily = history.groupBy("weekday", "weeks_back").agg(F.log(F.sum("actual_calls")).alias("size"))
+    per_weekday = daily.groupBy("weekday").agg(
+        F.regr_sxy("size", "weeks_back").alias("together"),
+        F.regr_sxx("size", "weeks_back").alias("spread"),
+    )
+    growth = per_weekday.agg(-F.try_divide(F.sum("together"), F.sum("spread"))).first()[0] or 0.0
+    return max(-_MAX_WEEKLY_GROWTH, min(growth, _MAX_WEEKLY_GROWTH))
+
+
+def _spread_over_hours() -> Column:
+    def calls_by(*keys: str) -> Column:
+        return F.sum("calls").over(Window.partitionBy("language", *keys))
+
+    share_in_week = F.try_divide(calls_by("call_hour"), calls_by())
+    share = (F.col("calls") + _PROFILE_PRIOR_CALLS * share_in_week) / (
+        calls_by("weekday") + _PROFILE_PRIOR_CALLS
     )
+    return F.zeroifnull(F.try_divide(calls_by("weekday"), "days") * share)

@@ -10,7 +10,6 @@ from dialtone.functions.times import floor_clock, minutes
 from dialtone.operators.ranking import best_per_key, lowest_first
 from dialtone.operators.skew import salted_join
 from dialtone.session import cached
-from dialtone.sources import files
 from dialtone.sources.keyed_table import SMALL_CHANGES_BYTES, KeyedTable
 from dialtone.streaming.job import StreamingJob, split_key_states, with_key_states
 from dialtone.validation.rules import has_faults
@@ -26,12 +25,17 @@ class LiveReport(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(
-            spark,
-            self.path("report"),
-            StructType.fromDDL(self.columns),
-            self.key,
-            deleted_when=self.deleted_when,
+        self.table = self._open_table("report", self.columns, self.key, self.deleted_when)
+
+    def _open_table(
+        self, name: str, columns: str, key: tuple[str, ...], deleted_when: str
+    ) -> KeyedTable:
+        return KeyedTable(
+            self.spark,
+            self.path(name),
+            StructType.fromDDL(columns),
+            key,
+            deleted_when=deleted_when,
             pending_bytes=SMALL_CHANGES_BYTES,
         ).create()
 
@@ -154,8 +158,8 @@ class AgentSessions(LiveReport):
 class OpenCallbacks(LiveReport):
     """Customers who asked for a callback and have not been reached since, from a stream of calls.
 
-    The state is one time per phone: when it was last reached. Requests are appended to a table
-    instead, because one phone can pile up any number of them.
+    The state is one time per phone: when it was last reached. The open requests themselves are kept
+    in a table of their own, because one phone can pile up any number of them.
     """
 
     columns = """
@@ -165,6 +169,14 @@ class OpenCallbacks(LiveReport):
     key = ("customer_phone",)
     deleted_when = "open_requests = 0"
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        request = """
+            customer_phone string, start_time timestamp_ntz, call_id string, agent_id string,
+            is_open boolean
+        """
+        self._requests = self._open_table("requests", request, ("call_id",), "NOT is_open")
+
     def updates(self, stream: DataFrame) -> DataFrame:
         reached_at = F.max(F.when(is_connected(), F.col("start_time"))).alias("reached_at")
         return with_key_states(
@@ -173,19 +185,16 @@ class OpenCallbacks(LiveReport):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        is_open = F.col("reached_at").isNull() | (F.col("reached_at") <= F.col("start_time"))
+        oldest = F.min(F.struct(F.col("start_time").alias("open_since"), "call_id", "agent_id"))
         with cached(batch):
             new_requests, phones = split_key_states(batch)
-            with files.replacing(self.spark, self.path("requests", f"batch={batch_id}")) as target:
-                new_requests.write.parquet(target)
-            requests = self.spark.read.schema(new_requests.schema).parquet(self.path("requests"))
-
-            is_open = F.col("reached_at").isNull() | (F.col("reached_at") <= F.col("start_time"))
-            oldest = F.min(F.struct(F.col("start_time").alias("open_since"), "call_id", "agent_id"))
-            waiting = (
-                salted_join(requests, phones, self.key, ["call_id"], "inner")
-                .where(is_open)
-                .groupBy(*self.key)
-                .agg(F.count("*").alias("open_requests"), oldest.alias("oldest"))
-            )
+            requests = self._requests.read().drop("is_open").unionByName(new_requests)
+            judged = salted_join(requests, phones, self.key, ["call_id"], "inner")
+            # A replayed batch meets its own requests again.
+            judged = self._requests.upsert(judged.withColumn("is_open", is_open).distinct())
+
+            waiting = judged.where("is_open").groupBy(*self.key)
+            waiting = waiting.agg(F.count("*").alias("open_requests"), oldest.alias("oldest"))
             entries = phones.join(waiting, list(self.key), "left").fillna({"open_requests": 0})
             self.table.upsert(entries.select(*self.key, "open_requests", "oldest.*"))

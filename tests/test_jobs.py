@@ -161,6 +161,19 @@ def test_the_daily_summary_follows_loads_and_heals_after_one_that_bypassed_it(sp
     assert tuples(summary.read()) == [(date(2026, 3, 3), "Hindi", 2, 1)]
 
 
+def test_a_second_full_run_leaves_the_same_calls_and_logs_itself(spark, tmp_path, warehouse):
+    earlier = GOOD | {"start_time": "2026-07-01T09:00:00"}
+    deliver(tmp_path / "in" / "a.json", [GOOD, BAD])
+    deliver(tmp_path / "in" / "b.json", [earlier, GOOD])
+    for runs in (1, 2):
+        full_run.run_all(str(tmp_path / "in"), warehouse, str(tmp_path))
+        stored = warehouse.calls.read().select("call_id", "start_time")
+        assert tuples(stored) == [("A", datetime(2026, 7, 1, 14, 30))]
+        audit = Counter(tuples(warehouse.ingestion_log.read().drop("run_timestamp")))
+        assert audit == {("a.json", 2, 1, 1): runs, ("b.json", 2, 1, 1): runs}
+        assert len(saved_json(tmp_path / "quarantine")) == 2
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path, warehouse, monkeypatch):
     warehouse.calls.upsert(calls_frame(spark, [call("A")]))
     broken = "raise_error('broken on purpose') IS NULL"

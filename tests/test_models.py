@@ -203,6 +203,32 @@ def test_the_forecast_beats_last_week_and_ignores_held_out_counts(spark, medium_
     assert again == pytest.approx({cell: guess for cell, (_, guess) in found.items()})
 
 
+def test_the_forecast_follows_a_trend_and_overlooks_a_holiday(spark):
+    def volume(day: int) -> int:
+        return round((40 if day % 7 > 4 else 100) * 1.08 ** (day // 7))
+
+    calls = [
+        call(f"C{day}-{n}", 1440 * day + 60 * (n % 4 == 0))
+        for day in range(35)
+        for n in range(volume(day))
+        if day != 23
+    ]
+    for row in forecast.backtest_forecast(calls_frame(spark, calls)).collect():
+        assert row.forecast_calls == pytest.approx(row.actual_calls, abs=1.5)
+
+
+def test_an_effect_is_the_group_mean_shrunk_by_its_evidence(spark, tmp_path):
+    amounts = {"A": [1.0, 3.0], "B": [7.0, 9.0]}
+    calls = [call("C", agent_id=k, amount_promised=v) for k in amounts for v in amounts[k]]
+    target = F.col("amount_promised")
+    EffectsModel.fit(calls_frame(spark, calls), target, [["agent_id"]], str(tmp_path))
+    unscored = calls_frame(spark, [call("C", agent_id=agent) for agent in ("A", "B", "unseen")])
+    scored = EffectsModel.load(spark, str(tmp_path)).predict(unscored)
+    # The variance is 8 between agents and 2 within, so two calls earn 8/9 of their mean's distance.
+    expected = {"A": 5 - 3 * 8 / 9, "B": 5 + 3 * 8 / 9, "unseen": 5}
+    assert dict(tuples(scored.select("agent_id", "prediction"))) == pytest.approx(expected)
+
+
 def test_odd_days_are_flagged_but_not_outages_or_steady_styles(spark):
     draw, calls = random.Random(1), []
     for agent in range(12):

@@ -124,6 +124,26 @@ def test_a_dirty_feed_has_the_planned_damage_however_its_input_is_split(spark, m
     assert 0.9 * 0.03 * len(feed) < damage.total() <= 0.03 * len(feed)
 
 
+def test_counts_are_exact_and_odd_values_survive_among_repeated_ids(spark, awkward_data):
+    records = by_key(read_valid_calls(spark, awkward_data), "seq")
+
+    def changed(query) -> list[dict]:
+        return [changes(records[row.seq], row) for row in query(spark, awkward_data).collect()]
+
+    assert Counter(map(len, changed(queries.inject_malformed_times))) == {0: 291, 1: 9}
+    assert changed(queries.inject_duplicates) == [{}] * 315
+    assert changed(queries.seeded_shuffle) == [{}] * 300
+    assert {tuple(change.values()) for change in changed(queries.inject_nulls)} == {(), (None,)}
+
+    calls = tuples(read_calls(spark, awkward_data))
+    assert len(set(tuples(queries.sample_exact(spark, awkward_data))) & set(calls)) == 60
+
+    reported = by_key(as_reported(read_calls(spark, awkward_data)), "call_id")
+    feed = make_dirty_call_log(spark, awkward_data).collect()
+    damage = {value for row in feed for value in changes(reported[row.call_id], row).values()}
+    assert len(feed) == 421 and damage <= {None, *BROKEN_TIMES}
+
+
 def test_impossible_rates_are_refused(spark):
     with pytest.raises(ValueError):
         DamageRates(duplicate=0.6)
