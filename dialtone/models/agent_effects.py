@@ -17,51 +17,52 @@ from dialtone.session import materialize_table
 _MAX_STEPS = 500
 
 
-def adjusted_rates(calls: DataFrame, penalty: float = 10.0, tolerance: float = 1e-10) -> DataFrame:
+def adjusted_rates(calls: DataFrame, penalty: float = 10.0, tolerance: float = 1e-9) -> DataFrame:
     """Each agent's calls, raw connect rate, and the overall rate plus their own effect.
 
-    The solver stops once the agents' remaining corrections, squared and weighted by their calls,
-    average below ``tolerance`` squared.
+    The solver stops once no agent's effect calls for a correction above ``tolerance``.
     """
     pairs = _Pairs(calls, penalty)
-    direction, residual, image = F.col("direction"), F.col("residual"), F.col("image")
-    scale = F.col("total_calls") + penalty
-
-    agents = materialize_table(pairs.agents_at_start().withColumn("direction", residual / scale))
+    agents = materialize_table(pairs.agents_at_start().withColumn("direction", _correction()))
     for _ in range(_MAX_STEPS):
-        totals = Observation()
-        agents = materialize_table(
-            agents.join(pairs.absorbed_of_direction(agents), "agent_id")
-            .withColumn("image", scale * direction - F.col("absorbed"))
-            .drop("absorbed")
-            .observe(
-                totals,
-                F.sum(residual * residual / scale).alias("error"),
-                F.sum(direction * image).alias("curvature"),
-                F.sum(residual * image / scale).alias("overlap"),
-                F.sum(image * image / scale).alias("image_size"),
-                F.sum(scale).alias("weight"),
+        agents, error = _step(pairs.with_response(agents))
+        if error <= tolerance**2 * penalty:
+            return agents.select(
+                "agent_id",
+                "total_calls",
+                (F.col("connected") / F.col("total_calls")).alias("raw_rate"),
+                (pairs.overall_rate + F.col("effect")).alias("adjusted_rate"),
             )
+    raise ArithmeticError(f"The agent effects did not settle in {_MAX_STEPS} steps.")
+
+
+def _correction() -> Column:
+    """The change that would clear an agent's residual if all other agents stood still."""
+    return F.col("residual") / F.col("stiffness")
+
+
+def _step(agents: DataFrame) -> tuple[DataFrame, float]:
+    """Move the effects as far along ``direction`` as helps; also returns the error that is left."""
+    direction, residual, response = F.col("direction"), F.col("residual"), F.col("response")
+    observed = Observation()
+    agents = materialize_table(
+        agents.observe(
+            observed,
+            F.sum(residual * _correction()).alias("error"),
+            F.sum(response * direction).alias("curvature"),
+            F.sum(response * _correction()).alias("overlap"),
+            F.sum(response * response / F.col("stiffness")).alias("response_size"),
         )
-        sums = totals.get
-        error = sums["error"]
-        if not error:
-            break
-        step = error / sums["curvature"]
-        next_error = max(error - 2 * step * sums["overlap"] + step**2 * sums["image_size"], 0.0)
-        agents = agents.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        ).withColumn("direction", residual / scale + next_error / error * direction)
-        if next_error <= tolerance**2 * sums["weight"]:
-            break
-    else:
-        raise ArithmeticError(f"The agent effects did not settle in {_MAX_STEPS} steps.")
-    return agents.select(
-        "agent_id",
-        "total_calls",
-        (F.col("connected") / F.col("total_calls")).alias("raw_rate"),
-        (pairs.overall_rate + F.col("effect")).alias("adjusted_rate"),
     )
+    sums = observed.get
+    if not (error := sums["error"]):
+        return agents, 0.0
+    length = error / sums["curvature"]
+    left = max(error - 2 * length * sums["overlap"] + length**2 * sums["response_size"], 0.0)
+    moved = agents.withColumns(
+        {"effect": F.col("effect") + length * direction, "residual": residual - length * response}
+    )
+    return moved.withColumn("direction", _correction() + left / error * direction), left
 
 
 class _Pairs:
@@ -80,27 +81,41 @@ class _Pairs:
         self._by_phone = Salting.measure(self._rows, ["customer_phone"], ["agent_id"], count)
 
     def agents_at_start(self) -> DataFrame:
-        """Agents without an effect, and the ``residual`` connects that phones do not explain."""
-        surplus = F.col("connected") - self.overall_rate * F.col("calls")
+        """Agents without an effect yet.
+
+        ``residual`` is the connects that nothing explains so far, and ``stiffness`` how many of
+        them one unit of the agent's own effect would.
+        """
+        calls = F.col("calls")
+        surplus = F.col("connected") - self.overall_rate * calls
         return (
-            self._with_phone_share(self._rows, surplus)
+            self._with_phone_effect(self._rows, surplus)
             .groupBy("agent_id")
             .agg(
-                F.sum("calls").alias("total_calls"),
+                F.sum(calls).alias("total_calls"),
                 F.sum("connected").alias("connected"),
-                F.sum(surplus - F.col("phone_share")).alias("residual"),
+                F.sum(surplus - calls * F.col("phone_effect")).alias("residual"),
+                (F.sum(calls * (1 - calls / F.col("evidence"))) + self._penalty).alias("stiffness"),
                 F.lit(0.0).alias("effect"),
             )
         )
 
-    def absorbed_of_direction(self, agents: DataFrame) -> DataFrame:
-        """Per agent, how much the phone effects give way if agents move along ``direction``."""
+    def with_response(self, agents: DataFrame) -> DataFrame:
+        """Add how far each residual falls as agents move along ``direction`` and phones adapt."""
+        calls, direction = F.col("calls"), F.col("direction")
         moved = self._by_agent.join(self._rows, agents.select("agent_id", "direction"), "inner")
-        shares = self._with_phone_share(moved, F.col("calls") * F.col("direction"))
-        return shares.groupBy("agent_id").agg(F.sum("phone_share").alias("absorbed"))
-
-    def _with_phone_share(self, valued_pairs: DataFrame, value: Column) -> DataFrame:
-        shrunken_mean = F.sum(value) / (F.sum("calls") + self._penalty)
-        phones = valued_pairs.groupBy("customer_phone").agg(shrunken_mean.alias("per_call"))
-        joined = self._by_phone.join(self._rows, phones, "inner")
-        return joined.withColumn("phone_share", F.col("calls") * F.col("per_call"))
+        absorbed = (
+            self._with_phone_effect(moved, calls * direction)
+            .groupBy("agent_id")
+            .agg(F.sum(calls * F.col("phone_effect")).alias("absorbed"))
+        )
+        response = (F.col("total_calls") + self._penalty) * direction - F.col("absorbed")
+        return agents.join(absorbed, "agent_id").withColumn("response", response).drop("absorbed")
+
+    def _with_phone_effect(self, valued_pairs: DataFrame, value: Column) -> DataFrame:
+        """The pairs, with their phone's shrunken mean of ``value`` per call."""
+        evidence = F.sum("calls") + self._penalty
+        phones = valued_pairs.groupBy("customer_phone").agg(
+            evidence.alias("evidence"), (F.sum(value) / evidence).alias("phone_effect")
+        )
+        return self._by_phone.join(self._rows, phones, "inner")

@@ -1,5 +1,7 @@
 """All four stages as one job: raw JSON in, updated tables and reports out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from dialtone.cleaning.enrich import enrich
@@ -9,6 +11,7 @@ from dialtone.plans.report import run_reports
 from dialtone.schema import CALL_FIELDS
 from dialtone.session import cached, run_side_by_side
 from dialtone.sources import files
+from dialtone.sources.keyed_table import PreparedUpsert
 from dialtone.sources.records import delivered_files, read_raw_records
 from dialtone.sources.warehouse import Warehouse
 from dialtone.validation.audit import run_logs
@@ -21,21 +24,24 @@ def run_all(source: str, warehouse: Warehouse, output_folder: str) -> dict[str,
 
     Records are parsed once and pass between the stages as DataFrames. The quarantine, run logs and
     reports go under ``output_folder``. Where several files hold a valid record of one call, the one
-    that arrived last wins. A stage that fails raises before the next begins, and the tables stay
-    readable.
+    that arrived last wins. The tables change only once ingest and cleaning have fully succeeded,
+    and the reports only once the tables have.
     """
     spark = warehouse.spark
     output = IngestOutput(spark, output_folder)
-    with cached(validate(read_raw_records(spark, source))) as verdicts:
+
+    def log_runs(verdicts: DataFrame) -> PreparedUpsert:
         logs = run_logs(verdicts, delivered=delivered_files(spark, source))
-        run_side_by_side(
-            spark, lambda: output.write_quarantine(verdicts), lambda: output.write_logs(logs)
-        )
+        output.write_logs(logs)
+        return warehouse.ingestion_log.prepare_upsert(audit_rows(logs))
 
+    def clean(verdicts: DataFrame) -> PreparedUpsert:
         accepted = verdicts.where("is_valid").select("seq", *CALL_FIELDS)
-        calls = enrich(best_per_key(accepted, ["call_id"], "seq"))
+        return warehouse.calls.prepare_upsert(enrich(best_per_key(accepted, ["call_id"], "seq")))
 
-        warehouse.create()
-        warehouse.calls.upsert(calls)
-        warehouse.ingestion_log.upsert(audit_rows(logs))
+    with cached(validate(read_raw_records(spark, source))) as verdicts:
+        steps = [partial(step, verdicts) for step in (output.write_quarantine, log_runs, clean)]
+        _, audit, calls = run_side_by_side(spark, *steps)
+    calls.commit()
+    audit.commit()
     return run_reports(warehouse, files.child(output_folder, "reports"))

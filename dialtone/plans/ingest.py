@@ -21,11 +21,11 @@ def run_ingest(
     output = IngestOutput(spark, output_folder)
     judged = validate(read_raw_records(spark, source, layout))
     with cached(judged.select(*QUARANTINE.names, "is_valid")) as verdicts:
-        logs = run_logs(verdicts, delivered=delivered_files(spark, source, layout))
+        delivered = delivered_files(spark, source, layout)
         run_side_by_side(
             spark,
             lambda: output.write_valid(verdicts),
             lambda: output.write_quarantine(verdicts),
-            lambda: output.write_logs(logs),
+            lambda: output.write_logs(run_logs(verdicts, delivered=delivered)),
         )
     return output

@@ -1,6 +1,6 @@
 """Stage 3: upsert clean records and run logs into the warehouse. It is safe to repeat."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtone.loading.conform import audit_rows, call_rows
@@ -12,32 +12,41 @@ from dialtone.sources.warehouse import Warehouse
 from dialtone.validation.run_logs import latest_per_run, parse_run_logs
 
 
-def load_clean_records(source: str, warehouse: Warehouse) -> DataFrame:
-    """Upsert the clean records at ``source`` into the calls table, and return them.
+def _read_clean_records(spark: SparkSession, source: str) -> DataFrame:
+    return read_typed_records(spark, files.require(spark, source, "clean records"), CLEAN_CALL)
+
+
+def _read_audit_rows(spark: SparkSession, source: str) -> DataFrame:
+    raw = read_raw_records(spark, files.require(spark, source, "run logs"))
+    return audit_rows(latest_per_run(parse_run_logs(raw)))
+
+
+def load_clean_records(source: str, warehouse: Warehouse) -> None:
+    """Upsert the clean records at ``source`` into the calls table, creating it if absent.
 
     The last record of each id replaces the whole stored row, even if it is about an earlier start.
     """
-    records = read_typed_records(warehouse.spark, source, CLEAN_CALL)
-    warehouse.calls.upsert(call_rows(records))
-    return records
+    warehouse.calls.upsert(call_rows(_read_clean_records(warehouse.spark, source)))
 
 
 def load_logs(source: str, warehouse: Warehouse) -> None:
-    """Upsert the JSON run logs at ``source`` into the audit table."""
-    logs = parse_run_logs(read_raw_records(warehouse.spark, source))
-    warehouse.ingestion_log.upsert(audit_rows(latest_per_run(logs)))
+    """Upsert the JSON run logs at ``source`` into the audit table, creating it if absent."""
+    warehouse.ingestion_log.upsert(_read_audit_rows(warehouse.spark, source))
 
 
 def run_load(records_source: str, logs_source: str, warehouse: Warehouse) -> DataFrame:
-    """Load both tables. Returns one row: the records submitted and the rows now in each table."""
+    """Load both tables; bad input for either changes neither.
+
+    Returns one row: the records submitted, and the rows now in each table.
+    """
     spark = warehouse.spark
-    files.require(spark, records_source, "clean records")
-    files.require(spark, logs_source, "run logs")
-    records, _ = run_side_by_side(
+    records, logs = _read_clean_records(spark, records_source), _read_audit_rows(spark, logs_source)
+    for upsert in run_side_by_side(
         spark,
-        lambda: load_clean_records(records_source, warehouse),
-        lambda: load_logs(logs_source, warehouse),
-    )
+        lambda: warehouse.calls.prepare_upsert(call_rows(records)),
+        lambda: warehouse.ingestion_log.prepare_upsert(logs),
+    ):
+        upsert.commit()
     counted = {
         "records_submitted": records,
         "calls_rows": warehouse.calls.read(),

@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtone.functions.json_text import object_without
 from dialtone.functions.lists import reasons_text
 from dialtone.schema import CALL_FIELDS
 from dialtone.session import run_side_by_side
 from dialtone.sources import files
-from dialtone.sources.records import UNKNOWN_KEYS, read_raw_records
+from dialtone.sources.records import read_raw_records, unknown_keys
 from dialtone.validation.outputs import IngestOutput
 from dialtone.validation.repair import repair_records
 from dialtone.validation.rules import has_faults
@@ -37,8 +36,7 @@ def run_repair(spark: SparkSession, source: str, output_folder: str) -> RepairOu
     repaired = repair_records(read_raw_records(spark, source))
 
     def write_recovered() -> None:
-        unknown_keys = object_without(F.col("payload"), CALL_FIELDS).alias(UNKNOWN_KEYS)
-        recovered = repaired.where("recovered").select("seq", *CALL_FIELDS, unknown_keys)
+        recovered = repaired.where("recovered").select("seq", *CALL_FIELDS, unknown_keys())
         with files.replacing(spark, recovered_path) as target:
             recovered.write.parquet(target)
 

@@ -86,9 +86,10 @@ def materialize_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions of a block. What an executor loses is recomputed."""
+    """Compute ``rows`` once for the actions of a block. What an executor loses is recomputed."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -21,6 +21,20 @@ SMALL_CHANGES_BYTES = 8 << 20
 _MAX_PENDING_CHANGES = 8
 
 
+@dataclass(frozen=True)
+class PreparedUpsert:
+    """An upsert whose files are written, but not yet part of the table."""
+
+    folder: TableFolder
+    version: Version
+    rows: DataFrame
+
+    def commit(self) -> DataFrame:
+        """Make it visible, and return the upserted rows."""
+        self.folder.publish(self.version)
+        return self.rows
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``, whose rows are unique by ``key``.
@@ -74,6 +88,10 @@ class KeyedTable:
 
         Returns the rows as they were written, which spares a caller from computing them again.
         """
+        return self.prepare_upsert(rows).commit()
+
+    def prepare_upsert(self, rows: DataFrame) -> PreparedUpsert:
+        """Do all the work of :meth:`upsert`, but leave the table as it is until the commit."""
         now = self.create().version()
         written = self._write(rows.withColumns({name: self._checked(name) for name in self.key}))
         after = Version(now.number + 1, now.base, [*now.changes, written])
@@ -84,8 +102,7 @@ class KeyedTable:
             or self._folder.size(after.changes) > self.pending_bytes
         ):
             after = self._merge(after)
-        self._folder.publish(after)
-        return self._scan(written)
+        return PreparedUpsert(self._folder, after, self._scan(written))
 
     def upsert_newer(self, rows: DataFrame, order: str) -> None:
         """Keep the row with the greatest ``order`` per key, whether it is stored or in ``rows``.

@@ -94,7 +94,7 @@ def test_a_table_without_seq_is_loaded_in_the_order_of_its_rows(spark, tmp_path,
 
 def test_clean_reads_json_and_keeps_unknown_keys(spark, tmp_path):
     tied = GOOD | {"notes": "same start, so it loses"}
-    records = [GOOD, tied, record(call_id=7, amount_promised=True)]
+    records = [GOOD, tied, record(call_id=7, amount_promised=True, call_hour="from the sender")]
     output = run_clean(spark, deliver(tmp_path / "valid.json", records), str(tmp_path))
     assert (output.records_in, output.records_out) == (3, 2)
     assert (output.duplicates_removed, output.amounts_imputed) == (1, 1)
@@ -102,6 +102,7 @@ def test_clean_reads_json_and_keeps_unknown_keys(spark, tmp_path):
 
     cleaned = {row["call_id"]: row for row in saved_json(output.path)}
     assert list(cleaned["7"]) == list(CALL_COLUMNS) and cleaned["7"]["amount_promised"] == 1
+    assert cleaned["7"]["call_hour"] == 15
     assert cleaned["A"] == GOOD | {
         "start_time": "2026-07-01T15:30:00+05:30",
         "end_time": "2026-07-01T15:32:00+05:30",
@@ -150,6 +151,14 @@ def test_reloading_a_log_adds_no_row_and_a_new_run_adds_one(tmp_path, warehouse)
     assert set(tuples(stored)) == {("a", None, None, 4)}
 
 
+def test_a_bad_record_keeps_its_run_out_of_the_audit_table_too(tmp_path, warehouse):
+    records = deliver(tmp_path / "clean.json", [{"call_id": "A"}, {"agent_id": "no id"}])
+    logs = deliver(tmp_path / "log.json", {"run_timestamp": "2026-07-01T10:00:00"})
+    with pytest.raises(Exception, match="has no call_id"):
+        run_load(records, logs, warehouse)
+    assert all(table.read().isEmpty() for table in warehouse.tables.values())
+
+
 def test_the_daily_summary_follows_loads_and_heals_after_one_that_bypassed_it(spark, warehouse):
     warehouse.calls.upsert(calls_frame(spark, [call("A")]))
     summary = DailySummary(spark, warehouse.folder("summary"), warehouse.calls)
