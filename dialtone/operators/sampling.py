@@ -55,9 +55,16 @@ def pick_exactly(
     return (draw < last_ticket) | ((draw == last_ticket) & (F.col(key) <= last_key))
 
 
+def pick_share(
+    rows: DataFrame, key: str, rate: float, seed: int = DEFAULT_SEED, purpose: str = "sample"
+) -> Column:
+    """A condition that holds for exactly ``rate`` of the rows, rounded down."""
+    return pick_exactly(rows, key, share_of(rows.count(), rate), seed, purpose)
+
+
 def sample_share(rows: DataFrame, key: str, rate: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``rate`` of the rows, rounded down, drawn uniformly without replacement."""
-    return rows.where(pick_exactly(rows, key, share_of(rows.count(), rate), seed))
+    return rows.where(pick_share(rows, key, rate, seed))
 
 
 def random_order(

@@ -16,6 +16,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Checkpoints are removed once the DataFrames that read them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterations and micro-batches repeat their plans; the default evicts their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,18 +1,21 @@
 """Damaging an exact number of good records, to see what ingest makes of them.
 
-Every step takes records with a unique ``key`` and draws its own victims, so steps may overlap.
+Each step takes a condition that picks its victims, as made by :mod:`dialtone.operators.sampling`.
+The records' unique ``key`` and the seed decide what exactly happens to each.
 """
 
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions.draws import DEFAULT_SEED, ticket, uniform_choice
 from dialtone.operators.sampling import pick_exactly, random_order, share_of
 from dialtone.schema import CALL_FIELDS, TIME_FIELDS
+from dialtone.session import run_side_by_side
 
 # The texts that stand in for a time: impossible, misordered, slashed, prose, empty, bad zone.
 BROKEN_TIMES = (
@@ -45,9 +48,10 @@ class DamageRates:
         return math.floor(originals * share / (1 - share))
 
 
-def break_times(records: DataFrame, key: str, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """In ``count`` records, replace either the start or the end by one of ``BROKEN_TIMES``."""
-    picked = pick_exactly(records, key, count, seed, "broken time")
+def break_times(
+    records: DataFrame, key: str, picked: Column, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """In the picked records, replace either the start or the end by one of ``BROKEN_TIMES``."""
     victim = F.when(picked, uniform_choice(ticket(seed, "which time", key), TIME_FIELDS))
     text = uniform_choice(ticket(seed, "which text", key), BROKEN_TIMES)
     return records.withColumns(
@@ -55,18 +59,18 @@ def break_times(records: DataFrame, key: str, count: int, seed: int = DEFAULT_SE
     )
 
 
-def blank_fields(records: DataFrame, key: str, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """In ``count`` records, null one field other than the id, and name it in ``nulled_field``."""
-    picked = pick_exactly(records, key, count, seed, "blank field")
+def blank_fields(
+    records: DataFrame, key: str, picked: Column, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """In the picked records, null one field other than the id, and name it in ``nulled_field``."""
     victim = F.when(picked, uniform_choice(ticket(seed, "which field", key), _BLANKABLE_FIELDS))
     return records.withColumn("nulled_field", victim).withColumns(
         {f: F.when(~F.col("nulled_field").eqNullSafe(f), F.col(f)) for f in _BLANKABLE_FIELDS}
     )
 
 
-def add_copies(records: DataFrame, key: str, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Repeat ``count`` records. ``copy_no`` is 0 on originals and 1 on their copies."""
-    picked = pick_exactly(records, key, count, seed, "copy")
+def add_copies(records: DataFrame, picked: Column) -> DataFrame:
+    """Repeat the picked records. ``copy_no`` is 0 on originals and 1 on their copies."""
     return records.withColumn("copy_no", F.explode(F.sequence(F.lit(0), picked.cast("int"))))
 
 
@@ -83,10 +87,16 @@ def dirty_feed(
     """
     originals = calls.count()
     copies = rates.copies_for(originals) if copies is None else copies
-    feed_size = originals + copies
+    sizes = {
+        "broken time": share_of(originals + copies, rates.malformed),
+        "blank field": share_of(originals + copies, rates.missing),
+        "copy": copies,
+    }
+    draws = [partial(pick_exactly, calls, "call_id", n, seed, kind) for kind, n in sizes.items()]
+    broken, blanked, copied = run_side_by_side(calls.sparkSession, *draws)
     damaged = (
-        calls.transform(break_times, "call_id", share_of(feed_size, rates.malformed), seed)
-        .transform(blank_fields, "call_id", share_of(feed_size, rates.missing), seed)
-        .transform(add_copies, "call_id", copies, seed)
+        calls.transform(break_times, "call_id", broken, seed)
+        .transform(blank_fields, "call_id", blanked, seed)
+        .transform(add_copies, copied)
     )
     return random_order(damaged, ["call_id", "copy_no"], "seq", seed).select("seq", *CALL_FIELDS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialtone.operators.sampling import random_order, sample_share, share_of
+from dialtone.operators.sampling import pick_share, random_order, sample_share
 from dialtone.schema import CALL_FIELDS
 from dialtone.sources.dataset import read_calls, read_valid_calls
 from dialtone.synthetic.calls import invent_calls
@@ -22,20 +22,22 @@ def sample_exact(spark: SparkSession, data_dir: str, rate: float = 0.15) -> Data
 def inject_malformed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records, with one time broken in exactly 3% of them."""
     records = read_valid_calls(spark, data_dir)
-    return break_times(records, "seq", share_of(records.count(), DamageRates.malformed))
+    picked = pick_share(records, "seq", DamageRates.malformed, purpose="broken time")
+    return break_times(records, "seq", picked)
 
 
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records, with one field blanked in exactly 15% of them."""
     records = read_valid_calls(spark, data_dir)
-    return blank_fields(records, "seq", share_of(records.count(), DamageRates.missing))
+    picked = pick_share(records, "seq", DamageRates.missing, purpose="blank field")
+    return blank_fields(records, "seq", picked)
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records, plus exact copies of exactly 5% of them."""
     records = read_valid_calls(spark, data_dir)
-    copied = add_copies(records, "seq", share_of(records.count(), DamageRates.duplicate))
-    return copied.select("seq", "copy_no", *CALL_FIELDS)
+    picked = pick_share(records, "seq", DamageRates.duplicate, purpose="copy")
+    return add_copies(records, picked).select("seq", "copy_no", *CALL_FIELDS)
 
 
 def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
