@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from dialtone.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _STARTUP_SETTINGS = {
@@ -69,6 +71,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty scratch folder for intermediate data, removed when the application ends."""
+    path = files.make_folder(spark, scratch_folder(spark, label))
+    system, location = files.locate(spark, path)
+    system.deleteOnExit(location)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -81,8 +91,8 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits Spark's size estimate, which multiplies with every join in a loop. A table
     has a true size to choose join strategies by, and its readers skip the columns they do not need.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    path = temporary_folder(rows.sparkSession, "step")
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

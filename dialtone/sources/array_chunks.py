@@ -51,7 +51,7 @@ def _read_pieces(spark: SparkSession, path: str, above_bytes: int) -> DataFrame:
         scan.where(F.col("_metadata.file_size") > above_bytes).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_size").alias("size"),
-            delivered_name(scan).alias("input_file"),
+            delivered_name().alias("input_file"),
             order_in_file().alias("piece"),
             "value",
             *_structure(F.col("value")),

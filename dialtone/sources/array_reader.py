@@ -44,7 +44,7 @@ def read_json_arrays(
     records = _split_chunks(
         scan.where(F.col("length") <= whole_file_bytes).select(
             "file",
-            delivered_name(scan).alias("input_file"),
+            delivered_name().alias("input_file"),
             F.col("content").cast("string").alias("text"),
             F.lit(0).cast("long").alias("first_position"),
         )

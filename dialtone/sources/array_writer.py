@@ -1,6 +1,7 @@
 """Writing records the way senders deliver them: one JSON array per file."""
 
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from dialtone.operators.skew import salted_join
 from dialtone.session import materialize_table
 from dialtone.sources import files
-from dialtone.sources.positions import DELIVERY, delivery_folder
+from dialtone.sources.positions import storable_name
 
 
 def write_json_arrays(records: DataFrame, path: str) -> None:
@@ -27,18 +28,18 @@ def write_json_arrays(records: DataFrame, path: str) -> None:
         "payload",
         F.when(F.col("seq") == F.col("last"), "]").otherwise(","),
     )
-    can_join = _concatenating_system(spark, path) is not None
+    joiner = _concatenating_system(spark, path)
     lines = (
         salted_join(records, ends, ["input_file"], ["seq"])
-        .select(delivery_folder(F.col("input_file")).alias(DELIVERY), "seq", line.alias("line"))
-        .repartitionByRange(*([DELIVERY, "seq"] if can_join else [DELIVERY]))
-        .sortWithinPartitions(DELIVERY, "seq")
+        .select(storable_name(F.col("input_file")).alias("name"), "seq", line.alias("line"))
+        .repartitionByRange(*(["name"] if joiner is None else ["name", "seq"]))
+        .sortWithinPartitions("name", "seq")
         .drop("seq")
     )
     with files.replacing(spark, path) as target:
-        lines.write.option("maxRecordsPerFile", 0).partitionBy(DELIVERY).text(target)
-        if can_join:
-            _join_parts(spark, target)
+        parts = files.child(target, "_parts")
+        lines.write.option("maxRecordsPerFile", 0).partitionBy("name").text(parts)
+        _assemble(spark, parts, target, joiner)
 
 
 def _concatenating_system(spark: SparkSession, path: str) -> Any:
@@ -51,18 +52,22 @@ def _concatenating_system(spark: SparkSession, path: str) -> Any:
     return None
 
 
-def _join_parts(spark: SparkSession, path: str) -> None:
-    """Join the parts that this run has just written for deliveries that span several tasks."""
-    (system, root), joiner = files.locate(spark, path), _concatenating_system(spark, path)
-    for delivery in system.listStatus(root):
-        listed = system.listStatus(delivery.getPath())
-        if len(listed) > 1:
-            parts = sorted((part.getPath() for part in listed), key=_task_number)
-            target = delivery.getPath().suffix("/joined.txt")
-            joiner.create(target).close()
-            joiner.concat(target, files.path_array(spark, parts))
-            for part in parts:
-                system.delete(part, False)
+def _assemble(spark: SparkSession, parts_folder: str, target: str, joiner: Any) -> None:
+    """Turn each partition that this run has just written into one file of ``target``."""
+    system, root = files.locate(spark, parts_folder)
+    for partition in system.globStatus(root.suffix("/name=*")):
+        folder = partition.getPath()
+        parts = sorted((part.getPath() for part in system.listStatus(folder)), key=_task_number)
+        whole = parts[0]
+        if len(parts) > 1:
+            whole = folder.suffix("/joined")
+            joiner.create(whole).close()
+            joiner.concat(whole, files.path_array(spark, parts))
+        name = unquote(folder.getName().removeprefix("name="))
+        if not system.rename(whole, root.getParent().suffix(f"/{name}")):
+            raise OSError(f"Could not create {files.child(target, name)}")
+    system.delete(root, True)
+    files.publish_small_file(spark, target, files.FINISHED_MARKER, "")
 
 
 def _task_number(part: Any) -> int:

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+FINISHED_MARKER = "_SUCCESS"
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` inside ``folder``."""
@@ -41,7 +43,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_finished_output(spark: SparkSession, path: str) -> bool:
     """Whether a Spark job completed ``path``, so that having no files means having no rows."""
-    return exists(spark, child(path, "_SUCCESS"))
+    return exists(spark, child(path, FINISHED_MARKER))
 
 
 def require(spark: SparkSession, path: str, what: str) -> str:

@@ -19,6 +19,7 @@ from dialtone.sources.table_folder import TableFolder, Version, data_id
 SMALL_CHANGES_BYTES = 8 << 20
 
 _MAX_PENDING_CHANGES = 8
+_CLUSTER_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,9 @@ class KeyedTable:
             touched, base = self._find_touched_files(version)
         merged = self._with_changes(self._base_rows(version, only=touched), version.changes)
         if self._folder.size(version.changes) > SMALL_CHANGES_BYTES:
-            merged = merged.hint("rebalance", *self.cluster_by)
+            # The join has scattered the rows by key. The salt keeps a hot cluster from one task.
+            salted = merged.withColumn("_salt", F.pmod(F.xxhash64(*self.key), _CLUSTER_SALTS))
+            merged = salted.hint("rebalance", *(self.cluster_by or self.key), "_salt")
         return Version(version.number, {**base, self._write(merged): []})
 
     def _find_touched_files(self, version: Version) -> tuple[set[str], dict[str, list[str]]]:

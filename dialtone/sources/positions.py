@@ -1,11 +1,8 @@
-"""Where a row stands in the file it came from. Use these directly on a file scan."""
+"""Which file a row came from, and where it stands there. Use these directly on a file scan."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Files written per delivery lie in a partition folder of this name.
-DELIVERY = "delivery"
-
 
 def row_in_partition() -> Column:
     """The row's number in its partition, from 0: the low 33 bits of Spark's increasing id."""
@@ -20,14 +17,15 @@ def order_in_file() -> Column:
     return F.col("_metadata.file_block_start") + row_in_partition()
 
 
-def delivery_folder(input_file: Column) -> Column:
-    """Any file name as a partition value. The prefix keeps it from being empty or a number."""
-    return F.concat(F.lit("@"), F.url_encode(input_file))
+def storable_name(input_file: Column) -> Column:
+    """A file name for any delivery: its own if that is plain, else ``@`` and its URL encoding."""
+    is_plain = input_file.rlike(r"\A[A-Za-z0-9][\w.-]*\z")
+    return F.when(is_plain, input_file).otherwise(F.concat(F.lit("@"), F.url_encode(input_file)))
 
 
-def delivered_name(scan: DataFrame) -> Column:
-    """The name that a row was delivered under: that of its delivery folder, else of its file."""
-    if DELIVERY in scan.columns:
-        return F.url_decode(F.substr(DELIVERY, F.lit(2)))
+def delivered_name() -> Column:
+    """The name of the row's file, with :func:`storable_name` undone."""
     # Spark reports names as in a URI, where a plus sign stands for itself.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    decoded = F.when(name.startswith("@"), F.try_url_decode(F.substr(name, F.lit(2))))
+    return F.coalesce(decoded, name)

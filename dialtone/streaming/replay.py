@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.session import scratch_folder
+from dialtone.session import temporary_folder
 from dialtone.sources import files
 from dialtone.streaming.job import StreamingJob
 
@@ -19,7 +19,7 @@ def replay(job: StreamingJob, rows: DataFrame, arrival: Column, batches: int = 3
     limits = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     batch = sum(((arrival > limit).cast("int") for limit in limits[:-1]), F.lit(0))
 
-    feed = scratch_folder(spark, "replay")
+    feed = temporary_folder(spark, "replay")
     waiting = files.child(feed, "waiting")
     inbox = files.make_folder(spark, files.child(feed, "inbox"))
     # Small row groups let many tasks share a batch, even one that a single task wrote.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.lists import counts_text
 from dialtone.schema import ALLOWED_VALUES, REQUIRED_FIELDS, TIME_FIELDS
-from dialtone.sources.dataset import read_call_logs, read_calls, read_table
+from dialtone.sources.dataset import read_call_logs, read_calls, read_table, spread
 from dialtone.validation import audit, profile, rules, run_logs, verdicts
 from dialtone.validation.fields import type_of, with_call_fields
 
@@ -101,4 +101,5 @@ def read_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kind of validation failure from day to day, according to the run logs."""
-    return run_logs.quality_trend(run_logs.parse_run_logs(read_table(spark, data_dir, "run_logs")))
+    raw = spread(read_table(spark, data_dir, "run_logs"))
+    return run_logs.quality_trend(run_logs.parse_run_logs(raw))

@@ -135,7 +135,8 @@ def test_each_delivery_becomes_one_array_file_though_many_tasks_write_it(spark,
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_json_arrays(frame(spark, rows[::-1], CALL_LOGS), str(tmp_path / "out"))
 
-    arrays = [json.loads(file.read_text()) for file in (tmp_path / "out").glob("*/[!.]*")]
+    arrays = [json.loads(file.read_text()) for file in (tmp_path / "out").glob("[!._]*")]
+    assert (tmp_path / "out" / "huge.json").is_file()
     assert sorted(arrays, key=len) == [[{"n": n} for n in range(size)] for size in (1, 2, 3, 300)]
     found = read_json_arrays(spark, str(tmp_path / "out")).drop("file")
     assert sorted(tuples(found)) == sorted((r["input_file"], r["seq"], r["payload"]) for r in rows)

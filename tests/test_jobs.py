@@ -242,7 +242,7 @@ def test_a_generated_feed_has_its_exact_size_and_is_saved_in_order(spark, tmp_pa
 def test_the_stages_one_by_one_give_the_same_reports_as_one_run(spark, tmp_path, capsys):
     for command in [
         "generate --output {0} --records 500 --array",
-        "ingest --input {0}/delivery --output {0}",
+        "ingest --input {0}/delivery/call_logs.json --output {0}",
         "clean --input {0}/valid_records --output {0}",
         "load --input {0}/clean_records --logs {0}/run_logs --warehouse {0}/staged",
         "report --warehouse {0}/staged --output {0}/staged/reports",
