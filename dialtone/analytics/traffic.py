@@ -1,6 +1,6 @@
 """How many calls are made, when, and to how many different customers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dialtone.functions.sketches import distinct_sketch
@@ -32,42 +32,53 @@ def volume_trend(calls: DataFrame) -> DataFrame:
 def peak_concurrency(calls: DataFrame) -> DataFrame:
     """Per hour, the most calls in progress at once, and when that first happened.
 
-    The number of lines in use is a running sum of starts and ends. It runs within each minute in
-    parallel; only one summary row per minute is then put in global order.
+    The number of lines in use is a running sum of starts and ends. It runs within each minute, then
+    over the minutes of each hour, so only one row per hour is ever put in global order.
     """
     start, end = F.col("start_time"), F.col("end_time")
     events = F.array(
-        F.struct(start.alias("moment"), F.lit(1).alias("change")),
-        F.struct(end.alias("moment"), F.lit(-1).alias("change")),
+        F.struct(start.alias("period"), F.lit(1).alias("change")),
+        F.struct(end.alias("period"), F.lit(-1).alias("change")),
     )
-    moments = (
+    instants = (
         calls.where(end > start)
         .select(F.inline(events))
-        .groupBy("moment")
+        .groupBy("period")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
-        .withColumn("minute", floor_clock(F.col("moment"), 1))
-        .withColumn("rise", F.sum("change").over(Window.partitionBy("minute").orderBy("moment")))
+        .withColumn("peak", F.when(F.col("starts") > 0, F.col("change")))
+        .withColumn("peak_at", F.col("period"))
     )
-    # The least (-lines, moment) is the highest level at its earliest moment.
-    at_a_start = F.when(F.col("starts") > 0, F.struct((-F.col("rise")).alias("drop"), "moment"))
-    minutes = moments.groupBy("minute").agg(
-        F.sum("change").alias("change"),
-        F.sum("starts").alias("starts"),
-        F.min(at_a_start).alias("peak"),
-    )
-    lines_at_opening = F.sum("change").over(Window.orderBy("minute")) - F.col("change")
+    hours = _merge_periods(_merge_periods(instants, 1), 60)
     return (
-        minutes.withColumn("lines", lines_at_opening - F.col("peak.drop"))
+        hours.withColumn("peak", _peak_after_earlier_periods(Window.orderBy("period")))
         .where(F.col("starts") > 0)
-        .groupBy(floor_clock(F.col("minute"), 60).alias("hour_start"))
+        .select("period", "starts", "peak", "peak_at")
+        .toDF("hour_start", "calls_started", "peak_calls", "peak_at")
+    )
+
+
+def _merge_periods(periods: DataFrame, step_minutes: int) -> DataFrame:
+    """Merge periods into longer ones. A ``peak`` counts from its period's opening level."""
+    in_order = Window.partitionBy("longer").orderBy("period")
+    highest_first = F.when(F.col("peak").isNotNull(), F.struct(-F.col("peak"), "period"))
+    return (
+        periods.withColumn("longer", floor_clock(F.col("period"), step_minutes))
+        .withColumn("peak", _peak_after_earlier_periods(in_order))
+        .groupBy("longer")
         .agg(
-            F.sum("starts").alias("calls_started"),
-            F.max("lines").alias("peak_calls"),
-            F.min_by("peak.moment", F.struct(-F.col("lines"), "minute")).alias("peak_at"),
+            F.sum("change").alias("change"),
+            F.sum("starts").alias("starts"),
+            F.max("peak").alias("peak"),
+            F.min_by("peak_at", highest_first).alias("peak_at"),
         )
+        .withColumnRenamed("longer", "period")
     )
 
 
+def _peak_after_earlier_periods(in_order: WindowSpec) -> Column:
+    return F.sum("change").over(in_order) - F.col("change") + F.col("peak")
+
+
 def customer_reach(calls: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
     """Estimated distinct phones per date and language, over trailing spans of calendar days.
 

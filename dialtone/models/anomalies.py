@@ -75,7 +75,7 @@ def _compare(days: DataFrame) -> DataFrame:
     def part(who: str, name: str) -> Column:
         return F.col(name) / F.greatest(F.abs(f"{who}_z") / _ORDINARY_SCORE, F.lit(1.0)) ** 2
 
-    # An agent has one row per date here, and a date's totals are one row per measure.
+    # The calendar bounds both an agent's window and the broadcast totals: one row per date each.
     agent = Window.partitionBy("agent_id", "measure")
     own_sums = {f"own_{s}": F.sum(part("own", s)).over(agent) - part("own", s) for s in _SUMS}
     dates = days.groupBy("call_date", "measure").agg(

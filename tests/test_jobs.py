@@ -261,6 +261,18 @@ def test_the_stages_one_by_one_give_the_same_reports_as_one_run(spark, tmp_path,
     assert "connect_rate_pct" in capsys.readouterr().out
 
 
+def test_what_streaming_ingest_writes_can_be_cleaned_loaded_and_queried(spark, tmp_path):
+    frame(spark, raw_rows([GOOD, BAD, GOOD]), CALL_LOGS).write.parquet(str(tmp_path / "inbox"))
+    for command in [
+        "stream ingest --input {0}/inbox --output {0}",
+        "clean --input {0}/valid_records --output {0}",
+        "load --input {0}/clean_records --logs {0}/run_logs --warehouse {0}",
+    ]:
+        assert main([word.format(tmp_path) for word in command.split()]) == 0
+    statement = "SELECT call_id, (SELECT sum(rejected_count) FROM ingestion_log) FROM calls"
+    assert tuples(Warehouse(spark, str(tmp_path)).sql(statement)) == [("A", 2)]
+
+
 @pytest.mark.parametrize(
     "command",
     [
