@@ -41,6 +41,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
 def is_finished_output(spark: SparkSession, path: str) -> bool:
     """Whether a Spark job completed ``path``, so that having no files means having no rows."""
     return exists(spark, child(path, FINISHED_MARKER))

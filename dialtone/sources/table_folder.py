@@ -64,6 +64,8 @@ class TableFolder:
 
     def write(self, rows: DataFrame) -> str:
         """Save ``rows`` in a new data folder, and return the name by which versions list it."""
+        if files.is_file(self.spark, self.path):
+            raise ValueError(f"A single-file table can only be read or copied: {self.path}")
         folder = files.child(_DATA, uuid.uuid4().hex)
         rows.write.parquet(self.resolve(folder))
         return folder

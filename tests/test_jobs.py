@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from dialtone.cleaning.enrich import enrich
@@ -16,11 +17,12 @@ from dialtone.plans.incremental import load_new_files, new_files
 from dialtone.plans.ingest import run_ingest
 from dialtone.plans.load import load_clean_records, run_load
 from dialtone.plans.repair import run_repair
-from dialtone.schema import CALL_COLUMNS, CALL_LOGS, CLEAN_RECORDS
+from dialtone.schema import CALL_COLUMNS, CALL_LOGS, CALLS, CLEAN_RECORDS
 from dialtone.sources.warehouse import Warehouse
 from dialtone.validation.outputs import IngestOutput
 from dialtone.validation.sql import VERDICTS
 from tests.support import (
+    arrow_table,
     by_key,
     call,
     calls_frame,
@@ -295,3 +297,12 @@ def test_an_unparsable_file_is_reported_in_one_line(spark, tmp_path, capsys):
     assert main(["ingest", "--input", str(tmp_path / "cut.json"), "--output", str(tmp_path)]) == 1
     last_line = capsys.readouterr().err.splitlines()[-1]
     assert last_line == f"dialtone: Not a JSON array: file:{tmp_path}/cut.json"
+
+
+def test_tables_of_the_wrong_kind_are_refused(spark, tmp_path):
+    pq.write_table(arrow_table([call("A")], CALLS), tmp_path / "calls.parquet")
+    with pytest.raises(ValueError, match="Not a table of raw records"):
+        run_ingest(spark, str(tmp_path / "calls.parquet"), str(tmp_path))
+    with pytest.raises(ValueError, match="single-file table"):
+        Warehouse(spark, str(tmp_path)).calls.upsert(calls_frame(spark, [call("B")]))
+    assert [path.name for path in tmp_path.iterdir()] == ["calls.parquet"]
