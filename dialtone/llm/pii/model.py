@@ -8,7 +8,7 @@ estimates need, so they iterate over it without reading the corpus again.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialtone.llm.expressions import literal_array
@@ -25,41 +25,49 @@ _MAX_STEPS = 500
 
 @dataclass(frozen=True)
 class SpanModel:
-    """How often each labeler is right, and the weights of the logistic span classifier."""
+    """By kind: how often each labeler is right, and the weights of the logistic classifier."""
 
-    reliabilities: dict[str, float]
-    weights: tuple[float, ...]
+    reliabilities: dict[str, dict[str, float]]
+    weights: dict[str, list[float]]
 
     def probability(self, candidate: Column) -> Column:
         """The classifier's belief that a candidate is personal data."""
-        weights = literal_array(self.weights, "double")
-        terms = F.zip_with(_features(candidate), weights, lambda value, weight: value * weight)
+        by_kind = literal_array([self.weights[kind.name] for kind in KINDS], "array<double>")
+        terms = F.zip_with(_features(candidate), by_kind[candidate.kind], lambda a, b: a * b)
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
 def _features(candidate: Column) -> Column:
-    """The votes first; then the shapes, the kind, and whether nobody speaks for the span."""
-    is_kind = [(candidate.kind == number).cast("int") for number in range(len(KINDS))]
+    """The votes, whether none of them speaks for the span, the shapes, and a constant."""
     unsupported = (F.array_max(candidate.votes) < 1).cast("int")
-    return F.concat(candidate.votes, candidate.shapes, F.array(*is_kind, unsupported))
+    return F.concat(candidate.votes, F.array(unsupported), candidate.shapes, F.array(F.lit(1)))
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Learn from every candidate in the ``text`` column. Without any, the priors stay."""
-    found = docs.select(F.explode(candidates(text_or_empty())).alias("candidate"))
-    patterns = sorted(found.groupBy(_features(F.col("candidate"))).count().collect())
-    width = len(LABELERS) + len(SHAPES) + len(KINDS) + 1
-    features = np.array([pattern for pattern, _ in patterns], float).reshape(-1, width)
-    counts = np.array([count for _, count in patterns], float)
-
+    """Learn from every candidate in the ``text`` column. A kind without any keeps its priors."""
+    found = docs.select(F.explode_outer(candidates(text_or_empty())).alias("candidate"))
+    features = _features(F.col("candidate")).alias("features")
+    patterns = found.groupBy("candidate.kind", features).agg(F.count("*").alias("seen")).collect()
+    model = SpanModel({}, {})
+    for number, kind in enumerate(KINDS):
+        own = sorted(pattern for pattern in patterns if pattern.kind == number)
+        model.reliabilities[kind.name], model.weights[kind.name] = _fit_kind(own)
+    return model
+
+
+def _fit_kind(patterns: list[Row]) -> tuple[dict[str, float], list[float]]:
+    width = len(LABELERS) + len(SHAPES) + 2
+    features = np.array([pattern.features for pattern in patterns], float).reshape(-1, width)
+    counts = np.array([pattern.seen for pattern in patterns], float)
     votes = features[:, : len(LABELERS)]
+
     priors = np.array([labeler.prior_reliability for labeler in LABELERS])
     reliabilities = estimate_reliabilities(votes, counts, priors)
     labels = np.where((votes > 0).any(axis=1), _posterior(votes, reliabilities), 0.0)
-    return SpanModel(
-        dict(zip([labeler.name for labeler in LABELERS], reliabilities.tolist())),
-        tuple(_fit_logistic(features, labels, counts).tolist()),
-    )
+    assumed = np.pad(_log_odds(reliabilities), (0, width - len(LABELERS)))
+    weights = _fit_logistic(features, labels, counts, assumed)
+    names = [labeler.name for labeler in LABELERS]
+    return dict(zip(names, reliabilities.tolist())), weights.tolist()
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, priors: np.ndarray) -> np.ndarray:
@@ -82,15 +90,17 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, priors: np.nda
 
 
 def _posterior(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    return _sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
+    return _sigmoid(votes @ _log_odds(reliabilities))
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression on soft labels, by Newton steps of limited length."""
-    weights = np.zeros(features.shape[1])
+def _fit_logistic(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, assumed: np.ndarray
+) -> np.ndarray:
+    """Logistic regression on soft labels, drawn towards ``assumed``, by short Newton steps."""
+    weights = assumed.copy()
     for _ in range(_MAX_STEPS):
         belief = _sigmoid(features @ weights)
-        slope = features.T @ (counts * (belief - labels)) + _RIDGE * weights
+        slope = features.T @ (counts * (belief - labels)) + _RIDGE * (weights - assumed)
         curvature = (features.T * counts * belief * (1 - belief)) @ features
         step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
         weights -= step / max(1.0, np.abs(step).max())
@@ -99,5 +109,9 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray)
     return weights
 
 
+def _log_odds(chances: np.ndarray) -> np.ndarray:
+    return np.log(chances / (1 - chances))
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(values / 2))
