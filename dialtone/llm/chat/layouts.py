@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from dialtone.llm.frames import packed, text_or_empty, unpacked
+from dialtone.llm.frames import text_or_empty
 from dialtone.llm.workers import ship_library
 
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
@@ -124,8 +124,8 @@ def canonical_turns(
         selected: dict[str, Layout | None] = {}
         return pa.array([_convert(text.as_py(), layouts, selected) for text in texts], _CONVERTED)
 
-    rows = packed(records, converted=convert(text_or_empty(column))).select("row", "converted.*")
-    return unpacked(rows, *_CONVERTED.names)
+    converted = convert(text_or_empty(column))
+    return records.withColumns({name: converted[name] for name in _CONVERTED.names})
 
 
 def _convert(text: str, layouts: Sequence[Layout], selected: dict[str, Layout | None]) -> tuple:

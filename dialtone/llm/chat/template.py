@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.llm.expressions import running
-from dialtone.llm.frames import packed, unpacked
-from dialtone.operators.columns import with_columns_once
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -53,15 +51,11 @@ def format_turns(
         bounds = F.struct((end - F.length(piece.body)).alias("start"), end.alias("end"))
         return F.when(piece.trained, bounds)
 
-    rows = packed(conversations, turns=F.col("turns"))
-    rows = with_columns_once(rows, {"pieces": F.transform("turns", laid_out)})
-    texts = F.transform("pieces", lambda piece: F.concat(piece.head, piece.body, F.lit(TURN_END)))
+    pieces = F.transform("turns", laid_out)
+    texts = F.transform(pieces, lambda piece: F.concat(piece.head, piece.body, F.lit(TURN_END)))
     ends = running(F.transform(texts, lambda text: F.length(text)), lambda a, b: a + b)
-    results = {
-        "formatted": F.array_join(texts, ""),
-        "loss_spans": F.array_compact(F.zip_with("pieces", ends, span)),
-    }
-    return unpacked(with_columns_once(rows, results), *results)
+    spans = F.array_compact(F.zip_with(pieces, ends, span))
+    return conversations.withColumns({"formatted": F.array_join(texts, ""), "loss_spans": spans})
 
 
 def parsed_turns(formatted: Column) -> Column:

@@ -12,7 +12,11 @@ from dialtone.operators.skew import task_count
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Put each row into the struct ``row``, where no working column can clash with its names."""
+    """Put each row into the struct ``row``, where no working column can clash with its names.
+
+    Keep such rows away from ``explode`` and ``inline``: Spark 4.1 can lose fields of a struct that
+    it prunes across a generator.
+    """
     working = [column.alias(name) for name, column in columns.items()]
     return rows.select(F.struct("*").alias("row"), *working)
 

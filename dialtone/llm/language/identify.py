@@ -4,14 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtone.llm.expressions import literal_array
-from dialtone.llm.frames import packed, unpacked
 from dialtone.llm.language.network import PADDING, WINDOW_BYTES, ByteConvNet, as_windows, train
 from dialtone.llm.workers import in_bunches, ship_library
-from dialtone.operators.columns import with_columns_once
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
@@ -99,7 +97,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     every text if the model learned nothing. Repeated rows each get their result, and an empty
     table gives an empty one.
     """
-    return unpacked(_with_verdict(docs, model).select("row", "verdict.*"), "lang_pred", "score")
+    verdict = _verdict(docs.sparkSession, model)
+    return docs.withColumns({"lang_pred": verdict.lang_pred, "score": verdict.score})
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
@@ -110,11 +109,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     worded = docs.where(_has_letter())
     if model.network is None:
         return worded
-    return unpacked(_with_verdict(worded, model).where(F.col("verdict.score") >= min_score))
+    return worded.where(_verdict(docs.sparkSession, model).score >= min_score)
 
 
-def _with_verdict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    ship_library(docs.sparkSession)
+def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
+    ship_library(spark)
 
     @F.arrow_udf("lang_pred string, score double")
     def judge(texts: pa.Array) -> pa.Array:
@@ -124,5 +123,4 @@ def _with_verdict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = pa.array([UNDETERMINED, *model.languages]).take(shares.argmax(axis=1))
         return pa.StructArray.from_arrays([names, shares.max(axis=1)], ["lang_pred", "score"])
 
-    rows = packed(docs, content=F.when(_has_letter(), F.col("text")).otherwise("").cast("binary"))
-    return with_columns_once(rows, {"verdict": judge("content")})
+    return judge(F.when(_has_letter(), F.col("text")).otherwise("").cast("binary"))

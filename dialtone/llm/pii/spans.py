@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.llm.expressions import let, literal_array, running
-from dialtone.llm.frames import packed, text_or_empty, unpacked
+from dialtone.llm.frames import text_or_empty
 from dialtone.llm.pii.kinds import BASE_KINDS, KINDS
 from dialtone.llm.pii.labelers import candidates
 from dialtone.llm.pii.model import SpanModel, fit_span_model
-from dialtone.operators.columns import with_columns_once
 
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
@@ -41,11 +40,10 @@ def find_personal_data(
         )
 
     spans = F.filter(
-        F.transform(candidates(F.col("text")), as_span),
+        F.transform(candidates(text_or_empty()), as_span),
         lambda span: span.is_base | (span.probability >= threshold),
     )
-    rows = with_columns_once(packed(docs, text=text_or_empty()), {"spans": spans})
-    return unpacked(rows, "spans")
+    return docs.withColumn("spans", spans)
 
 
 def redacted(text: Column, spans: Column) -> Column:

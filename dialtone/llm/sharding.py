@@ -93,12 +93,10 @@ def assign_shards(
     if shards < 1:
         raise ValueError("There must be at least one shard.")
 
-    levels = _grow_tree(_at_root(points, extent), shards, len(dimensions))
-    rows = _at_root(rows, extent)
-    for splits in levels:
-        rows = _descend(rows, splits, shards)
+    positions = {"positions": _positions(extent)}
+    levels = _grow_tree(with_columns_once(points, positions), shards, len(dimensions))
     rows = with_total_before(
-        rows,
+        rows.withColumns(positions).withColumn("shard", _node_below(levels, shards)),
         "slot",
         key=F.col("shard"),
         stretch=hash_stretch(spark, "identity"),
@@ -150,8 +148,8 @@ def _bounds(array: str, length: int) -> list[Column]:
     return [F.array(*map(F.min, values)).alias("low"), F.array(*map(F.max, values)).alias("high")]
 
 
-def _at_root(rows: DataFrame, extent: Row) -> DataFrame:
-    """Scale all dimensions to one range, so that their widths compare, and start in node 0."""
+def _positions(extent: Row) -> Column:
+    """Scale all dimensions to one range, so that their widths compare."""
     may_be_cut = F.col("group_size") > F.lit(extent.largest)
     tie = F.shiftleft(F.shiftrightunsigned("group", 64 - _GROUP_BITS), _ROW_BITS) + F.when(
         may_be_cut, F.pmod("identity", F.lit(1 << _ROW_BITS))
@@ -162,27 +160,27 @@ def _at_root(rows: DataFrame, extent: Row) -> DataFrame:
         steps = F.floor(F.coalesce(share, F.lit(0.0)) * ((1 << _COORDINATE_BITS) - 1))
         return F.shiftleft(steps, _TIE_BITS) + tie
 
-    positions = [position(at, *ends) for at, ends in enumerate(zip(extent.low, extent.high))]
-    return with_columns_once(rows, {"positions": F.array(*positions), "shard": F.lit(0)})
+    return F.array(*[position(at, *ends) for at, ends in enumerate(zip(extent.low, extent.high))])
 
 
-def _descend(rows: DataFrame, splits: dict[int, _Split], shards: int) -> DataFrame:
-    """Move every row one level down. A node goes by the number of its first shard."""
-    by_node = [vars(splits.get(node, _Split())) for node in range(shards)]
-    split = literal_array(by_node, "struct<dimension: int, cut: long, left_shards: int>")[
-        F.col("shard")
-    ]
-    goes_right = F.col("positions")[split.dimension] >= split.cut
-    child = F.col("shard") + F.when(goes_right, split.left_shards).otherwise(0)
-    rows = with_columns_once(rows, {"child": child})
-    return rows.drop("shard").withColumnRenamed("child", "shard")
+def _node_below(levels: list[dict[int, _Split]], shards: int) -> Column:
+    """The node that a row reaches through ``levels``. It goes by the number of its first shard."""
+
+    def descend(node: Column, splits: Column) -> Column:
+        goes_right = F.col("positions")[splits[node].dimension] >= splits[node].cut
+        return F.when(goes_right, node + splits[node].left_shards).otherwise(node)
+
+    by_node = [[vars(splits.get(node, _Split())) for node in range(shards)] for splits in levels]
+    tree = literal_array(by_node, "array<struct<dimension: int, cut: long, left_shards: int>>")
+    return F.aggregate(tree, F.lit(0), descend)
 
 
 def _grow_tree(points: DataFrame, shards: int, dimensions: int) -> list[dict[int, _Split]]:
     """The splits of each level. A node of an odd number of shards is cut in their proportion."""
     levels, open_nodes = [], {0: shards} if shards > 1 else {}
     while open_nodes:
-        boxes = points.groupBy("shard").agg(F.sum("size"), *_bounds("positions", dimensions))
+        placed = with_columns_once(points, {"shard": _node_below(levels, shards)})
+        boxes = placed.groupBy("shard").agg(F.sum("size"), *_bounds("positions", dimensions))
         searches = {}
         for node, weight, low, high in boxes.collect():
             if count := open_nodes.get(node):
@@ -192,10 +190,9 @@ def _grow_tree(points: DataFrame, shards: int, dimensions: int) -> list[dict[int
                 searches[node] = _Search(widest, low[widest], high[widest], left_weight)
         splits = {
             node: _Split(searches[node].dimension, cut, open_nodes[node] // 2)
-            for node, cut in _weighted_medians(points, searches, shards).items()
+            for node, cut in _weighted_medians(placed, searches, shards).items()
         }
         levels.append(splits)
-        points = _descend(points, splits, shards)
         children = {}
         for node, split in splits.items():
             children[node] = split.left_shards
