@@ -1,5 +1,6 @@
 """Reading JSON text strictly, without losing what type each value had."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -9,6 +10,9 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 
+# Keys that no input can know, and so none can forge. No result depends on their values.
+_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
+
 
 def parse_strict(text: Column, value_type: str) -> Column:
     """``text`` as a value of ``value_type``; null unless it is exactly one such JSON value.
@@ -18,19 +22,27 @@ def parse_strict(text: Column, value_type: str) -> Column:
     asks for a string, any other JSON value arrives as its compact JSON text.
     """
     wrapper = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{value_type}>, closed boolean, damage string",
+        F.concat(F.lit(f'{{"sealed":{{"{_OPENING}":'), text, F.lit(f',"{_CLOSING}":null}}}}')),
+        f"sealed map<string,{value_type}>, damage string",
         _STRICT,
     )
 
     def only_item(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(intact, parsed["items"][0])
+        is_sealed = F.map_keys(parsed["sealed"]) == F.lit([_OPENING, _CLOSING])
+        return F.when(parsed["damage"].isNull() & is_sealed, F.map_values(parsed["sealed"])[0])
 
     # Binding the wrapper to a lambda variable keeps Spark from parsing once per use.
     return F.transform(F.array(wrapper), only_item)[0]
 
 
+def as_written(value: Column, text: Column, key: str) -> Column:
+    """The ``value`` parsed from ``key`` of ``text``, without an exponent that the parser added."""
+    written = F.regexp_extract(text, rf'"{key}"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)', 1)
+    has_exponent = value.contains("E") & value.rlike(r"\A-?[0-9]\.[0-9]++E-?[0-9]++\z")
+    is_respelled = has_exponent & (written.try_cast("double") == value.try_cast("double"))
+    return F.when(is_respelled, written).otherwise(value)
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant; ``'absent'`` where the key was not there at all."""
     kinds = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "array", "OBJE": "object"}

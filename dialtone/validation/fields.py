@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.functions.json_text import json_type, parse_strict
+from dialtone.functions.json_text import as_written, json_type, parse_strict
 from dialtone.functions.times import written_clock
 from dialtone.operators.columns import with_columns_once
 from dialtone.schema import CALL_FIELDS, TIME_FIELDS
@@ -38,6 +38,8 @@ def with_call_fields(raw: DataFrame, fields: Sequence[str] = CALL_FIELDS) -> Dat
         columns[field] = record[field]
         if field in _VARIANT_FIELDS:
             columns[f"{field}_type"] = json_type(record[field])
+        else:
+            columns[field] = as_written(record[field], F.col("payload"), field)
         if field in TIME_FIELDS:
             columns[f"{field}_clock"] = written_clock(record[field])
     parsed = raw.withColumn("_record", parse_strict(F.col("payload"), f"struct<{types}>"))

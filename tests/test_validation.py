@@ -96,10 +96,20 @@ def test_anything_but_one_json_object_lacks_every_field(spark):
     payloads = [None, "", "null", "[]", f"[{good}]", repr(record())]
     payloads += [good[:-1], good + "}", good + good]
     payloads += [f"{good},{good}", json.dumps(good), good.replace("Hindi", "Hin\\qdi")]
+    payloads += [good + tail for tail in ('],"x":[1', '],"closed":true} junk', ',"x":{}', "}} x")]
+    payloads += [good + '},"sealed":{"x":' + good]
     lacking = [f"missing field: {field}" for field in REQUIRED_FIELDS]
     assert errors_of(validate(raw_frame(spark, payloads))) == [lacking] * len(payloads)
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    phones = [919876543210.0, "9.1E11", 7.5]
+    raw = raw_frame(spark, [record(call_id=n, customer_phone=p) for n, p in enumerate(phones)])
+    assert {row.customer_phone for row in accepted_calls(raw).collect()} == set(map(str, phones))
+    timed = raw_frame(spark, [record(start_time=1772445600.5)])
+    assert errors_of(validate(timed)) == [["malformed start_time: 1772445600.5"]]
+
+
 def test_escapes_are_decoded_before_comparing(spark):
     payload = json.dumps(record(), indent=2).replace("Hindi", "\\u0048indi")
     assert errors_of(validate(raw_frame(spark, [f"  {payload}\n"]))) == [[]]
