@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StructField
 from dialtone.reports.business import REPORTS
 from dialtone.session import run_side_by_side
 from dialtone.sources import files
-from dialtone.sources.csv_files import read_csv, write_csv
+from dialtone.sources.csv_files import read_csv, write_csv_file
 from dialtone.sources.positions import row_in_partition
 
 _FREE_TEXT = ("call_id", "agent_id", "customer_phone")
@@ -22,8 +22,7 @@ def save_reports(calls: DataFrame, folder: str) -> dict[str, DataFrame]:
     def save(name: str) -> DataFrame:
         report, path = REPORTS[name](calls), files.child(folder, f"{name}.csv")
         # A report has at most a row per date, so it goes into a single file.
-        numbered = report.withColumn("_place", F.monotonically_increasing_id())
-        write_csv(numbered.coalesce(1).sortWithinPartitions("_place").drop("_place"), path)
+        write_csv_file(report, path)
         return read_csv(spark, path, report.schema)
 
     return dict(zip(REPORTS, run_side_by_side(spark, *[partial(save, name) for name in REPORTS])))

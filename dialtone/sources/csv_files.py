@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialtone.operators.columns import named
+from dialtone.session import temporary_folder
 from dialtone.sources import files
 from dialtone.sources.positions import row_in_partition
 
@@ -33,6 +34,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
             _write_lines(spark.range(0, 1, numPartitions=1).select(header), target)
 
 
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Replace ``path`` with one plain CSV file of ``rows`` in their order; for small results."""
+    spark = rows.sparkSession
+    parts = files.child(temporary_folder(spark, "csv"), "parts")
+    numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+    write_csv(numbered.coalesce(1).sortWithinPartitions("_place").drop("_place"), parts)
+    written = [files.child(parts, name) for name in files.visible_names(spark, parts)]
+    [part] = [part for part in written if files.size_in_bytes(spark, part)]
+    with files.replacing(spark, path) as target:
+        files.copy_file(spark, part, target)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote; a wrong header or a damaged row is an error."""
     return spark.read.options(**_DIALECT).csv(

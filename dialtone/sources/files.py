@@ -107,6 +107,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new ``target``, leaving no checksum file that an editor would outdate."""
+    origin, location = locate(spark, source)
+    system, destination = locate(spark, target)
+    if system.getScheme() == "file":
+        system = system.getRawFileSystem()
+    with closing(origin.open(location)) as old, closing(system.create(destination, False)) as new:
+        old.transferTo(new)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield an unused path to write to, whose content takes the place of ``path`` on success.

@@ -105,8 +105,9 @@ def by_key(rows, key: str) -> dict:
 
 
 def saved_text(folder) -> str:
-    """The part files of an output, joined in order, with line ends as written."""
-    return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
+    """A file, or the part files of an output joined in order, with line ends as written."""
+    parts = [Path(folder)] if Path(folder).is_file() else sorted(Path(folder).glob("part-*"))
+    return "".join(part.read_bytes().decode() for part in parts)
 
 
 def saved_json(folder) -> list:
