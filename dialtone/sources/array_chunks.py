@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from dialtone.operators.ordered import greatest, ordered_groups, total
 from dialtone.session import materialize_table
-from dialtone.sources.positions import delivered_name, order_in_file
-
-_MAX_RECORD_BYTES = 64 << 20
+from dialtone.sources.positions import deep_reader, delivered_name, order_in_file
 
 
 def unparsable() -> Column:
@@ -20,17 +18,22 @@ def unparsable() -> Column:
     return F.raise_error(F.concat(F.lit("Not a JSON array: "), "file"))
 
 
+def of_files(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    """The rows whose ``file`` is listed in ``only``, or all of them."""
+    return rows if only is None else rows.join(only, "file", "left_semi")
+
+
 def cut_into_chunks(
-    spark: SparkSession, path: str, above_bytes: int, chunk_bytes: int
+    spark: SparkSession, path: str, above_bytes: int, chunk_bytes: int, only: DataFrame | None
 ) -> DataFrame:
     """For the files larger than ``above_bytes``: ``file``, ``input_file``, ``chunk`` and ``text``.
 
     Each text is a JSON array of consecutive records, if the file is one.
     """
-    pieces = _with_offsets(_read_pieces(spark, path, above_bytes))
-    # An unbalanced file never closes its record. Stop before it piles up in one chunk.
-    is_bounded = F.col("end") - F.col("record_start") <= _MAX_RECORD_BYTES
-    chunk = F.when(is_bounded, F.floor(F.col("record_start") / chunk_bytes)).otherwise(unparsable())
+    pieces = _with_offsets(of_files(_read_pieces(spark, path, above_bytes), only))
+    # An unbalanced file never closes its record. Its last piece stops it from piling up in a chunk.
+    is_sound = (F.col("end") < F.col("size")) | F.col("closes_file")
+    chunk = F.when(is_sound, F.floor(F.col("record_start") / chunk_bytes)).otherwise(unparsable())
     in_order = F.sort_array(F.collect_list(F.struct("piece", "value")))
     chunks = pieces.groupBy("file", "input_file", "size", chunk.alias("chunk")).agg(
         F.array_join(in_order["value"], "}").alias("body"), F.max("end").alias("end")
@@ -46,12 +49,12 @@ def cut_into_chunks(
 
 
 def _read_pieces(spark: SparkSession, path: str, above_bytes: int) -> DataFrame:
-    scan = spark.read.text(path, lineSep="}")
+    scan = deep_reader(spark).text(path, lineSep="}")
     return materialize_table(
         scan.where(F.col("_metadata.file_size") > above_bytes).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_size").alias("size"),
-            delivered_name().alias("input_file"),
+            delivered_name(spark, path).alias("input_file"),
             order_in_file().alias("piece"),
             "value",
             *_structure(F.col("value")),
@@ -85,10 +88,13 @@ def _with_offsets(pieces: DataFrame) -> DataFrame:
     ends_outside = (quotes_before + F.col("quotes")) % 2 == 0
     depth_change = F.when(starts_outside, F.col("if_outside")).otherwise(F.col("if_inside"))
     ends_record = ends_outside & (F.col("depth") + depth_change == 1)
+    # The text after the last brace is counted with a brace that it does not have.
+    closes_file = ends_outside & (F.col("depth") + depth_change == -1)
     return (
         ordered_groups(pieces, ["file"], ["piece"])
         .before(start=total(length), quotes_before=total(F.col("quotes")))
         .before(depth=total(depth_change))
         .before(record_start=greatest(F.when(ends_record, end)))
         .rows.withColumns({"end": end, "record_start": F.zeroifnull("record_start")})
+        .withColumn("closes_file", closes_file)
     )

@@ -5,20 +5,20 @@ original text. Here a file becomes *chunks*: small JSON arrays of consecutive re
 is one chunk and needs no shuffle. A large file is cut into chunks by many tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtone.functions.json_text import parse_strict
+from dialtone.functions.json_text import json_type, parse_strict
 from dialtone.operators.columns import with_columns_once
 from dialtone.operators.ordered import ordered_groups, total
 from dialtone.session import materialize
 from dialtone.sources import files
-from dialtone.sources.array_chunks import cut_into_chunks, unparsable
-from dialtone.sources.positions import delivered_name
+from dialtone.sources.array_chunks import cut_into_chunks, of_files, unparsable
+from dialtone.sources.positions import deep_reader, delivered_name
 
 WHOLE_FILE_BYTES = 32 << 20
 _CHUNKS_PER_WHOLE_FILE = 1024
-_MAX_NESTING = 32
+_PATTERN_DEPTH = 32
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -26,31 +26,37 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 def _element_pattern() -> str:
     """Matches the text of one element of a valid JSON array, without ever backtracking."""
     nested = "(?!)"
-    for _ in range(_MAX_NESTING):
+    for _ in range(_PATTERN_DEPTH):
         nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
     return rf'\G\s*+[\[,]\s*+({nested}|{_STRING}|[^\s,"\[\]{{}}]++)'
 
 
 def read_json_arrays(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """One row per array element: ``file``, ``input_file``, ``position`` from 0 and ``payload``.
 
-    The payload is the element's text, character for character. Missing input is an error now. A
-    file that is no JSON array is an error, naming the file, once the rows are computed.
+    The payload is the element's text, character for character; a chunk that is nested over 32 deep
+    gives compact JSON instead. ``only`` may list each ``file`` to read. Missing input is an error
+    now. A file that is no JSON array is an error, naming the file, once the rows are computed.
     """
-    scan = spark.read.format("binaryFile").load(files.require(spark, path, "JSON input"))
-    scan = scan.withColumn("file", F.col("_metadata.file_path"))
+    scan = deep_reader(spark).format("binaryFile").load(files.require(spark, path, "JSON input"))
+    scan = scan.withColumns(
+        {"file": F.col("_metadata.file_path"), "input_file": delivered_name(spark, path)}
+    )
     records = _split_chunks(
-        scan.where(F.col("length") <= whole_file_bytes).select(
+        of_files(scan.where(F.col("length") <= whole_file_bytes), only).select(
             "file",
-            delivered_name().alias("input_file"),
+            "input_file",
             F.col("content").cast("string").alias("text"),
             F.lit(0).cast("long").alias("first_position"),
         )
     )
     if _largest_file(scan, path) > whole_file_bytes:
-        records = records.unionByName(_read_large_files(spark, path, whole_file_bytes))
+        records = records.unionByName(_read_large_files(spark, path, whole_file_bytes, only))
     return records.select("*", F.posexplode("payloads").alias("index", "payload")).select(
         "file",
         "input_file",
@@ -59,10 +65,12 @@ def read_json_arrays(
     )
 
 
-def _read_large_files(spark: SparkSession, path: str, above_bytes: int) -> DataFrame:
+def _read_large_files(
+    spark: SparkSession, path: str, above_bytes: int, only: DataFrame | None
+) -> DataFrame:
     chunk_bytes = above_bytes // _CHUNKS_PER_WHOLE_FILE + 1
-    chunks = materialize(_split_chunks(cut_into_chunks(spark, path, above_bytes, chunk_bytes)))
-    in_order = ordered_groups(chunks, ["file"], ["chunk"])
+    chunks = _split_chunks(cut_into_chunks(spark, path, above_bytes, chunk_bytes, only))
+    in_order = ordered_groups(materialize(chunks), ["file"], ["chunk"])
     return in_order.before(first_position=total(F.size("payloads"))).rows.drop("chunk")
 
 
@@ -86,5 +94,20 @@ def _split_chunks(chunks: DataFrame) -> DataFrame:
             "found": F.regexp_extract_all("text", F.lit(_element_pattern())),
         },
     )
-    payloads = F.when(F.col("expected") == F.size("found"), F.col("found")).otherwise(unparsable())
+    payloads = F.coalesce(
+        F.when(F.col("expected") == F.size("found"), F.col("found")),
+        F.when(F.col("expected").isNotNull(), _compact_elements(F.col("text"))),
+        unparsable(),
+    )
     return parsed.withColumn("payloads", payloads).drop("text", "expected", "found")
+
+
+def _compact_elements(text: Column) -> Column:
+    """The elements of an array as the JSON parser spells them, with their keys in order."""
+
+    def spelled(compact: Column, value: Column) -> Column:
+        quoted = F.when(json_type(value) == "string", F.to_json(value))
+        return F.coalesce(quoted, compact, F.lit("null"))
+
+    texts, values = parse_strict(text, "array<string>"), parse_strict(text, "array<variant>")
+    return F.zip_with(texts, values, spelled)

@@ -1,8 +1,15 @@
 """Which file a row came from, and where it stands there. Use these directly on a file scan."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from dialtone.sources import files
+
+
+def deep_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that also finds the files in subfolders, which Spark would skip silently."""
+    return spark.read.option("recursiveFileLookup", True)
+
 
 def row_in_partition() -> Column:
     """The row's number in its partition, from 0: the low 33 bits of Spark's increasing id."""
@@ -23,9 +30,12 @@ def storable_name(input_file: Column) -> Column:
     return F.when(is_plain, input_file).otherwise(F.concat(F.lit("@"), F.url_encode(input_file)))
 
 
-def delivered_name() -> Column:
-    """The name of the row's file, with :func:`storable_name` undone."""
+def delivered_name(spark: SparkSession, root: str) -> Column:
+    """The path of the row's file below the input ``root``, with :func:`storable_name` undone."""
+    depth = files.locate(spark, root)[1].depth() - files.is_file(spark, root)
+    above = rf"\A[^/]*+(?://[^/]*+)?+/(?:[^/]++/){{{depth}}}"
+    below = F.regexp_replace("_metadata.file_path", above, "")
     # Spark reports names as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
     decoded = F.when(name.startswith("@"), F.try_url_decode(F.substr(name, F.lit(2))))
     return F.coalesce(decoded, name)
