@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtone.functions.lists import reasons_text
-from dialtone.schema import CALL_FIELDS
+from dialtone.schema import CALL_FIELDS, QUARANTINE
 from dialtone.session import run_side_by_side
 from dialtone.sources import files
-from dialtone.sources.records import read_raw_records, unknown_keys
+from dialtone.sources.records import detect_layout, read_json_lines, read_raw_records, unknown_keys
+from dialtone.validation.fields import with_call_fields
 from dialtone.validation.outputs import IngestOutput
 from dialtone.validation.repair import repair_records
 from dialtone.validation.rules import has_faults
@@ -30,10 +31,15 @@ def run_repair(spark: SparkSession, source: str, output_folder: str) -> RepairOu
 
     Recovered records are saved in repaired form as a table that cleaning can read. The others go
     back into quarantine with their original text, and the reasons that still stand against them.
+
+    ``source`` may be a quarantine as ingest wrote it. The valid records beside it, and any that
+    were recovered there, then tell which calls need no recovery.
     """
     recovered_path = files.child(output_folder, "recovered_records")
     output = IngestOutput(spark, output_folder)
-    repaired = repair_records(read_raw_records(spark, source))
+    is_quarantine = detect_layout(spark, source) == "quarantine"
+    accepted = _accepted_beside(spark, source) if is_quarantine else None
+    repaired = repair_records(read_raw_records(spark, source), accepted)
 
     def write_recovered() -> None:
         recovered = repaired.where("recovered").select("seq", *CALL_FIELDS, unknown_keys())
@@ -42,7 +48,21 @@ def run_repair(spark: SparkSession, source: str, output_folder: str) -> RepairOu
 
     # A record that is sound now, yet was not needed, repeats another.
     verdicts = with_verdict(repaired, ~has_faults() & ~F.col("recovered"))
+    if is_quarantine:
+        # Rejects that are only duplicates have nothing to repair, and stay as they are.
+        others = read_json_lines(spark, source, QUARANTINE).join(repaired, "seq", "left_anti")
+        others = others.withColumn("is_valid", F.lit(False))
+        verdicts = verdicts.select(others.columns).union(others)
     run_side_by_side(spark, write_recovered, lambda: output.write_quarantine(verdicts))
     remaining = reasons_text("faults").alias("remaining_errors")
     report = repaired.select("seq", "call_id", "repaired_fields", remaining, "recovered")
     return RepairOutput(recovered_path, output.quarantine_path, report)
+
+
+def _accepted_beside(spark: SparkSession, quarantine: str) -> DataFrame:
+    folder = files.qualified(spark, quarantine).rpartition("/")[0]
+    valid = files.require(spark, IngestOutput(spark, folder).valid_path, "valid records")
+    ids = with_call_fields(read_raw_records(spark, valid), ["call_id"]).select("call_id")
+    if files.exists(spark, recovered := files.child(folder, "recovered_records")):
+        ids = ids.union(spark.read.parquet(recovered).select("call_id"))
+    return ids

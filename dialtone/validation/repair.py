@@ -15,11 +15,12 @@ from dialtone.validation.rules import has_faults, with_faults
 from dialtone.validation.verdicts import check_records
 
 
-def repair_records(raw: DataFrame) -> DataFrame:
+def repair_records(raw: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
     """The records with faults of their own, repaired where possible and checked again.
 
     Adds the repaired, typed call fields, ``repaired_fields``, the remaining ``faults`` and
     ``recovered``. A record is recovered if it is now the first good copy of a call that had none.
+    ``accepted`` may list each ``call_id`` that has a good copy outside ``raw``.
     """
     seen = materialize_table(
         check_records(raw).select(
@@ -33,11 +34,14 @@ def repair_records(raw: DataFrame) -> DataFrame:
             *faulty.columns, *typed_call_fields(), "repaired_fields", "faults"
         )
     )
+    good = seen.where(F.col("faulty").isNull()).select("call_id")
+    if accepted is not None:
+        good = good.union(accepted.select("call_id"))
     recovered = (
         repaired.where(~has_faults())
         .groupBy("call_id")
         .agg(F.min("seq").alias("seq"))
-        .join(seen.where(F.col("faulty").isNull()).select("call_id").distinct(), "call_id", "anti")
+        .join(good.distinct(), "call_id", "anti")
         .select("seq", F.lit(True).alias("recovered"))
     )
     return repaired.join(recovered, "seq", "left").fillna({"recovered": False})
