@@ -68,27 +68,35 @@ class FaultMonitor(LiveReport):
 
 
 class HourlyRates(LiveReport):
-    """Connect and callback rates per IST hour and language, from raw records in ``seq`` order."""
+    """Connect and callback rates per IST hour and language, from raw records in any order.
+
+    A call counts once: as its valid copy with the lowest ``seq`` in the first batch that has one.
+    """
 
     columns = """
         call_date date, call_hour int, language string,
         total_calls long, connected_calls long, callback_calls long,
-        connect_rate_pct double, callback_rate_pct double, last_seq long
+        connect_rate_pct double, callback_rate_pct double, last_batch long
     """
     key = ("call_date", "call_hour", "language")
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        # Unlike dropDuplicates, this keeps the first copy even among those of one batch.
         calls = with_calendar(with_ist_times(check_records(stream).where(~has_faults())))
         calls = calls.select("call_id", "seq", *self.key, "call_outcome")
-        return best_per_key(calls, ["call_id"], lowest_first("seq"))
+        arrivals = calls.groupBy("call_id").agg(F.count("*").alias("all_copies"))
+        return with_key_states(calls, arrivals)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A duplicate brings up its first copy again, and a replay its whole batch. Both lie at or
-        # below the highest seq that the report has counted.
-        stored = self.table.read()
-        counted = stored.agg(F.max("last_seq")).first()[0]
-        fresh = batch if counted is None else batch.where(F.col("seq") > counted)
+        with cached(batch):
+            stored = self.table.read()
+            if stored.where(F.col("last_batch") >= batch_id).isEmpty():
+                calls, arrivals = split_key_states(batch)
+                firsts = best_per_key(calls, ["call_id"], lowest_first("seq"), copies=F.count("*"))
+                # A call is new if this batch holds all the copies that have ever arrived.
+                fresh = firsts.join(arrivals, "call_id").where("copies = all_copies")
+                self._count(fresh, stored, batch_id)
+
+    def _count(self, fresh: DataFrame, stored: DataFrame, batch_id: int) -> None:
         counts = {
             "total_calls": F.lit(True),
             "connected_calls": is_connected(),
@@ -97,20 +105,20 @@ class HourlyRates(LiveReport):
         additions = fresh.select(
             *self.key,
             *[hit.cast("long").alias(name) for name, hit in counts.items()],
-            F.col("seq").alias("fresh_seq"),
+            F.lit(batch_id).alias("batch"),
         )
         sums = [F.sum(name).alias(name) for name in counts]
         self.table.upsert(
             additions.unionByName(stored, allowMissingColumns=True)
             .groupBy(*self.key)
-            .agg(*sums, F.max("fresh_seq").alias("last_seq"))
-            .where(F.col("last_seq").isNotNull())
+            .agg(*sums, F.max("batch").alias("last_batch"))
+            .where(F.col("last_batch").isNotNull())
             .withColumn("connect_rate_pct", rate_pct("connected_calls", "total_calls"))
             .withColumn("callback_rate_pct", rate_pct("callback_calls", "total_calls"))
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("last_seq")
+        return self.table.read().drop("last_batch")
 
 
 class AgentSessions(LiveReport):

@@ -70,6 +70,13 @@ def test_hourly_rates_count_each_call_once_however_late(spark, tmp_path):
     ]
 
 
+def test_hourly_rates_count_a_batch_that_comes_out_of_order(spark, tmp_path):
+    feed = Feed(spark, tmp_path, HourlyRates, CALL_LOGS)
+    feed.deliver(raw_rows([record()], first_seq=10))
+    earlier = raw_rows([record(call_id="A"), record(call_id="B"), record()])
+    assert [row[3] for row in feed.deliver(earlier, crash_after_storing=True)] == [3]
+
+
 def test_a_record_counts_in_four_windows_even_after_a_crash(spark, tmp_path):
     feed = Feed(spark, tmp_path, FaultMonitor, CALL_LOGS)
     feed.deliver(raw_rows([record(), record()]))
