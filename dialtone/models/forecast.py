@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from dialtone.session import materialize
 
 _WEEK = 7
-_MAX_WEEKLY_GROWTH = 0.1
 
 # A weekday's own hours count as much as the whole week's once it has seen this many calls.
 _PROFILE_PRIOR_CALLS = 5000
@@ -62,8 +61,7 @@ def _weekly_growth(history: DataFrame) -> float:
         F.regr_sxy("size", "weeks_back").alias("together"),
         F.regr_sxx("size", "weeks_back").alias("spread"),
     )
-    growth = per_weekday.agg(-F.try_divide(F.sum("together"), F.sum("spread"))).first()[0] or 0.0
-    return max(-_MAX_WEEKLY_GROWTH, min(growth, _MAX_WEEKLY_GROWTH))
+    return per_weekday.agg(-F.try_divide(F.sum("together"), F.sum("spread"))).first()[0] or 0.0
 
 
 def _spread_over_hours() -> Column:

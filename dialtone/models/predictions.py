@@ -1,5 +1,7 @@
 """Whether a call will connect, when to place it, and what the customer will promise."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,10 @@ _AMOUNT_FACTORS = (
 # Log amounts beyond this would overflow a double.
 _MAX_LOG_AMOUNT = 700.0
 
-# Customers are dialled from 08:00 until 21:00. A customer's habits are learnt per part of the day,
-# since few have enough calls to say anything about single hours.
-DAY_PARTS = ((8, 9, 10, 11), (12, 13, 14, 15, 16), (17, 18, 19, 20))
+# A customer's habits are learnt per part of the day, since few have enough calls to say anything
+# about single hours.
+DAYTIME = (range(8, 12), range(12, 17), range(17, 21))
+WHOLE_DAY = (*DAYTIME, range(21, 24), range(0, 8))
 
 
 def _clamp(value: Column | str, low: float, high: float) -> Column:
@@ -80,13 +83,16 @@ def estimate_amounts(calls: DataFrame, model_path: str) -> DataFrame:
     )
 
 
-def best_hours(calls: DataFrame, model_path: str) -> DataFrame:
+def best_hours(
+    calls: DataFrame, model_path: str, day_parts: Sequence[Sequence[int]] = WHOLE_DAY
+) -> DataFrame:
     """For each customer, the dialling hour with the best chance of connecting.
 
     The chance is the hour's overall rate, moved by how reachable the customer is, and by when they
     pick up. ``is_personal`` marks those whose own history outweighs the best hour for everyone.
+    Only hours within ``day_parts`` are recommended; pass ``DAYTIME`` to keep to 08:00 until 21:00.
     """
-    part_of_hour = {hour: part for part, hours in enumerate(DAY_PARTS) for hour in hours}
+    part_of_hour = {hour: part for part, hours in enumerate(day_parts) for hour in hours}
     day_part = F.get(F.lit([part_of_hour.get(hour, -1) for hour in range(24)]), "call_hour")
     calls = calls.withColumn("day_part", day_part)
     factors = [("call_hour",), ("customer_phone",), ("customer_phone", "day_part")]
@@ -95,9 +101,9 @@ def best_hours(calls: DataFrame, model_path: str) -> DataFrame:
 
     # Within a part of the day all customers rank the hours alike, so each part has one candidate.
     hour_effects = dict(model.effects_of("call_hour").where(day_part >= 0).collect())
-    tried_hours = [[hour for hour in hours if hour in hour_effects] for hours in DAY_PARTS]
+    tried_hours = [[hour for hour in hours if hour in hour_effects] for hours in day_parts]
     candidates = [max(hours, key=hour_effects.get) for hours in tried_hours if hours]
-    best_for_all = max(candidates, key=hour_effects.get, default=DAY_PARTS[0][0])
+    best_for_all = max(candidates, key=hour_effects.get, default=day_parts[0][0])
 
     options = (
         calls.groupBy("customer_phone")

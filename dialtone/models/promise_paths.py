@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 
 from dialtone.analytics.customers import call_histories
 from dialtone.operators.ordered import closest
-from dialtone.session import materialize, materialize_table
+from dialtone.session import materialize
 
 _SUCCESS, _FAILURE = "PTP", "DNC"
 
-# Validation allows seven codes, and so 56 kinds of move. Tables that bypassed it may have more.
-_MAX_DIRECT_MOVES = 1000
-_TOLERANCE = 1e-12
+# Validation allows seven codes. Far more than that are no codes, and are refused.
+_MAX_CODES = 1000
 
 
-def promise_chances(calls: DataFrame, max_direct_moves: int = _MAX_DIRECT_MOVES) -> DataFrame:
+def promise_chances(calls: DataFrame) -> DataFrame:
     """Per disposition code, its calls and the chance of reaching PTP before DNC or the last call.
 
     Moves between codes are counted over every customer's sequence of calls.
@@ -27,10 +26,10 @@ def promise_chances(calls: DataFrame, max_direct_moves: int = _MAX_DIRECT_MOVES)
         .count()
     )
     codes = moves.groupBy("disposition_code").agg(F.sum("count").alias("calls"))
-    few_moves = moves.take(max_direct_moves + 1)
-    if len(few_moves) > max_direct_moves:
-        return _iterate(moves, codes)
-    chances = F.create_map(*[F.lit(item) for entry in _solve(few_moves).items() for item in entry])
+    if codes.count() > _MAX_CODES:
+        raise ValueError(f"Over {_MAX_CODES} disposition codes: validate the calls first.")
+    solved = _solve(moves.collect())
+    chances = F.create_map(*[F.lit(item) for entry in solved.items() for item in entry])
     return codes.withColumn("reach_ptp", chances[F.col("disposition_code")])
 
 
@@ -48,18 +47,3 @@ def _solve(moves: list[Row]) -> dict[str, float]:
         system[index[final]] = identity[index[final]]
     chances = np.linalg.solve(system, identity[index[_SUCCESS]]).clip(0, 1)
     return {**dict(zip(codes, chances.tolist())), _SUCCESS: 1.0, _FAILURE: 0.0}
-
-
-def _iterate(moves: DataFrame, codes: DataFrame) -> DataFrame:
-    """Reach the same solution on the cluster, looking one move further ahead with each join."""
-    code = F.col("disposition_code")
-    state = codes.withColumn("reach_ptp", (code == _SUCCESS).cast("double"))
-    while True:
-        ahead = moves.join(state.select(code.alias("next_code"), "reach_ptp"), "next_code", "left")
-        chance = F.sum(F.col("count") * F.zeroifnull("reach_ptp")) / F.sum("count")
-        chance = F.when(code == _SUCCESS, 1.0).when(code == _FAILURE, 0.0).otherwise(chance)
-        step = ahead.groupBy(code).agg(chance.alias("chance"))
-        step = materialize_table(step.join(state, "disposition_code"))
-        state = step.select(code, "calls", F.col("chance").alias("reach_ptp"))
-        if step.where(F.col("chance") - F.col("reach_ptp") > _TOLERANCE).isEmpty():
-            return state

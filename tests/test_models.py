@@ -67,15 +67,14 @@ def test_promise_chances_equal_a_long_walk(spark, awkward_data, like_a_cluster):
     assert {code: count for code, count, _ in found} == dict(calls.disposition_code.value_counts())
 
 
-@pytest.mark.parametrize("max_direct_moves", [1000, 0])
-def test_promise_chances_by_hand(spark, max_direct_moves):
+def test_promise_chances_by_hand(spark):
     paths = [["BUSY", "NI", "PTP"], ["BUSY", "DNC", "PTP"], ["NI"], ["WN", "WN"]]
     calls = [
         call(f"C{phone}{n}", n, customer_phone=str(phone), disposition_code=code)
         for phone, path in enumerate(paths)
         for n, code in enumerate(path)
     ]
-    found = promise_paths.promise_chances(calls_frame(spark, calls), max_direct_moves).drop("calls")
+    found = promise_paths.promise_chances(calls_frame(spark, calls)).drop("calls")
     expected = {"BUSY": 0.25, "NI": 0.5, "PTP": 1, "DNC": 0, "WN": 0}
     assert dict(tuples(found)) == pytest.approx(expected)
 
@@ -151,7 +150,7 @@ def test_customers_with_a_habit_get_their_own_hour(spark, tmp_path):
                 outcome = "connected" if draw.random() < chance else "no_answer"
                 details = {"customer_phone": str(phone), "call_outcome": outcome}
                 calls.append(call(f"C{len(calls)}", start, **details))
-    advice = predictions.best_hours(calls_frame(spark, calls), str(tmp_path))
+    advice = predictions.best_hours(calls_frame(spark, calls), str(tmp_path), predictions.DAYTIME)
     found = by_key(advice, "customer_phone")
     assert {phone: (row["best_hour"], row["is_personal"]) for phone, row in found.items()} == {
         "new": (19, False),
@@ -159,6 +158,15 @@ def test_customers_with_a_habit_get_their_own_hour(spark, tmp_path):
     }
 
 
+def test_any_hour_of_the_day_can_be_the_best(spark, tmp_path):
+    calls = [
+        call(f"C{hour}-{day}", MONDAY.replace(hour=hour) + timedelta(day), call_outcome=outcome)
+        for hour, outcome in {9: "no_answer", 19: "no_answer", 22: "connected"}.items()
+        for day in range(20)
+    ]
+    assert predictions.best_hours(calls_frame(spark, calls), str(tmp_path)).first().best_hour == 22
+
+
 def test_later_calls_connect_more_often_at_the_recommended_hour(spark, medium_data, tmp_path):
     calls, history = stored_calls(medium_data), read_calls(spark, medium_data)
     advice = predictions.best_hours(history.where(~newest_days(history, 21)), str(tmp_path))
@@ -203,9 +211,10 @@ def test_the_forecast_beats_last_week_and_ignores_held_out_counts(spark, medium_
     assert again == pytest.approx({cell: guess for cell, (_, guess) in found.items()})
 
 
-def test_the_forecast_follows_a_trend_and_overlooks_a_holiday(spark):
+@pytest.mark.parametrize("growth", [1.08, 1.3])
+def test_the_forecast_follows_a_trend_and_overlooks_a_holiday(spark, growth):
     def volume(day: int) -> int:
-        return round((40 if day % 7 > 4 else 100) * 1.08 ** (day // 7))
+        return round((40 if day % 7 > 4 else 100) * growth ** (day // 7))
 
     calls = [
         call(f"C{day}-{n}", 1440 * day + 60 * (n % 4 == 0))
