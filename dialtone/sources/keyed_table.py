@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from dialtone.operators.ranking import best_per_key
 from dialtone.session import run_side_by_side
-from dialtone.sources.table_folder import TableFolder, Version, data_id
+from dialtone.sources.table_folder import TableFolder, Version, data_id, file_in_folder
 
 # Changes up to this size are broadcast, so neither merging nor reading them shuffles the table.
 SMALL_CHANGES_BYTES = 8 << 20
@@ -144,7 +144,8 @@ class KeyedTable:
     def _find_touched_files(self, version: Version) -> tuple[set[str], dict[str, list[str]]]:
         """The files that a merge must rewrite, and the base without them. Reads only the key."""
         about_file = ["file_path", "file_name", "file_size"]
-        stored = self._base_rows(version, [*self.key, *[f"_metadata.{f}" for f in about_file]])
+        described = ["_metadata.file_path", file_in_folder(), "_metadata.file_size"]
+        stored = self._base_rows(version, [*self.key, *described])
         replaced = stored.join(self._changed_keys(version.changes), list(self.key), "left_semi")
         hit_files, all_files = run_side_by_side(
             self.spark,
@@ -163,10 +164,10 @@ class KeyedTable:
         }
 
     def _base_rows(
-        self, version: Version, columns: list[str] | None = None, only: set[str] | None = None
+        self, version: Version, columns: list | None = None, only: set[str] | None = None
     ) -> DataFrame:
         """The merged rows, or those of ``only`` some files. Spark never opens the other files."""
-        name = F.col("_metadata.file_name")
+        name = file_in_folder()
         rewritten = {file for files in version.base.values() for file in files}
         # Parquet that was taken over may be partitioned, and then needs a scan of its own.
         groups = [[f] for f in version.base if not data_id(f)] + [[*filter(data_id, version.base)]]

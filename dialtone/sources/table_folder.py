@@ -15,7 +15,8 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialtone.sources import files
 
@@ -42,6 +43,12 @@ def data_id(path: str) -> str | None:
     return match and match[1]
 
 
+def file_in_folder() -> Column:
+    """A scanned row's ``file_name`` with its partition folders, across which bare names repeat."""
+    below = F.regexp_extract("_metadata.file_path", r"/((?:[^/=]++=[^/]*+/)*+[^/]++)\z", 1)
+    return below.alias("file_name")
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """The files of the table at ``path``. Plain Parquet found there counts as its first version."""
