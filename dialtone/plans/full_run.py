@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dialtone.cleaning.enrich import enrich
 from dialtone.loading.conform import audit_rows
@@ -39,7 +40,10 @@ def run_all(source: str, warehouse: Warehouse, output_folder: str) -> dict[str,
         accepted = verdicts.where("is_valid").select("seq", *CALL_FIELDS)
         return warehouse.calls.prepare_upsert(enrich(best_per_key(accepted, ["call_id"], "seq")))
 
-    with cached(validate(read_raw_records(spark, source))) as verdicts:
+    # Only the quarantine needs a record's text.
+    payload = F.when(~F.col("is_valid"), F.col("payload")).alias("payload")
+    needed = ["seq", "input_file", *CALL_FIELDS, "is_valid", "validation_errors", payload]
+    with cached(validate(read_raw_records(spark, source)).select(needed)) as verdicts:
         steps = [partial(step, verdicts) for step in (output.write_quarantine, log_runs, clean)]
         _, audit, calls = run_side_by_side(spark, *steps)
     calls.commit()
