@@ -122,7 +122,7 @@ BASE_KINDS = (
     Kind(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        hint=r"\+",
+        hint=r"\+[0-9]",
         cues=_PHONE_CUES,
         check=lambda match: F.length(digits_of(match)).between(9, 15),
         usual=r"^\+[0-9]{1,3}(?:[ .-]\(?[0-9]{1,8}\)?){2,5}$",
@@ -180,7 +180,7 @@ FURTHER_KINDS = (
         "name",
         rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{any_word('Dear Frau Herr Mme Mr Mrs Ms')})"
         rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,3}}",
-        hint=r" \p{Lu}",
+        hint=r" (?<![.!?] )\p{Lu}",
         cues="dear dr frau herr madame mme monsieur mr mrs ms name señor señora signed",
         known=any_word(_GIVEN_NAMES) + " ",
         public=any_word(_ORGANISATION_WORDS + _STREET_TYPES),

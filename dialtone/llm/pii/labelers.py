@@ -13,6 +13,7 @@ from dialtone.llm.expressions import let, running
 from dialtone.llm.pii.kinds import BASE_KINDS, KINDS, Kind, any_word, digits_of
 
 _CONTEXT_CHARACTERS = 24
+_DIGIT = "[0-9]"
 
 # Brackets every match. Where a text holds it, it is first swapped for another control character.
 _MARK, _MARK_STAND_IN = "\x00", "\x01"
@@ -82,8 +83,13 @@ def candidates(text: Column) -> Column:
     """
 
     def of_all_kinds(unmarked: Column) -> Column:
-        found = [_candidates_of(unmarked, number, kind) for number, kind in enumerate(KINDS)]
-        return F.sort_array(F.concat(*found))
+        numeric, others = [], []
+        for number, kind in enumerate(KINDS):
+            found = _candidates_of(unmarked, number, kind)
+            (numeric if _DIGIT in kind.hint else others).append(found)
+        # One scan rules out all the kinds that need a digit.
+        with_digits = F.when(unmarked.rlike(_DIGIT), F.concat(*numeric)).otherwise(F.array())
+        return F.sort_array(F.concat(with_digits, *others))
 
     return let(F.replace(text, F.lit(_MARK), F.lit(_MARK_STAND_IN)), of_all_kinds)
 
