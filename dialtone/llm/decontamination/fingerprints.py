@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -66,19 +67,51 @@ def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ (hashes >> 32)
 
 
-class Windows:
-    """Running sums of the votes on all 64 bits, from which any window's SimHash is one step."""
+def window_fingerprints(
+    words: np.ndarray, sizes: Iterable[int]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each size that fits into ``words``, ascending, with the SimHash of every such window.
 
-    def __init__(self, words: np.ndarray):
-        features = np.concatenate([[np.uint64(0)], shingle_hashes(words, _FEATURE_WORDS)])
-        lane = np.int16 if len(features) < 1 << 14 else np.int32
-        # Several narrow counters are summed as one wide number; none can carry into the next.
-        bits = np.unpackbits(features.view(np.uint8)).astype(lane).reshape(-1, 64)
-        self._leads = np.cumsum(bits.view(np.uint64), axis=0).view(lane)
-        self._leads *= 2
-        self._leads -= np.arange(len(features), dtype=lane)[:, None]
-
-    def fingerprints(self, window_words: int, count: int) -> np.ndarray:
-        """The SimHash of the first ``count`` windows of that many words, or of all there are."""
-        after = self._leads[window_words - _FEATURE_WORDS + 1 :][:count]
-        return np.packbits(after > self._leads[: len(after)], bitorder="little").view(np.uint64)
+    The votes are counted in bit planes: plane ``p`` holds bit ``p`` of a window's 64 counters, so
+    one operation serves them all. Each size adds just its further words to the size before.
+    """
+    features = shingle_hashes(words, _FEATURE_WORDS)
+    votes, counted = [], 0
+    for size in sorted(size for size in set(sizes) if size <= len(words)):
+        voters = size - _FEATURE_WORDS + 1
+        further = _votes(features[counted:], voters - counted)
+        votes, counted = _added(votes, further, voters), voters
+        yield size, _exceeds(votes, voters // 2)
+
+
+def _votes(features: np.ndarray, voters: int) -> list[np.ndarray]:
+    """The bit planes of how often each bit is set, for every run of so many features."""
+    if voters == 1:
+        return [features]
+    half = _votes(features, voters // 2)
+    votes = _added(half, [plane[voters // 2 :] for plane in half], voters)
+    return _added(votes, [features[voters - 1 :]], voters) if voters % 2 else votes
+
+
+def _added(first: list[np.ndarray], second: list[np.ndarray], most: int) -> list[np.ndarray]:
+    """Binary addition of bit planes for the windows of ``second``, where no sum is over ``most``."""
+    windows, total, carry = len(second[0]), [], []
+    for place in range(most.bit_length()):
+        digits = [planes[place][:windows] for planes in (first, second) if place < len(planes)]
+        digit, *others = digits + carry
+        carry = []
+        for other in others:
+            overflow = digit & other
+            digit, carry = digit ^ other, [carry[0] | overflow if carry else overflow]
+        total.append(digit)
+    return total
+
+
+def _exceeds(planes: list[np.ndarray], limit: int) -> np.ndarray:
+    """A bit for each counter that is above ``limit``, compared from the lowest plane up."""
+    least = limit + 1
+    lowest = (least & -least).bit_length() - 1
+    reaches = planes[lowest]
+    for place in range(lowest + 1, len(planes)):
+        reaches = reaches & planes[place] if least >> place & 1 else reaches | planes[place]
+    return reaches

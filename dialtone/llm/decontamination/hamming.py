@@ -20,34 +20,59 @@ def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
+def _keys(fingerprints: np.ndarray) -> np.ndarray:
+    """Per fingerprint, the value of each block with the block's number above it."""
+    return _blocks(fingerprints).T + np.arange(_BLOCKS, dtype=np.uint32) * _BLOCK_VALUES
+
+
+def _distances_to_nearest(block: np.ndarray) -> np.ndarray:
+    """For every 16-bit value, the fewest bits in which it differs from one of ``block``."""
+    distances = np.full(_BLOCK_VALUES, 16, np.uint8)
+    distances[block] = 0
+    for _ in range(2):
+        for bit in range(8, 16):
+            halves = distances.reshape(-1, 2, 1 << bit)
+            np.minimum(halves, halves[:, ::-1] + 1, out=halves)
+        # Swapping the two bytes lets the low bits, too, be worked on in long runs.
+        distances = distances.reshape(256, 256).T.ravel()
+    return distances
+
+
 class HammingIndex:
     """Finds every stored 64-bit fingerprint within ``radius`` bits of a probe.
 
     Of their four 16-bit blocks, one differs in at most ``radius // 4`` bits. Each stored block is
-    listed under all values that near, so a probe needs just four exact lookups.
+    listed under all values that near, so a probe needs just four exact lookups. Each block also
+    knows how far any value is from its nearest. These distances add up to a lower bound, and only
+    probes whose bound is within the radius have to open the lists.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        self._tables = []
+        self._nearest = [_distances_to_nearest(block) for block in _blocks(fingerprints)]
         flips = _flips(radius // _BLOCKS)
-        for block in _blocks(fingerprints):
-            values = (block[:, None] ^ flips).ravel()
-            order = np.argsort(values, kind="stable")
-            is_listed = np.zeros(_BLOCK_VALUES, bool)
-            is_listed[values] = True
-            self._tables.append((is_listed, values[order], (order // len(flips)).astype(np.int32)))
+        keys = (_keys(fingerprints)[:, :, None] ^ flips).ravel()
+        order = np.argsort(keys, kind="stable")
+        self._keys, self._owners = keys[order], (order // (_BLOCKS * len(flips))).astype(np.int32)
 
     def search(self, probes: np.ndarray) -> list[tuple[int, int, int]]:
         """All ``(probe, stored, distance)`` within the radius, by position and in order."""
-        found = set()
-        for block, (is_listed, values, owners) in zip(_blocks(probes), self._tables):
-            hits = np.flatnonzero(is_listed.take(block))
-            first = values.searchsorted(block[hits])
-            counts = values.searchsorted(block[hits], side="right") - first
-            probe = hits.repeat(counts)
-            stored = owners[first.repeat(counts) + places_in_runs(counts)]
-            distance = np.bitwise_count(probes[probe] ^ self._fingerprints[stored])
-            if (near := distance <= self._radius).any():
-                found.update(zip(*[part[near].tolist() for part in (probe, stored, distance)]))
-        return sorted(found)
+        hopeful = self._within_bound(probes)
+        if not len(hopeful):
+            return []
+        keys = _keys(probes[hopeful]).ravel()
+        first = self._keys.searchsorted(keys)
+        counts = self._keys.searchsorted(keys, side="right") - first
+        probe = hopeful.repeat(_BLOCKS).repeat(counts)
+        stored = self._owners[first.repeat(counts) + places_in_runs(counts)]
+        distance = np.bitwise_count(probes[probe] ^ self._fingerprints[stored])
+        near = distance <= self._radius
+        return sorted(set(zip(*[part[near].tolist() for part in (probe, stored, distance)])))
+
+    def _within_bound(self, probes: np.ndarray) -> np.ndarray:
+        *leading, last = _blocks(probes)
+        bound = np.zeros(len(probes), np.uint8)
+        for nearest, block in zip(self._nearest, leading):
+            bound += nearest.take(block, mode="wrap")
+        hopeful = np.flatnonzero(bound <= self._radius)
+        return hopeful[bound[hopeful] + self._nearest[-1].take(last[hopeful]) <= self._radius]

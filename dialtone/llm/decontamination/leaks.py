@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from dialtone.llm.decontamination.fingerprints import Windows, shingle_hashes, word_hashes
+from dialtone.llm.decontamination.fingerprints import (
+    shingle_hashes,
+    window_fingerprints,
+    word_hashes,
+)
 from dialtone.llm.decontamination.hamming import HammingIndex
 from dialtone.llm.frames import (
     document_identity,
@@ -33,7 +37,7 @@ from dialtone.llm.frames import (
 from dialtone.llm.workers import in_bunches, ship_library
 from dialtone.session import materialize_table
 
-# So many windows are fingerprinted at once, which keeps their running sums in the CPU's cache.
+# So many windows are fingerprinted at once, which keeps their counters in the CPU's cache.
 _WINDOWS_AT_ONCE = 12_000
 _WORDS_AT_ONCE = 1 << 18
 
@@ -163,7 +167,8 @@ class _Block:
                 continue
             shingles = Counter(_shingles(words, search.shingle_words))
             self._items[len(words)].append(_Item(row["item_id"], shingles, dict(row["weights"])))
-            fingerprints[len(words)].append(Windows(words).fingerprints(len(words), 1))
+            [(size, fingerprint)] = window_fingerprints(words, [len(words)])
+            fingerprints[size].append(fingerprint)
         self._indexes = {
             size: HammingIndex(np.concatenate(of_size), search.radius)
             for size, of_size in fingerprints.items()
@@ -194,9 +199,9 @@ class _Block:
         longest = max(self._indexes, default=0)
         step = max(_WINDOWS_AT_ONCE, longest)
         for first in range(0, len(words), step):
-            windows = Windows(words[first : first + step + longest])
-            for size, index in self._indexes.items():
-                for window, number, distance in index.search(windows.fingerprints(size, step)):
+            stretch = words[first : first + step + longest]
+            for size, fingerprints in window_fingerprints(stretch, self._indexes):
+                for window, number, distance in self._indexes[size].search(fingerprints[:step]):
                     yield first + window, size, number, distance
 
 

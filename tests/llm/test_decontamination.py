@@ -7,7 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from dialtone.llm.decontamination.fingerprints import Windows, shingle_hashes, word_hashes
+from dialtone.llm.decontamination.fingerprints import (
+    shingle_hashes,
+    window_fingerprints,
+    word_hashes,
+)
 from dialtone.llm.decontamination.hamming import HammingIndex
 from dialtone.llm.decontamination.leaks import LeakSearch, drop_contaminated, find_leaks
 from dialtone.llm.queries import benchmark_leaks
@@ -67,7 +71,7 @@ LEAKS = [(1, 1), (1, 1), (2, 1), (3, 2), (4, 3), (5, 4), (6, 6), (7, 1), (7, 2),
 
 def plain_simhash(hashed_words: np.ndarray) -> int:
     features = shingle_hashes(hashed_words, 2)
-    bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
+    bits = np.unpackbits(features.view(np.uint8), bitorder="little").reshape(-1, 64)
     return int(np.packbits(2 * bits.sum(0) > len(bits), bitorder="little").view(np.uint64)[0])
 
 
@@ -75,7 +79,17 @@ def plain_simhash(hashed_words: np.ndarray) -> int:
 def test_window_fingerprints_equal_those_taken_one_by_one(count, size):
     hashed = word_hashes(prose(count, 0))
     wanted = [plain_simhash(hashed[start : start + size]) for start in range(count - size + 1)]
-    assert Windows(hashed).fingerprints(size, count).tolist() == wanted
+    assert dict(window_fingerprints(hashed, [size]))[size].tolist() == wanted
+
+
+@pytest.mark.parametrize("text", [prose(140, 1), "same " * 140], ids=["prose", "unanimous"])
+def test_sizes_that_build_on_each_other_give_the_same_fingerprints(text):
+    hashed, sizes = word_hashes(text), [*range(2, 20), 31, 32, 33, 64, 65, 66, 129, 140]
+    found = dict(window_fingerprints(hashed, [141, *reversed(sizes)]))
+    assert list(found) == sizes
+    for size, fingerprints in found.items():
+        windows = [hashed[start : start + size] for start in range(len(hashed) - size + 1)]
+        assert fingerprints.tolist() == list(map(plain_simhash, windows))
 
 
 @pytest.mark.parametrize("radius", [0, 3, 4, 11, 13])
