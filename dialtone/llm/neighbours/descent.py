@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ from dialtone.llm.neighbours.iteration import (
 from dialtone.llm.workers import as_lists, as_matrix, places_in_runs, ship_library
 from dialtone.operators.ranking import top_per_group
 
-_GRAPH = "node long, neighbours array<struct<node: long, score: double, fresh: boolean>>"
+# An edge is twice the node that it leads to, plus 1 while it is fresh. Arrays of plain numbers
+# pass through Arrow and shuffles several times faster than arrays of structs.
+_GRAPH = "node long, edges array<long>, scores array<double>"
 
 # One neighbourhood offers each of its members only the best few of the others.
 _OFFERS_PER_MEMBER = 6
@@ -44,52 +47,56 @@ def descend(
     with prompt_shuffle_cleanup(spark):
         for number in range(max_passes):
             hoods = _neighbourhoods(graph, degree, number).select("*", block)
-            to_beat = F.coalesce(F.get("neighbours.score", degree - 1), F.lit(float("-inf")))
+            to_beat = F.coalesce(F.get("scores", degree - 1), F.lit(float("-inf")))
             members = nodes.join(graph.select("node", to_beat.alias("to_beat")), "node")
-            fetched = fetch(hoods, F.col("members.node"), members)
+            fetched = fetch(hoods, F.transform("edges", _end_of), members)
             offers = per_block(hoods, fetched, partial(_compare, degree=degree), _GRAPH)
-            known = F.transform("neighbours", lambda edge: edge.withField("fresh", F.lit(False)))
-            edges = graph.withColumn("neighbours", known).union(offers).select("*", block)
+            known = F.transform("edges", lambda edge: 2 * _end_of(edge))
+            edges = graph.withColumn("edges", known).union(offers).select("*", block)
             graph = steps.store(
                 edges.groupBy("block").applyInArrow(lambda edges: _merge(edges, degree), _GRAPH)
             )
-            renewed = F.size(F.filter("neighbours.fresh", lambda fresh: fresh))
+            renewed = F.size(F.filter("edges", lambda edge: edge % 2 == 1))
             if (graph.agg(F.sum(renewed)).first()[0] or 0) <= settled * size * degree:
                 break
-    return graph
+
+    def neighbour(edge: Column, score: Column) -> Column:
+        return F.struct(_end_of(edge).alias("node"), score.alias("score"))
+
+    return graph.select("node", F.zip_with("edges", "scores", neighbour).alias("neighbours"))
+
+
+def _end_of(edge: Column) -> Column:
+    return F.shiftright(edge, 1)
 
 
 def _random_graph(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     def edge(draw: Column) -> Column:
-        return F.struct(
-            F.pmod(F.xxhash64("node", draw), F.lit(max(size, 1))).alias("node"),
-            F.lit(float("-inf")).alias("score"),
-            F.lit(True).alias("fresh"),
-        )
+        return 2 * F.pmod(F.xxhash64("node", draw), F.lit(max(size, 1))) + 1
 
-    draws = F.sequence(F.lit(1), F.lit(degree))
-    numbers = nodes.sparkSession.range(size).toDF("node")
-    return numbers.withColumn("neighbours", F.transform(draws, edge))
+    edges = F.transform(F.sequence(F.lit(1), F.lit(degree)), edge).alias("edges")
+    scores = F.array_repeat(F.lit(float("-inf")), degree).alias("scores")
+    return nodes.sparkSession.range(size).toDF("node").select("node", edges, scores)
 
 
 def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
-    """Two rows of ``members`` per node: itself and its neighbours, and some that point to it."""
-    itself = F.struct("node", F.lit(False).alias("fresh"))
-    outgoing = F.transform("neighbours", lambda edge: edge.dropFields("score"))
-    edges = graph.select(F.col("node").alias("source"), F.inline(outgoing))
-    drawn = top_per_group(edges, ["node"], [F.xxhash64(F.lit(seed), "source", "node")], degree)
-    incoming = F.collect_list(F.struct(F.col("source").alias("node"), "fresh"))
-    return graph.select("node", F.array_append(outgoing, itself).alias("members")).union(
-        drawn.groupBy("node").agg(incoming)
+    """Two rows of ``edges`` per node: to itself and its neighbours, and to some that point to it."""
+    edge = F.col("edge")
+    turned = graph.select(F.col("node").alias("source"), F.explode("edges").alias("edge")).select(
+        _end_of(edge).alias("node"), (2 * F.col("source") + edge % 2).alias("edge")
     )
+    ticket = F.xxhash64(F.lit(seed), _end_of(edge), "node")
+    drawn = top_per_group(turned, ["node"], [ticket], degree)
+    outgoing = F.array_append("edges", 2 * F.col("node")).alias("edges")
+    return graph.select("node", outgoing).union(drawn.groupBy("node").agg(F.collect_list(edge)))
 
 
-def _flat(rows: pa.Table, column: str, *fields: str) -> list[np.ndarray]:
-    """A list column as flat arrays: the ``node`` that each element belongs to, then its fields."""
-    lists = rows[column].combine_chunks()
+def _flat(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of the rows' edges: the node that has it, where it leads, and whether it is fresh."""
+    lists = rows["edges"].combine_chunks()
+    edges = lists.flatten().to_numpy()
     owners = rows["node"].to_numpy().repeat(lists.value_lengths().to_numpy())
-    elements = lists.flatten()
-    return [owners, *[elements.field(name).to_numpy(zero_copy_only=False) for name in fields]]
+    return owners, edges >> 1, edges & 1 > 0
 
 
 def _compare(hoods: pa.Table, members: pa.Table, degree: int) -> pa.Table:
@@ -98,29 +105,47 @@ def _compare(hoods: pa.Table, members: pa.Table, degree: int) -> pa.Table:
     ids, vectors = members["node"].to_numpy(), as_matrix(members["vector"])
     seats, is_fresh = _seat_members(hoods, ids)
     to_beat = np.where(seats < 0, np.inf, members["to_beat"].to_numpy()[seats])
-    is_other = ~np.eye(seats.shape[1], dtype=bool)
-    cut = max(0, seats.shape[1] - _OFFERS_PER_MEMBER)
 
-    offers = []
+    # Neighbourhoods of like size go together, so that few empty seats are compared.
+    sizes, offers = (seats >= 0).sum(axis=1), []
+    by_size = sizes.argsort()
     for first in range(0, len(seats), _NEIGHBOURHOODS_AT_ONCE):
-        some = slice(first, first + _NEIGHBOURHOODS_AT_ONCE)
-        seated, fresh = seats[some], is_fresh[some]
-        points = vectors[seated].astype(np.float64)
-        scores = points @ points.transpose(0, 2, 1)
-        useful = (fresh[:, :, None] | fresh[:, None]) & (seated >= 0)[:, None] & is_other
-        useful &= scores > to_beat[some, :, None]
-        useful &= scores >= np.sort(np.where(useful, scores, -np.inf))[:, :, cut, None]
-        hood, taker, offered = np.unravel_index(np.flatnonzero(useful), useful.shape)
-        offers.append((seated[hood, taker], seated[hood, offered], scores[hood, taker, offered]))
+        rows = by_size[first : first + _NEIGHBOURHOODS_AT_ONCE]
+        some = rows, slice(sizes[rows[-1]])
+        offers.append(_offers(vectors, seats[some], is_fresh[some], to_beat[some]))
     takers, offered, scores = map(np.concatenate, zip(*offers))
     return _best_edges(ids, takers, offered, scores, np.ones(len(scores), bool), degree)
 
 
+def _offers(
+    vectors: np.ndarray, seated: np.ndarray, fresh: np.ndarray, to_beat: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Who in some neighbourhoods is offered whom, and with what score."""
+    width = seated.shape[1]
+    points = vectors[seated].astype(np.float64)
+    scores = points @ points.transpose(0, 2, 1)
+    useful = (fresh[:, :, None] | fresh[:, None]) & (seated >= 0)[:, None]
+    useful &= (scores > to_beat[:, :, None]) & ~np.eye(width, dtype=bool)
+
+    takers = np.flatnonzero(useful.any(axis=2))
+    scores, useful = scores.reshape(-1, width)[takers], useful.reshape(-1, width)[takers]
+    cut = max(0, width - _OFFERS_PER_MEMBER)
+    useful &= scores >= np.sort(np.where(useful, scores, -np.inf))[:, cut, None]
+    taker, offered = np.divmod(np.flatnonzero(useful), width)
+    hood, seat = np.divmod(takers[taker], width)
+    return seated[hood, seat], seated[hood, offered], scores[taker, offered]
+
+
+def _places(ids: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Where each of ``nodes`` stands in ``ids``."""
+    return pc.index_in(nodes, pa.array(ids)).to_numpy().astype(np.int64)
+
+
 def _seat_members(hoods: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row per neighbourhood of its members' places in ``ids``, or -1, and who is fresh."""
-    centres, members, fresh = _flat(hoods, "members", "node", "fresh")
+    centres, members, fresh = _flat(hoods)
     pairs, pair = np.unique(
-        ids.searchsorted(centres) * len(ids) + ids.searchsorted(members), return_inverse=True
+        _places(ids, centres) * len(ids) + _places(ids, members), return_inverse=True
     )
     sizes = np.unique(pairs // len(ids), return_counts=True)[1]
     is_taken = np.arange(sizes.max()) < sizes[:, None]
@@ -130,9 +155,10 @@ def _seat_members(hoods: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _merge(edges: pa.Table, degree: int) -> pa.Table:
-    owners, others, scores, fresh = _flat(edges, "neighbours", "node", "score", "fresh")
-    ids, places = np.unique(np.stack([owners, others]), return_inverse=True)
-    return _best_edges(ids, *places, scores, fresh, degree)
+    owners, others, fresh = _flat(edges)
+    scores = edges["scores"].combine_chunks().flatten().to_numpy()
+    ids = np.sort(pc.unique(np.concatenate([owners, others])).to_numpy())
+    return _best_edges(ids, _places(ids, owners), _places(ids, others), scores, fresh, degree)
 
 
 def _best_edges(
@@ -155,7 +181,6 @@ def _best_edges(
     ranked = by_score[np.sort(owners[by_score] * count + np.arange(count)) % count]
     present, sizes = np.unique(owners, return_counts=True)
     best = ranked[places_in_runs(sizes) < degree]
-    edges = pa.StructArray.from_arrays(
-        [ids[others[best]], scores[best], fresh[best]], ["node", "score", "fresh"]
-    )
-    return pa.table({"node": ids[present], "neighbours": as_lists(edges, sizes.clip(max=degree))})
+    kept = sizes.clip(max=degree)
+    edges = as_lists(2 * ids[others[best]] + fresh[best], kept)
+    return pa.table({"node": ids[present], "edges": edges, "scores": as_lists(scores[best], kept)})
