@@ -1,9 +1,10 @@
 """A Parquet table with a unique key.
 
-Parquet has no ``MERGE``, so an upsert is an anti join and a union over the files that it touches.
+Parquet has no ``MERGE``. Rows with new keys are appended. Corrections are scattered over nearly all
+files, so they wait beside the table, and are applied by an anti join and a union when it is read,
+until there are enough of them to pay for a rewrite.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialtone.operators.ranking import best_per_key
-from dialtone.session import run_side_by_side
-from dialtone.sources.table_folder import TableFolder, Version, data_id, file_in_folder
+from dialtone.sources.table_folder import TableFolder, Version, data_id, scanned_data_id
 
 # Changes up to this size are broadcast, so neither merging nor reading them shuffles the table.
 SMALL_CHANGES_BYTES = 8 << 20
@@ -40,10 +40,11 @@ class PreparedUpsert:
 class KeyedTable:
     """The table at ``path``, whose rows are unique by ``key``.
 
-    ``cluster_by``        groups the rows of large rewrites, so old rows settle in their own files
-    ``deleted_when``      a SQL condition: upserting a row that meets it removes its key
-    ``pending_bytes``     how much of frequent, small upserts may wait and be merged when read
-    ``small_file_bytes``  files below this size are swept up by every merge
+    ``cluster_by``          groups the rows of large rewrites, so that scans can skip files
+    ``deleted_when``        a SQL condition: upserting a row that meets it removes its key
+    ``pending_bytes``       upserts up to this size may wait without a look at the table
+    ``pending_share``       the share of the table's size at which waiting corrections are merged
+    ``small_folder_bytes``  tables and data folders below this size are rewritten without waiting
     """
 
     spark: SparkSession
@@ -53,7 +54,8 @@ class KeyedTable:
     cluster_by: tuple[str, ...] = ()
     deleted_when: str = "false"
     pending_bytes: int = 0
-    small_file_bytes: int = 4 << 20
+    pending_share: float = 0.05
+    small_folder_bytes: int = 16 << 20
 
     @property
     def _folder(self) -> TableFolder:
@@ -68,8 +70,8 @@ class KeyedTable:
     def copy_to(self, path: str) -> "KeyedTable":
         """A new table that starts with these rows. It shares their files and never changes them."""
         now, resolve = self.version(), self._folder.resolve
-        base = {resolve(folder): rewritten for folder, rewritten in now.base.items()}
-        TableFolder(self.spark, path).publish(Version(0, base, list(map(resolve, now.changes))))
+        base, changes = (list(map(resolve, folders)) for folders in (now.base, now.changes))
+        TableFolder(self.spark, path).publish(Version(0, base, changes))
         return replace(self, path=path)
 
     def version(self) -> Version:
@@ -82,7 +84,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the returned DataFrame."""
         now = self.version()
-        return self._with_changes(self._base_rows(now), now.changes)
+        return self._with_changes(self._base_rows(now.base), now.changes)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert ``rows``, one per key, each replacing the whole stored row with its key.
@@ -97,12 +99,12 @@ class KeyedTable:
         written = self._write(rows.withColumns({name: self._checked(name) for name in self.key}))
         after = Version(now.number + 1, now.base, [*now.changes, written])
         if not now.base:
-            after = Version(after.number, {written: []})
+            after = Version(after.number, [written])
         elif (
             len(after.changes) > _MAX_PENDING_CHANGES
-            or self._folder.size(after.changes) > self.pending_bytes
+            or self._folder.size([written]) > self.pending_bytes
         ):
-            after = self._merge(after)
+            after = self._settle(after)
         return PreparedUpsert(self._folder, after, self._scan(written))
 
     def upsert_newer(self, rows: DataFrame, order: str) -> None:
@@ -114,7 +116,7 @@ class KeyedTable:
         if earliest is None:
             return
         now = self.create().version()
-        stored = self._base_rows(now).unionByName(self._scan(*now.changes))
+        stored = self._base_rows(now.base).unionByName(self._scan(*now.changes))
         # Only stored rows from the batch's own range onward can win, and Parquet statistics skip
         # the rest. For a feed that is roughly in order, that is nearly the whole table.
         stored, batch = stored.where(F.col(order) >= earliest), best_per_key(rows, self.key, order)
@@ -123,70 +125,71 @@ class KeyedTable:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Swap the whole content for ``rows``, which may be derived from the table itself."""
-        self._folder.publish(Version(self.create().version().number + 1, {self._write(rows): []}))
+        self._folder.publish(Version(self.create().version().number + 1, [self._write(rows)]))
 
     def unused_paths(self) -> list[str]:
         """Data of earlier versions and failed loads, safe to purge once no job or copy uses it."""
         return self._folder.unused_by(self.version())
 
-    def _merge(self, version: Version) -> Version:
-        """Write the changes and the surviving rows of the files they touch into one new folder."""
-        touched, base = None, {}
-        if self._folder.size(version.base) >= self.small_file_bytes:
-            touched, base = self._find_touched_files(version)
-        merged = self._with_changes(self._base_rows(version, only=touched), version.changes)
+    def _settle(self, version: Version) -> Version:
+        """Append the new keys among the changes, and merge the rest once that is worth it."""
+        stored_bytes = self._folder.size(version.base)
+        if stored_bytes < self.small_folder_bytes:
+            return self._merge(version, version.base)
+        # Earlier changes are left alone, unless there are so many that they have to become one.
+        first = 0 if len(version.changes) > _MAX_PENDING_CHANGES else -1
+        waiting, arrived = version.changes[:first], version.changes[first:]
+        known = self._base_rows(version.base).unionByName(self._scan(*waiting))
+        known = known.join(self._changed_keys(arrived), list(self.key), "left_semi")
+        corrections = self._write(self._latest(arrived).join(known, list(self.key), "left_semi"))
+        new = self._latest(arrived).join(self._changed_keys([corrections]), list(self.key), "anti")
+        base = version.base + self._unless_empty(self._write(new))
+        version = Version(version.number, base, waiting + self._unless_empty(corrections))
+        if self._folder.size(version.changes) <= self.pending_share * stored_bytes:
+            return version
+        return self._merge(version, self._touched_folders(version))
+
+    def _touched_folders(self, version: Version) -> list[str]:
+        """The data folders that are small or hold a replaced row. Reads only the key."""
+        stored = self._base_rows(version.base, [*self.key, scanned_data_id().alias("_data_id")])
+        replaced = stored.join(self._changed_keys(version.changes), list(self.key), "left_semi")
+        hit = {found for (found,) in replaced.select("_data_id").distinct().collect()}
+        return [
+            folder
+            for folder in version.base
+            if data_id(folder) in hit or self._folder.size([folder]) < self.small_folder_bytes
+        ]
+
+    def _merge(self, version: Version, touched: list[str]) -> Version:
+        """Write the changes and the surviving rows of the ``touched`` folders into a new one."""
+        merged = self._with_changes(self._base_rows(touched), version.changes)
         if self._folder.size(version.changes) > SMALL_CHANGES_BYTES:
             # The join has scattered the rows by key. The salt keeps a hot cluster from one task.
             salted = merged.withColumn("_salt", F.pmod(F.xxhash64(*self.key), _CLUSTER_SALTS))
             merged = salted.hint("rebalance", *(self.cluster_by or self.key), "_salt")
-        return Version(version.number, {**base, self._write(merged): []})
+        untouched = [folder for folder in version.base if folder not in touched]
+        return Version(version.number, [*untouched, self._write(merged)])
 
-    def _find_touched_files(self, version: Version) -> tuple[set[str], dict[str, list[str]]]:
-        """The files that a merge must rewrite, and the base without them. Reads only the key."""
-        about_file = ["file_path", "file_name", "file_size"]
-        described = ["_metadata.file_path", file_in_folder(), "_metadata.file_size"]
-        stored = self._base_rows(version, [*self.key, *described])
-        replaced = stored.join(self._changed_keys(version.changes), list(self.key), "left_semi")
-        hit_files, all_files = run_side_by_side(
-            self.spark,
-            replaced.select("file_name").distinct().collect,
-            stored.select(*about_file).distinct().collect,
-        )
-        small_files = [file for file in all_files if file.file_size < self.small_file_bytes]
-        touched = {file.file_name for file in hit_files + small_files}
-        names_by_id = defaultdict(set)
-        for file in all_files:
-            names_by_id[data_id(file.file_path)].add(file.file_name)
-        return touched, {
-            folder: sorted({*rewritten, *(names & touched)})
-            for folder, rewritten in version.base.items()
-            if (names := names_by_id[data_id(folder)]) - touched
-        }
-
-    def _base_rows(
-        self, version: Version, columns: list | None = None, only: set[str] | None = None
-    ) -> DataFrame:
-        """The merged rows, or those of ``only`` some files. Spark never opens the other files."""
-        name = file_in_folder()
-        rewritten = {file for files in version.base.values() for file in files}
+    def _unless_empty(self, folder: str) -> list[str]:
+        return [] if self._scan(folder).isEmpty() else [folder]
+
+    def _base_rows(self, base: list[str], columns: list | None = None) -> DataFrame:
         # Parquet that was taken over may be partitioned, and then needs a scan of its own.
-        groups = [[f] for f in version.base if not data_id(f)] + [[*filter(data_id, version.base)]]
+        groups = [[folder] for folder in base if not data_id(folder)] + [[*filter(data_id, base)]]
         scans = [self._scan(*folders) for folders in groups if folders] or [self._scan()]
-        if only is not None:
-            scans = [scan.where(name.isin(only)) for scan in scans]
-        elif rewritten:
-            scans = [scan.where(~name.isin(rewritten)) for scan in scans]
         return reduce(DataFrame.union, [s.select(columns or self.schema.names) for s in scans])
 
     def _with_changes(self, rows: DataFrame, changes: list[str]) -> DataFrame:
         if changes:
-            aged = [self._scan(f).withColumn("_age", F.lit(n)) for n, f in enumerate(changes)]
-            changed = reduce(DataFrame.union, aged)
-            latest = best_per_key(changed, self.key, "_age") if len(aged) > 1 else changed
             unchanged = rows.join(self._changed_keys(changes), list(self.key), "left_anti")
-            rows = unchanged.unionByName(latest.drop("_age")).select(*self.schema.names)
+            rows = unchanged.unionByName(self._latest(changes)).select(*self.schema.names)
         return rows.where(f"({self.deleted_when}) IS NOT TRUE")
 
+    def _latest(self, changes: list[str]) -> DataFrame:
+        aged = [self._scan(f).withColumn("_age", F.lit(n)) for n, f in enumerate(changes)]
+        changed = reduce(DataFrame.union, aged)
+        return (best_per_key(changed, self.key, "_age") if len(aged) > 1 else changed).drop("_age")
+
     def _changed_keys(self, changes: list[str]) -> DataFrame:
         keys = self._scan(*changes).select(*self.key)
         return F.broadcast(keys) if self._folder.size(changes) <= SMALL_CHANGES_BYTES else keys

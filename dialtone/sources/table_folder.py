@@ -22,31 +22,31 @@ from dialtone.sources import files
 
 _VERSIONS = "_versions"
 _DATA = "_data"
+_DATA_ID = rf"{_DATA}/([0-9a-f]{{32}})(?:/[^/]+)?$"
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table.
 
-    ``base`` maps each data folder to the names of its files that have been rewritten since.
+    ``base`` are data folders that hold each key at most once between them.
     ``changes`` are folders of upserted rows, oldest first, that still wait to be merged.
     """
 
     number: int
-    base: dict[str, list[str]] = field(default_factory=dict)
+    base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
 
 
-def data_id(path: str) -> str | None:
-    """Which write a folder or file stems from; None for Parquet that a table has taken over."""
-    match = re.search(rf"{_DATA}/([0-9a-f]{{32}})(?:/[^/]+)?$", path)
-    return match and match[1]
+def data_id(path: str) -> str:
+    """Which write a folder or file stems from; empty for Parquet that a table has taken over."""
+    match = re.search(_DATA_ID, path)
+    return match[1] if match else ""
 
 
-def file_in_folder() -> Column:
-    """A scanned row's ``file_name`` with its partition folders, across which bare names repeat."""
-    below = F.regexp_extract("_metadata.file_path", r"/((?:[^/=]++=[^/]*+/)*+[^/]++)\z", 1)
-    return below.alias("file_name")
+def scanned_data_id() -> Column:
+    """The :func:`data_id` of a scanned row's file."""
+    return F.regexp_extract("_metadata.file_path", _DATA_ID, 1)
 
 
 @dataclass(frozen=True)
@@ -59,9 +59,12 @@ class TableFolder:
     def current(self) -> Version | None:
         """The newest version, if there is a table."""
         if newest := files.last_match(self.spark, files.child(self.path, _VERSIONS, "*.json")):
-            return Version(**json.loads(files.read_small_file(self.spark, newest)))
+            saved = json.loads(files.read_small_file(self.spark, newest))
+            if isinstance(saved["base"], dict) and any(saved["base"].values()):
+                raise ValueError(f"{newest} excludes single files, which is no longer supported.")
+            return Version(saved["number"], list(saved["base"]), saved["changes"])
         if any(files.visible_names(self.spark, self.path)):
-            return Version(0, {files.qualified(self.spark, self.path): []})
+            return Version(0, [files.qualified(self.spark, self.path)])
         return None
 
     def publish(self, version: Version) -> None:
@@ -87,9 +90,7 @@ class TableFolder:
         return sum(files.size_in_bytes(self.spark, self.resolve(folder)) for folder in folders)
 
     def unused_by(self, version: Version) -> list[str]:
-        """The table's own data folders and files that ``version`` does not read."""
+        """The table's own data folders that ``version`` does not read."""
         names = files.visible_names(self.spark, files.child(self.path, _DATA))
         own = {files.child(_DATA, name) for name in names}
-        unused = own.difference(version.base, version.changes)
-        unused |= {files.child(f, name) for f in own for name in version.base.get(f, [])}
-        return sorted(map(self.resolve, unused))
+        return sorted(map(self.resolve, own.difference(version.base, version.changes)))
