@@ -28,7 +28,10 @@ _STARTUP_SETTINGS = {
 _SQL_DEFAULTS = {
     # Lets a cached result shrink to as few partitions as its size needs, and so write few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Streams remember every call id, which is more than a heap holds.
+}
+
+# Streams remember every call id, which is more than a heap holds.
+STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -43,10 +46,15 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
+    apply_defaults(spark, _SQL_DEFAULTS | STATE_STORE_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Set those of ``defaults`` that the session has no value of its own for."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

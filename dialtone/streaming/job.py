@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dialtone.session import STATE_STORE_DEFAULTS, apply_defaults
 from dialtone.sources import files
 
 
@@ -20,8 +21,9 @@ class StreamingJob(ABC):
         """Continue from the saved progress.
 
         With ``every``, such as ``"1 minute"``, the job keeps running. Without, it takes what has
-        arrived so far and stops.
+        arrived so far and stops. State is kept in RocksDB unless the session names another store.
         """
+        apply_defaults(stream.sparkSession, STATE_STORE_DEFAULTS)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.updates(stream)
