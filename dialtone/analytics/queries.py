@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialtone.analytics import agents, customers, results, traffic
+from dialtone.analytics import agents, cohorts, customers, results, traffic
 from dialtone.sources.dataset import read_calls
 
 
@@ -56,6 +56,11 @@ def retry_flag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.retry_flag_errors(read_calls(spark, data_dir))
 
 
+def collection_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new customers are reached and promise to pay as the weeks pass."""
+    return cohorts.weekly_cohorts(read_calls(spark, data_dir))
+
+
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's daily volume without gaps, its weekly average and week-on-week change."""
     return traffic.volume_trend(read_calls(spark, data_dir))

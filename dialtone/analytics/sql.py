@@ -186,3 +186,19 @@ PROMISE_FIGURES = f"""
            median({_REAL_PROMISE}) AS promised_median, avg(amount_promised) AS avg_with_imputed
     FROM calls GROUP BY ALL
 """
+
+WEEKLY_COHORTS = """
+    WITH dated AS (
+        SELECT *, date_trunc('week', call_date)::DATE AS week,
+               min(date_trunc('week', call_date)::DATE) OVER (PARTITION BY customer_phone)
+                   AS cohort_week
+        FROM calls
+    )
+    SELECT cohort_week, week_start, ((week_start - cohort_week) // 7)::INT AS weeks_since,
+           count(DISTINCT customer_phone) AS customers, count(*) AS calls,
+           count(DISTINCT customer_phone) FILTER (call_outcome = 'connected') AS reached,
+           count(DISTINCT customer_phone) FILTER (disposition_code = 'PTP') AS promised,
+           100 * promised / customers AS promised_pct
+    FROM dated JOIN (SELECT DISTINCT week AS week_start FROM dated) ON week <= week_start
+    GROUP BY cohort_week, week_start
+"""

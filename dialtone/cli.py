@@ -7,6 +7,7 @@ import re
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 
 from dialtone import schema
 from dialtone.functions.draws import DEFAULT_SEED
+from dialtone.loading.journal import LoadJournal
 from dialtone.plans.clean import run_clean
 from dialtone.plans.full_run import run_all
 from dialtone.plans.generate import run_generate, write_feed
 from dialtone.plans.incremental import run_incremental
 from dialtone.plans.ingest import run_ingest
 from dialtone.plans.load import run_load
-from dialtone.plans.repair import run_repair
+from dialtone.plans.repair import run_recovery, run_repair
 from dialtone.plans.report import run_export, run_reports
 from dialtone.session import build_session
 from dialtone.sources import files
@@ -113,6 +115,11 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(output.report.groupBy("recovered").count(), output.recovered_path)
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair a quarantine and load the recovered calls into the warehouse."""
+    _show(run_recovery(args.input, Warehouse(spark, args.warehouse)).groupBy("replaced").count())
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one version of each valid call and derive its report columns."""
     for name, value in asdict(run_clean(spark, args.input, args.output)).items():
@@ -124,6 +131,18 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(run_load(args.input, args.logs, Warehouse(spark, args.warehouse)))
 
 
+def _journal_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a Parquet table of clean records so that each load_date can be rolled back."""
+    records = spark.read.parquet(files.require(spark, args.input, "clean records"))
+    LoadJournal(Warehouse(spark, args.warehouse)).load(records)
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw one date's batch of journal-load, keeping later corrections."""
+    outcomes = LoadJournal(Warehouse(spark, args.warehouse)).roll_back(args.load_date)
+    _show(outcomes.groupBy("action").count())
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the six standing reports as CSV."""
     _show_reports(run_reports(Warehouse(spark, args.warehouse), args.output))
@@ -186,8 +205,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(_ingest, "input", "output").add_argument("--layout", choices=LAYOUTS)
     add(_repair, "input", "output")
+    add(_recover, "input", "warehouse")
     add(_clean, "input", "output")
     add(_load, "input", "logs", "warehouse")
+    add(_journal_load, "input", "warehouse")
+    add(_roll_back, "warehouse").add_argument("load_date", type=date.fromisoformat)
     add(_report, "warehouse", "output")
     add(_export, "warehouse", "output")
     add(_run, "input", "warehouse", "output")

@@ -1,8 +1,11 @@
 """What loading a dataset's clean records changes. Each takes a session and the dataset's folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialtone.loading.changes import DailySummary, change_log, compare_summaries
+from dialtone.loading.drift import value_drift
+from dialtone.loading.journal import LoadJournal
 from dialtone.sources.dataset import read_calls, read_table
 from dialtone.sources.warehouse import Warehouse
 
@@ -19,3 +22,18 @@ def refresh_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     before = summary.read()
     summary.load(read_table(spark, data_dir, "clean_records"))
     return compare_summaries(before, summary.read())
+
+
+def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each nightly batch's mix of values departs from the stored calls."""
+    return value_drift(read_calls(spark, data_dir), read_table(spark, data_dir, "clean_records"))
+
+
+def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches, withdraw the largest, and show what became of each of its calls."""
+    records = read_table(spark, data_dir, "clean_records")
+    journal = LoadJournal(Warehouse(spark, data_dir).scratch_copy("calls"))
+    journal.load(records)
+    sizes = records.groupBy("load_date").agg(F.count_distinct("seq").alias("size"))
+    largest = sizes.orderBy(F.desc("size"), "load_date").first()
+    return journal.roll_back(largest and largest.load_date)

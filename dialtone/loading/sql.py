@@ -66,3 +66,48 @@ DAILY_SUMMARY_CHANGE = f"""
     FROM (SELECT *, false AS loaded FROM calls UNION ALL SELECT *, true FROM ({LOADED_CALLS}))
     GROUP BY ALL
 """
+
+WITHDRAWN_CALLS = f"""
+    WITH withdrawn AS MATERIALIZED (
+        SELECT seq, call_id FROM clean_records WHERE load_date = (
+            SELECT load_date FROM clean_records GROUP BY load_date
+            ORDER BY count(DISTINCT seq) DESC, load_date LIMIT 1)
+    ), remaining AS (
+        SELECT * FROM (
+            SELECT * FROM ({_CONFORMED}) ANTI JOIN withdrawn USING (seq)
+            UNION ALL BY NAME SELECT * FROM calls
+        ) QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY seq DESC NULLS LAST) = 1
+    )
+    SELECT CASE WHEN remaining.call_id IS NULL THEN 'removed' WHEN seq > last_seq THEN 'kept'
+                ELSE 'restored' END AS action,
+           seq AS source_seq, {", ".join(CALL_COLUMNS)}
+    FROM (SELECT call_id, max(seq) AS last_seq FROM withdrawn GROUP BY call_id)
+    LEFT JOIN remaining USING (call_id)
+"""
+
+_WATCHED = """agent_id, call_outcome, language, disposition_code, retry_flag::VARCHAR AS retry_flag,
+    call_hour::VARCHAR AS call_hour, duration_bucket, is_amount_imputed::VARCHAR AS is_amount_imputed"""
+
+VALUE_DRIFT = f"""
+    WITH sides AS (
+        SELECT load_date, true AS is_new, {_WATCHED} FROM clean_records
+        QUALIFY row_number() OVER (PARTITION BY load_date, call_id ORDER BY seq DESC) = 1
+        UNION ALL
+        SELECT load_date, false, {_WATCHED} FROM calls, (SELECT DISTINCT load_date FROM clean_records)
+    ), counts AS (
+        SELECT load_date, column_name, text, count(*) FILTER (is_new) AS brought,
+               count(*) FILTER (NOT is_new) AS held
+        FROM (UNPIVOT sides ON COLUMNS(* EXCLUDE (load_date, is_new)) INTO NAME column_name VALUE text)
+        GROUP BY ALL
+    ), totals AS (
+        SELECT *, sum(brought) OVER batch AS batch_size, sum(held) OVER batch AS table_size
+        FROM counts WINDOW batch AS (PARTITION BY load_date, column_name)
+    ), shifts AS (
+        SELECT *, (brought * table_size - held * batch_size) / (batch_size * table_size) AS shift
+        FROM totals WHERE table_size > 0
+    )
+    SELECT load_date, column_name, max(batch_size)::BIGINT AS batch_calls,
+           sum(abs(shift)) / 2 AS distance, count(*) FILTER (held = 0) AS new_values,
+           first(text ORDER BY shift DESC, text) AS top_value, max(shift) AS top_shift
+    FROM shifts GROUP BY load_date, column_name
+"""

@@ -8,26 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from dialtone.cleaning.enrich import enrich
 from dialtone.functions.lists import counts_text, reasons_text
-from dialtone.loading.conform import with_typed_times
+from dialtone.loading.conform import call_rows, with_typed_times
 from dialtone.plans.clean import run_clean
 from dialtone.plans.full_run import run_all
 from dialtone.plans.generate import write_feed
 from dialtone.plans.incremental import load_new_files, new_files
 from dialtone.plans.ingest import run_ingest
 from dialtone.plans.load import load_clean_records, load_logs, run_load
-from dialtone.plans.repair import run_repair
+from dialtone.plans.repair import run_recovery, run_repair
 from dialtone.plans.report import run_export, run_reports
+from dialtone.reports.business import REPORTS
 from dialtone.reports.export import report_cells
 from dialtone.schema import CLEAN_CALL, table_schema
 from dialtone.session import scratch_folder
+from dialtone.sources import files
+from dialtone.sources.csv_files import read_csv_records
 from dialtone.sources.dataset import read_call_logs, read_calls, table_path
-from dialtone.sources.records import read_json_lines
+from dialtone.sources.records import read_json_lines, read_raw_records
 from dialtone.sources.warehouse import Warehouse
 from dialtone.synthetic.calls import as_reported
 from dialtone.validation.audit import run_logs
 from dialtone.validation.outputs import IngestOutput
-from dialtone.validation.verdicts import validate
+from dialtone.validation.verdicts import check_records, validate
 
 
 def make_dirty_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +79,15 @@ def replay_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_repair(spark, source, scratch_folder(spark, "repair")).report
 
 
+def recover_quarantined_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and load the raw records, then recover calls from the quarantine into the table."""
+    warehouse = Warehouse(spark, data_dir).scratch_copy("calls")
+    ingested = run_ingest(spark, table_path(data_dir, "call_logs"), scratch_folder(spark, "ingest"))
+    valid = check_records(read_raw_records(spark, ingested.valid_path))
+    warehouse.calls.upsert(call_rows(enrich(valid)))
+    return run_recovery(ingested.quarantine_path, warehouse)
+
+
 def _cleaned_json(spark: SparkSession, data_dir: str) -> DataFrame:
     output = run_clean(spark, table_path(data_dir, "valid_records"), scratch_folder(spark, "clean"))
     return read_json_lines(spark, output.path, table_schema(CLEAN_CALL, notes=StringType()))
@@ -129,6 +142,13 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_cells(run_reports(Warehouse(spark, data_dir), scratch_folder(spark, "reports")))
 
 
+def publish_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the six standing reports as plain CSV files, and return the text of their records."""
+    folder = scratch_folder(spark, "reports")
+    run_reports(Warehouse(spark, data_dir), folder)
+    return read_csv_records(spark, [files.child(folder, f"{name}.csv") for name in REPORTS])
+
+
 def export_calls_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the calls table as CSV, and return daily control totals read back from the files."""
     return run_export(Warehouse(spark, data_dir), scratch_folder(spark, "export"))

@@ -5,17 +5,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtone.cleaning.enrich import enrich
 from dialtone.functions.lists import reasons_text
-from dialtone.schema import CALL_FIELDS, QUARANTINE
-from dialtone.session import run_side_by_side
+from dialtone.schema import CALL_COLUMNS, CALL_FIELDS, QUARANTINE
+from dialtone.session import materialize_table, run_side_by_side
 from dialtone.sources import files
-from dialtone.sources.records import detect_layout, read_json_lines, read_raw_records, unknown_keys
+from dialtone.sources.records import (
+    detect_layout,
+    read_json_lines,
+    read_raw_records,
+    unknown_keys,
+    write_json_lines,
+)
+from dialtone.sources.warehouse import Warehouse
 from dialtone.validation.fields import with_call_fields
 from dialtone.validation.outputs import IngestOutput
 from dialtone.validation.repair import repair_records
 from dialtone.validation.rules import has_faults
 from dialtone.validation.verdicts import with_verdict
 
+_LOADED_RECOVERIES = "loaded_recoveries"
+
 
 @dataclass(frozen=True)
 class RepairOutput:
@@ -59,10 +69,40 @@ def run_repair(spark: SparkSession, source: str, output_folder: str) -> RepairOu
     return RepairOutput(recovered_path, output.quarantine_path, report)
 
 
+def run_recovery(quarantine: str, warehouse: Warehouse) -> DataFrame:
+    """Repair a quarantine as ingest wrote it, and load the recovered calls into the warehouse.
+
+    Returns them as stored, after their original ``seq`` and ``input_file`` and whether they
+    ``replaced`` a call. The other rejects stay in the quarantine unchanged. A record leaves it only
+    once it is stored and noted beside it, so a run that stops anywhere can be repeated.
+    """
+    spark, origin = warehouse.spark, ["seq", "input_file"]
+    rejects = read_json_lines(spark, files.require(spark, quarantine, "quarantine"), QUARANTINE)
+    repaired = repair_records(rejects.select(*origin, "payload"), _accepted_beside(spark, quarantine))
+    stored = warehouse.calls.create().read().select("call_id", F.lit(True).alias("replaced"))
+    recovered = materialize_table(
+        repaired.where("recovered")
+        .select(*origin, *CALL_FIELDS)
+        .join(stored, "call_id", "left")
+        .fillna({"replaced": False})
+    )
+    warehouse.calls.upsert(enrich(recovered))
+    ledger = files.child(_parent(spark, quarantine), _LOADED_RECOVERIES)
+    recovered.select(*origin, "call_id").write.mode("append").parquet(ledger)
+    write_json_lines(rejects.join(spark.read.parquet(ledger), origin, "left_anti"), quarantine)
+    loaded = recovered.select(*origin, "replaced", "call_id").join(warehouse.calls.read(), "call_id")
+    return loaded.select(*origin, "replaced", *CALL_COLUMNS)
+
+
+def _parent(spark: SparkSession, path: str) -> str:
+    return files.qualified(spark, path).rpartition("/")[0]
+
+
 def _accepted_beside(spark: SparkSession, quarantine: str) -> DataFrame:
-    folder = files.qualified(spark, quarantine).rpartition("/")[0]
+    folder = _parent(spark, quarantine)
     valid = files.require(spark, IngestOutput(spark, folder).valid_path, "valid records")
     ids = with_call_fields(read_raw_records(spark, valid), ["call_id"]).select("call_id")
-    if files.exists(spark, recovered := files.child(folder, "recovered_records")):
-        ids = ids.union(spark.read.parquet(recovered).select("call_id"))
+    for name in ("recovered_records", _LOADED_RECOVERIES):
+        if files.exists(spark, recovered := files.child(folder, name)):
+            ids = ids.union(spark.read.schema(ids.schema).parquet(recovered))
     return ids

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from dialtone.operators.columns import named
 from dialtone.session import temporary_folder
@@ -24,8 +24,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Lines are rendered by ``to_csv`` and written as text, because Spark's CSV writer would also turn
     every line feed inside a value into CRLF. A null is an empty field; empty text is ``""``.
     """
+    _write_with_header(rows, _line([named(name) for name in rows.columns]), path)
+
+
+def _write_with_header(rows: DataFrame, line: Column, path: str) -> None:
     header = _line([F.lit(name) for name in rows.columns])
-    line = _line([named(name) for name in rows.columns])
     lines = F.when(row_in_partition() == 0, F.concat(header, F.lit(_LINE_END), line))
     spark = rows.sparkSession
     with files.replacing(spark, path) as target:
@@ -35,11 +38,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_csv_file(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with one plain CSV file of ``rows`` in their order; for small results."""
+    """Replace ``path`` with one plain CSV file of ``rows`` in their order; for small results.
+
+    It is meant for spreadsheets: numbers have no exponent, and only fields that need it are quoted.
+    """
     spark = rows.sparkSession
     parts = files.child(temporary_folder(spark, "csv"), "parts")
     numbered = rows.withColumn("_place", F.monotonically_increasing_id())
-    write_csv(numbered.coalesce(1).sortWithinPartitions("_place").drop("_place"), parts)
+    ordered = numbered.coalesce(1).sortWithinPartitions("_place").drop("_place")
+    _write_with_header(ordered, F.concat_ws(",", *map(_plain_field, rows.schema)), parts)
     written = [files.child(parts, name) for name in files.visible_names(spark, parts)]
     [part] = [part for part in written if files.size_in_bytes(spark, part)]
     with files.replacing(spark, path) as target:
@@ -61,6 +68,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def read_csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The text of each record of small CSV files, numbered from 0 for a file's header."""
+    records = F.regexp_extract_all("value", F.lit(r'((?:[^"\r]++|"[^"]*+")*+)\r\n'))
+    return spark.read.text(paths, wholetext=True).select(
+        "_metadata.file_name", F.posexplode(records).alias("record_no", "record_text")
+    )
+
+
+def _plain_field(field: StructField) -> Column:
+    text = named(field.name).cast("string")
+    if field.dataType == DoubleType():
+        plain = F.call_function("format_number", named(field.name), F.lit("0.0" + "#" * 30))
+        text = F.when(text.contains("E"), plain).otherwise(text)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
 def _line(values: list[Column]) -> Column:
     return F.to_csv(F.struct(*[value.alias(f"_{n}") for n, value in enumerate(values)]), _DIALECT)
 
