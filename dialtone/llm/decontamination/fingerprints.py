@@ -94,7 +94,7 @@ def _votes(features: np.ndarray, voters: int) -> list[np.ndarray]:
 
 
 def _added(first: list[np.ndarray], second: list[np.ndarray], most: int) -> list[np.ndarray]:
-    """Binary addition of bit planes for the windows of ``second``, where no sum is over ``most``."""
+    """Binary addition of bit planes for the windows of ``second``; no sum is over ``most``."""
     windows, total, carry = len(second[0]), [], []
     for place in range(most.bit_length()):
         digits = [planes[place][:windows] for planes in (first, second) if place < len(planes)]

@@ -80,7 +80,7 @@ def _random_graph(nodes: DataFrame, size: int, degree: int) -> DataFrame:
 
 
 def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
-    """Two rows of ``edges`` per node: to itself and its neighbours, and to some that point to it."""
+    """Two rows of ``edges`` per node: to itself and its neighbours, and some that lead back."""
     edge = F.col("edge")
     turned = graph.select(F.col("node").alias("source"), F.explode("edges").alias("edge")).select(
         _end_of(edge).alias("node"), (2 * F.col("source") + edge % 2).alias("edge")
@@ -92,7 +92,7 @@ def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def _flat(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of the rows' edges: the node that has it, where it leads, and whether it is fresh."""
+    """For each edge: the node that has it, where it leads, and whether it is fresh."""
     lists = rows["edges"].combine_chunks()
     edges = lists.flatten().to_numpy()
     owners = rows["node"].to_numpy().repeat(lists.value_lengths().to_numpy())
