@@ -86,18 +86,21 @@ WITHDRAWN_CALLS = f"""
 """
 
 _WATCHED = """agent_id, call_outcome, language, disposition_code, retry_flag::VARCHAR AS retry_flag,
-    call_hour::VARCHAR AS call_hour, duration_bucket, is_amount_imputed::VARCHAR AS is_amount_imputed"""
+    call_hour::VARCHAR AS call_hour, duration_bucket,
+    is_amount_imputed::VARCHAR AS is_amount_imputed"""
 
 VALUE_DRIFT = f"""
     WITH sides AS (
         SELECT load_date, true AS is_new, {_WATCHED} FROM clean_records
         QUALIFY row_number() OVER (PARTITION BY load_date, call_id ORDER BY seq DESC) = 1
         UNION ALL
-        SELECT load_date, false, {_WATCHED} FROM calls, (SELECT DISTINCT load_date FROM clean_records)
+        SELECT load_date, false, {_WATCHED}
+        FROM calls, (SELECT DISTINCT load_date FROM clean_records)
     ), counts AS (
         SELECT load_date, column_name, text, count(*) FILTER (is_new) AS brought,
                count(*) FILTER (NOT is_new) AS held
-        FROM (UNPIVOT sides ON COLUMNS(* EXCLUDE (load_date, is_new)) INTO NAME column_name VALUE text)
+        FROM (UNPIVOT sides ON COLUMNS(* EXCLUDE (load_date, is_new))
+              INTO NAME column_name VALUE text)
         GROUP BY ALL
     ), totals AS (
         SELECT *, sum(brought) OVER batch AS batch_size, sum(held) OVER batch AS table_size

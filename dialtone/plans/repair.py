@@ -78,7 +78,8 @@ def run_recovery(quarantine: str, warehouse: Warehouse) -> DataFrame:
     """
     spark, origin = warehouse.spark, ["seq", "input_file"]
     rejects = read_json_lines(spark, files.require(spark, quarantine, "quarantine"), QUARANTINE)
-    repaired = repair_records(rejects.select(*origin, "payload"), _accepted_beside(spark, quarantine))
+    accepted = _accepted_beside(spark, quarantine)
+    repaired = repair_records(rejects.select(*origin, "payload"), accepted)
     stored = warehouse.calls.create().read().select("call_id", F.lit(True).alias("replaced"))
     recovered = materialize_table(
         repaired.where("recovered")
@@ -90,8 +91,8 @@ def run_recovery(quarantine: str, warehouse: Warehouse) -> DataFrame:
     ledger = files.child(_parent(spark, quarantine), _LOADED_RECOVERIES)
     recovered.select(*origin, "call_id").write.mode("append").parquet(ledger)
     write_json_lines(rejects.join(spark.read.parquet(ledger), origin, "left_anti"), quarantine)
-    loaded = recovered.select(*origin, "replaced", "call_id").join(warehouse.calls.read(), "call_id")
-    return loaded.select(*origin, "replaced", *CALL_COLUMNS)
+    loaded = recovered.select(*origin, "replaced", "call_id")
+    return loaded.join(warehouse.calls.read(), "call_id").select(*origin, "replaced", *CALL_COLUMNS)
 
 
 def _parent(spark: SparkSession, path: str) -> str:

@@ -30,13 +30,13 @@ def test_only_strictly_later_calls_break_an_opt_out(history):
 
 
 def test_the_status_keeps_the_last_real_promise(history):
-    status = customers.current_status(history).drop("customer_phone", "first_call_at", "last_call_at")
-    assert tuples(status) == [(4, "no_answer", "BUSY", 1500.0, 3, True)]
+    status = customers.current_status(history).drop("first_call_at", "last_call_at")
+    assert tuples(status.drop("customer_phone")) == [(4, "no_answer", "BUSY", 1500.0, 3, True)]
 
 
 def test_a_call_leaves_the_window_after_exactly_its_length(history):
-    found = customers.calls_over_limit(history, limit=1, days=2).select("call_id", "calls_in_window")
-    assert sorted(tuples(found)) == [("B", 2), ("C", 3)]
+    found = customers.calls_over_limit(history, limit=1, days=2)
+    assert sorted(tuples(found.select("call_id", "calls_in_window"))) == [("B", 2), ("C", 3)]
 
 
 def test_a_redial_is_a_call_after_a_failed_one(history):
