@@ -3,8 +3,8 @@
 Each source is shuffled and cut into blocks. Block ``k`` (from 0) of a source with weight ``w`` is
 released at slot ``floor(k / w)`` and is due before slot ``ceil((k + 1) / w)``. Every slot goes to
 the released block with the earliest deadline. No deadline is ever missed, so after any ``t`` slots
-a source has had ``w * t`` blocks, give or take less than one (Baruah et al., "Proportionate
-Progress", 1996).
+a source that has not run dry has had ``w * t`` blocks, give or take less than one (Baruah et al.,
+"Proportionate Progress", 1996).
 
 Weights are whole shares of a period, after which the schedule repeats. Only one period is worked
 out in sequence; every block then finds its slot by arithmetic.
@@ -50,7 +50,10 @@ class Blocks:
 
 @dataclass(frozen=True)
 class Targets:
-    """Each ``source``'s whole ``share`` of a period's slots, and how many periods the mix lasts."""
+    """Each ``source``'s whole ``share`` of a period's slots, and how many periods the mix lasts.
+
+    A source's ``quota`` is the most blocks that it may have in the mix.
+    """
 
     shares: DataFrame
     periods: int
@@ -76,8 +79,9 @@ def stated_targets(
     shares = materialize_table(
         blocks.per_source(docs).join(stated, F.col("source").eqNullSafe(F.col("name")))
     )
-    periods = shares.agg(F.min(_div(F.col("blocks"), F.col("share")))).first()[0]
-    return Targets(shares.select("source", "share"), periods or 0, blocks)
+    periods = shares.agg(F.min(_div(F.col("blocks"), F.col("share")))).first()[0] or 0
+    quota = (F.col("share") * periods).alias("quota")
+    return Targets(shares.select("source", "share", quota), periods, blocks)
 
 
 def levelled_targets(
@@ -86,15 +90,18 @@ def levelled_targets(
     """Weights that keep small sources whole and cut large ones down to a common level.
 
     The level is the mean source, or ``ceiling`` times the corpus if that is more. Weights are
-    rounded down to steps of about one part in ``resolution``. A source too small for one step
-    gets one nevertheless, and leaves its slots empty once it has run dry.
+    rounded up to steps of about one part in ``resolution``, which affects the order of the mix but
+    never its content. A source leaves its slots empty once it has run dry or reached the level.
     """
     sizes = materialize_table(blocks.per_source(docs))
     total, sources = sizes.agg(F.coalesce(F.sum("blocks"), F.lit(0)), F.count("*")).first()
-    wanted = F.least("blocks", F.ceil(F.lit(total * max(ceiling, 1 / max(sources, 1)))))
+    level = F.ceil(F.lit(total * max(ceiling, 1 / max(sources, 1))))
+    wanted = F.least("blocks", level)
     periods = sizes.agg(_ceil_div(F.sum(wanted), F.lit(resolution))).first()[0] or 1
-    share = F.greatest(_div(wanted, F.lit(periods)), F.lit(1))
-    return Targets(sizes.select("source", share.alias("share")), periods, blocks)
+    share = _ceil_div(wanted, F.lit(periods)).alias("share")
+    # Documents that measure 0 start one more block if they follow a full last one.
+    quota = F.when(F.col("blocks") > level, level).otherwise(F.col("blocks") + 1).alias("quota")
+    return Targets(sizes.select("source", share, quota), periods, blocks)
 
 
 def schedule_documents(docs: DataFrame, targets: Targets, seed: int = 0) -> DataFrame:
@@ -102,7 +109,7 @@ def schedule_documents(docs: DataFrame, targets: Targets, seed: int = 0) -> Data
 
     Adds the source's ``target_weight``; the document's ``block`` in its source and ``offset`` in
     that block; the block's ``release``, ``deadline`` and ``slot``; and ``in_mix``, which is false
-    for what a source has beyond its weight. The mix is in order of slot and offset.
+    for what a source has beyond its quota. The mix is in order of slot and offset.
 
     A null source is a source like any other, and repeated rows count one by one. Sources without a
     share have weight 0 and no slots. Equal deadlines go to the larger share first, and sources with
@@ -139,13 +146,13 @@ def _scheduled(docs: DataFrame, targets: Targets, seed: int) -> DataFrame:
             "release": _div(block * period, share),
             "deadline": _ceil_div((block + 1) * period, share),
             "slot": _div(block, share) * period + F.get("slots", (block % share).cast("int")),
-            "in_mix": F.coalesce(_div(block, share) < targets.periods, F.lit(False)),
+            "in_mix": F.coalesce(block < F.col("quota"), F.lit(False)),
         }
-    ).drop("slots")
+    ).drop("slots", "quota")
 
 
 def _plan_period(shares: DataFrame) -> tuple[int, DataFrame]:
-    """The length of a period, and for each source, as ``key``, its rising ``slots`` in one.
+    """A period's length, and per source, as ``key``, its ``quota`` and rising ``slots`` in one.
 
     Sources with equal shares have the same releases and deadlines, so they queue up as one tier.
     The tier's n-th turn goes to its members in rotation.
@@ -172,8 +179,8 @@ def _plan_period(shares: DataFrame) -> tuple[int, DataFrame]:
         stretch=hash_stretch(spark, F.xxhash64("source")),
         order=[F.xxhash64("source"), "source"],
     )
-    planned = members.join(slots, ["share", "member"]).select(F.col("source").alias("key"), "slots")
-    return length, materialize_table(planned)
+    planned = members.join(slots, ["share", "member"])
+    return length, materialize_table(planned.select(F.col("source").alias("key"), "slots", "quota"))
 
 
 def _earliest_deadline_runs(tiers: list[Row], length: int) -> Column:

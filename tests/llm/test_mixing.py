@@ -79,6 +79,23 @@ def test_levelling_cuts_only_the_hot_source_however_the_work_is_split(spark):
     assert Counter(row.source for row in mixes[0]) == {"hot": 124, "b": 40, "c": 37, None: 1}
 
 
+def test_sources_under_the_level_stay_whole_in_a_mix_of_many_periods(spark):
+    small = {"a": 2999, "b": 2500, "c": 1001, "d": 5, None: 1}
+    docs = corpus(spark, {"hot": 11_500, **small})
+    targets = levelled_targets(docs, blocks=Blocks(1))
+    rows = schedule_documents(docs, targets).where("in_mix").collect()
+    assert targets.periods == 3
+    assert Counter(row.source for row in rows) == {"hot": 3001, **small}
+    assert len({row.slot for row in rows}) == len(rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+def test_a_whole_source_keeps_the_empty_documents_after_its_last_block(spark):
+    docs = documents(spark, [(n, "" if n else "x" * 10, None, "a") for n in range(30)])
+    targets = levelled_targets(docs, blocks=Blocks(10, F.octet_length("text")))
+    assert mix_sources(docs, targets).count() == 30
+
+
 def test_blocks_can_be_measured_in_bytes_with_null_and_repeated_rows(spark):
     odd = [(None, None, None, "a"), (1, "", None, "a"), (2, "x" * 100_000, None, "b")]
     docs = documents(spark, odd + [(7, "x" * 500, None, "a")] * 20)
