@@ -1,5 +1,6 @@
 """Benchmark items that have leaked into documents.
 
-``fingerprints`` takes the SimHash of every window, ``hamming`` finds the items near each, and
-``leaks`` holds the Spark jobs and verifies the candidates.
+``fingerprints`` hashes words, shingles and windows, ``overlap`` finds all windows similar to an
+item, ``hamming`` finds those within a stated radius, and ``leaks`` holds the Spark jobs and
+verifies the candidates.
 """

@@ -1,8 +1,8 @@
 """Find documents that contain a benchmark item, verbatim or nearly so, and drop them.
 
-Every window of a document that has as many words as some item is fingerprinted. The items of that
-size within the Hamming radius are its candidates, and the exact similarity of their shingles
-decides. Documents are never shuffled for this: the benchmark comes to them, in blocks.
+An item is compared with windows of as many words as it has, or with the whole of a shorter
+document. An index of shingles finds every window that can be similar enough, and the exact
+similarity decides. Documents are never shuffled for this: the benchmark comes to them, in blocks.
 """
 
 import math
@@ -25,6 +25,7 @@ from dialtone.llm.decontamination.fingerprints import (
     word_hashes,
 )
 from dialtone.llm.decontamination.hamming import HammingIndex
+from dialtone.llm.decontamination.overlap import OverlapIndex
 from dialtone.llm.frames import (
     document_identity,
     hash_stretch,
@@ -59,11 +60,14 @@ class LeakSearch:
     The similarity is the share of an item's shingle weight that the window has too. A shingle
     weighs the less the more items have it, so a template that items share proves little. A block
     has at most ``block_words`` words and one more item, and costs one pass over the documents.
+
+    A ``radius`` narrows the search to windows of an item's size whose SimHash is within so many
+    bits of the item's. Similar texts can be further apart, so it loses leaks.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int | None = None
     block_words: int = 500_000
 
 
@@ -139,9 +143,15 @@ def _shingles(words: np.ndarray, length: int) -> list[int]:
     return shingle_hashes(words, min(length, len(words))).view(np.int64).tolist()
 
 
+def _fingerprint(words: np.ndarray) -> int:
+    [(_, fingerprints)] = window_fingerprints(words, [len(words)])
+    return fingerprints.item()
+
+
 @dataclass(frozen=True)
 class _Item:
     item_id: int | None
+    fingerprint: int
     shingles: Counter
     weights: dict[int, float]
 
@@ -153,12 +163,12 @@ class _Item:
 
 
 class _Block:
-    """One block of the benchmark, with a Hamming index for each size of item."""
+    """One block of the benchmark, indexed by shingles or, given a radius, by fingerprints."""
 
     def __init__(self, rows: pa.Table, search: LeakSearch):
         self._search = search
         self._short_items = defaultdict(list)
-        self._items, fingerprints = defaultdict(list), defaultdict(list)
+        self._items = defaultdict(list)
         self._fewest_words = max(2, search.shingle_words)
         for row in rows.to_pylist():
             words = word_hashes(row["text"])
@@ -166,43 +176,56 @@ class _Block:
                 self._short_items[words.tobytes()].append(row["item_id"])
                 continue
             shingles = Counter(_shingles(words, search.shingle_words))
-            self._items[len(words)].append(_Item(row["item_id"], shingles, dict(row["weights"])))
-            [(size, fingerprint)] = window_fingerprints(words, [len(words)])
-            fingerprints[size].append(fingerprint)
-        self._indexes = {
-            size: HammingIndex(np.concatenate(of_size), search.radius)
-            for size, of_size in fingerprints.items()
-        }
+            item = _Item(row["item_id"], _fingerprint(words), shingles, dict(row["weights"]))
+            self._items[len(words)].append(item)
+        self._overlaps, self._indexes = OverlapIndex(search.min_similarity), {}
+        for size, items in self._items.items():
+            if search.radius is None:
+                for number, item in enumerate(items):
+                    self._overlaps.add((size, number), item.shingles, item.weights)
+            else:
+                fingerprints = np.array([item.fingerprint for item in items], np.uint64)
+                self._indexes[size] = HammingIndex(fingerprints, search.radius)
 
     def leaks(self, documents: list[np.ndarray]) -> Iterator[tuple]:
         """Each leak as the document's place in the list, followed by the leak's columns."""
         starts = np.cumsum([0, *map(len, documents)])
         words, best = np.concatenate(documents), {}
-        for start, size, number, distance in self._candidates(words):
+        by_overlap = self._search.radius is None
+        for start, size, number in self._overlapping(words) if by_overlap else self._near(words):
             document = int(starts.searchsorted(start, side="right")) - 1
+            at = start - int(starts[document])
+            window = documents[document][at : at + size]
+            fewest_words = self._fewest_words if by_overlap and at == 0 else size
             so_far = best.get((document, size, number), (0.0,))[-1]
-            if start + size > starts[document + 1] or so_far == 1.0:
+            if len(window) < fewest_words or so_far == 1.0:
                 continue
             item = self._items[size][number]
-            window = _shingles(words[start : start + size], self._search.shingle_words)
-            if so_far < (similarity := item.similarity(window)) >= self._search.min_similarity:
-                at = start - int(starts[document])
-                best[document, size, number] = item.item_id, at, at + size, distance, similarity
-        yield from ((document, *leak) for (document, _, _), leak in best.items())
+            similarity = item.similarity(_shingles(window, self._search.shingle_words))
+            if so_far < similarity >= self._search.min_similarity:
+                best[document, size, number] = item, at, window, similarity
+        for (document, _, _), (item, at, window, similarity) in best.items():
+            distance = (item.fingerprint ^ _fingerprint(window)).bit_count()
+            yield document, item.item_id, at, at + len(window), distance, similarity
         for document, own in enumerate(documents):
             if len(own) < self._fewest_words:
                 for item_id in self._short_items.get(own.tobytes(), ()):
                     yield document, item_id, 0, len(own), 0, 1.0
 
-    def _candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The start and size of a window, and the number and distance of an item near it."""
+    def _overlapping(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The start and size of a window, and the number of an item that it has enough of."""
+        shingles = shingle_hashes(words, self._search.shingle_words).view(np.int64)
+        return ((start, *item) for item, start in self._overlaps.search(shingles))
+
+    def _near(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The start and size of a window, and the number of an item within the radius."""
         longest = max(self._indexes, default=0)
         step = max(_WINDOWS_AT_ONCE, longest)
         for first in range(0, len(words), step):
             stretch = words[first : first + step + longest]
             for size, fingerprints in window_fingerprints(stretch, self._indexes):
-                for window, number, distance in self._indexes[size].search(fingerprints[:step]):
-                    yield first + window, size, number, distance
+                for window, number, _ in self._indexes[size].search(fingerprints[:step]):
+                    yield first + window, size, number
 
 
 def _scan(

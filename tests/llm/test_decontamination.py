@@ -1,6 +1,7 @@
 """All benchmark items here are made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -114,7 +115,8 @@ def test_leaks_are_found_whole_however_the_benchmark_is_cut(spark):
     assert Counter(find_leaks(docs, benchmark, LeakSearch(block_words=50)).collect()) == Counter(leaks)
 
 
-def test_the_search_equals_brute_force_over_all_windows(spark):
+@pytest.mark.parametrize("search, most_bits", [(LeakSearch(), 64), (LeakSearch(radius=11), 11)])
+def test_the_search_equals_brute_force_over_all_windows(spark, search, most_bits):
     items = [TEMPLATE.split() + words(10 + 4 * n, n) for n in range(8)]
     texts = [within(edited(" ".join(items[n % 8]), n % 23), before=5).split() for n in range(80)]
 
@@ -133,15 +135,55 @@ def test_the_search_equals_brute_force_over_all_windows(spark):
             for start in range(len(text) - len(item) + 1):
                 window = text[start : start + len(item)]
                 similarity = weigh(shingles(item) & shingles(window)) / weigh(shingles(item))
-                if similarity >= 0.8 and (fingerprint(item) ^ fingerprint(window)).bit_count() <= 11:
+                if similarity < 0.8:
+                    continue
+                if (fingerprint(item) ^ fingerprint(window)).bit_count() <= most_bits:
                     wanted[doc_id, item_id] = max(similarity, wanted.get((doc_id, item_id), 0))
 
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    leaks = find_leaks(docs, frame(spark, enumerate(map(" ".join, items)), BENCHMARK)).collect()
+    benchmark = frame(spark, enumerate(map(" ".join, items)), BENCHMARK)
+    leaks = find_leaks(docs, benchmark, search).collect()
     assert 20 < len(wanted) < 80
     assert {leak[:2]: leak.similarity for leak in leaks} == pytest.approx(wanted)
 
 
+def test_edited_and_shortened_items_are_found_however_far_their_fingerprints_are(spark):
+    items = [words(40, n) for n in range(60)]
+    texts = []
+    for item in items:
+        # Made-up damage: a replaced word, and a lost ending with and without text around it.
+        shortened = " ".join(item[:34])
+        texts += [within(edited(" ".join(item), 20)), within(shortened), shortened]
+    benchmark = frame(spark, enumerate(map(" ".join, items)), BENCHMARK)
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark).collect()
+    wanted = {(n, n // 3): (30 if n % 3 else 31) / 36 for n in range(len(texts))}
+    assert len(leaks) == len(wanted)
+    assert {leak[:2]: leak.similarity for leak in leaks} == pytest.approx(wanted)
+    assert max(leak.distance for leak in leaks if leak.word_end - leak.word_start == 40) > 11
+
+
+def test_the_first_best_window_is_found_among_repeating_shingles(spark):
+    draw = random.Random(0)
+    item = draw.choices(["ka", "mu"], k=24)
+    texts = [draw.choices(["ka", "mu"], k=draw.randrange(90)) for _ in range(300)]
+
+    def shingles(some: list[str]) -> Counter:
+        return Counter(zip(*[some[first:] for first in range(5)]))
+
+    wanted = {}
+    for doc_id, text in enumerate(texts):
+        windows = [text[start : start + 24] for start in range(max(1, len(text) - 23))]
+        shared = [(shingles(item) & shingles(window)).total() for window in windows]
+        if max(shared) >= 13:
+            wanted[doc_id] = shared.index(max(shared))
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = frame(spark, [(1, " ".join(item))], BENCHMARK)
+    leaks = find_leaks(docs, benchmark, LeakSearch(min_similarity=0.62)).collect()
+    assert 20 < len(wanted) < 280
+    assert {leak.doc_id: leak.word_start for leak in leaks} == wanted
+
+
 def test_only_contaminated_rows_are_dropped(spark, like_a_cluster):
     docs = with_clashing_columns(documents(spark, DOCS))
     kept = drop_contaminated(docs, with_clashing_columns(frame(spark, ITEMS.items(), BENCHMARK)))
