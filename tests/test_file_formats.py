@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialtone.schema import CALL_LOGS
+from dialtone.sources.array_parts import read_json_array_parts, write_json_array_parts
 from dialtone.sources.array_reader import WHOLE_FILE_BYTES, read_json_arrays
 from dialtone.sources.array_writer import write_json_arrays
 from dialtone.sources.csv_files import read_csv, write_csv
@@ -142,6 +143,22 @@ def test_each_delivery_becomes_one_array_file_though_many_tasks_write_it(spark,
     assert sorted(tuples(found)) == sorted((r["input_file"], r["seq"], r["payload"]) for r in rows)
 
 
+def test_a_large_delivery_is_written_in_parts_by_many_tasks(spark, tmp_path, like_a_cluster):
+    rows = []
+    for name, size in {"huge.json": 300, "007": 2, "": 1, "_a/b: é+%.json": 3}.items():
+        rows += raw_rows([{"n": n} for n in range(size)], name, first_seq=0)
+    out = tmp_path / "out"
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_json_array_parts(frame(spark, rows[::-1], CALL_LOGS), str(out), part_bytes=200)
+
+    arrays = {file: json.loads(file.read_text()) for file in out.glob("arrays/*/part-*")}
+    assert sum(map(len, arrays.values())) == len(rows)
+    assert max(file.stat().st_size for file in arrays) < 220
+    assert len({file.name.split("-")[1] for file, array in arrays.items() if len(array) > 3}) > 1
+    found = read_json_array_parts(spark, str(out)).drop("file")
+    assert sorted(tuples(found)) == sorted((r["input_file"], r["seq"], r["payload"]) for r in rows)
+
+
 @pytest.mark.parametrize("layout", ["arrays", "lines", "objects"])
 def test_records_without_seq_are_ordered_by_file_then_place(spark, tmp_path, tiny_splits, layout):
     per_file = 1 if layout == "objects" else 70
