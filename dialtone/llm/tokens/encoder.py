@@ -1,5 +1,6 @@
 """Texts to token ids with the ``tokenizers`` library, optionally encoding each word only once."""
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -12,8 +13,11 @@ from dialtone.llm.workers import in_bunches
 # The library keeps some hundred bytes per token, so it gets only this much text in one call.
 _CHARACTERS_PER_CALL = 1 << 16
 
-# About 70 MB. Frequent words turn up early, so the first ones are those that are kept.
+# At most 72 MB together. Frequent words turn up early, so the first ones are those that are kept.
 _MAX_REMEMBERED_WORDS = 1_500_000
+_MAX_REMEMBERED_BYTES = 16 << 20
+_MAX_REMEMBERED_IDS = 5 << 20
+_SLOTS = 1 << 22
 
 _ID_LISTS = pa.large_list(pa.uint32())
 
@@ -36,32 +40,81 @@ class TextEncoder:
         return pa.array(ids, _ID_LISTS)
 
 
+class _WordMemory:
+    """Words and their ids in buffers of a fixed size, which are filled once and never copied.
+
+    A word's hash names a slot, and the slot holds the number of the first word that came to it.
+    Free slots hold 0, the number of the empty word.
+    """
+
+    def __init__(self):
+        self._numbers = np.zeros(_SLOTS, np.int32)
+        self._bytes = np.empty(_MAX_REMEMBERED_BYTES, np.uint8)
+        self._byte_offsets = np.zeros(_MAX_REMEMBERED_WORDS + 1, np.int32)
+        self._ids = np.empty(_MAX_REMEMBERED_IDS, np.uint32)
+        self._id_offsets = np.zeros(_MAX_REMEMBERED_WORDS + 1, np.int64)
+        self._count = 1
+
+    def at(self, slots: np.ndarray) -> tuple[pa.StringArray, pa.LargeListArray]:
+        """The word in each slot, and its ids."""
+        offsets, content = pa.py_buffer(self._byte_offsets), pa.py_buffer(self._bytes)
+        words = pa.StringArray.from_buffers(self._count, offsets, content)
+        ids = pa.LargeListArray.from_arrays(self._id_offsets[: self._count + 1], self._ids)
+        numbers = self._numbers[slots]
+        return words.take(numbers), ids.take(numbers)
+
+    def add(self, slots: np.ndarray, words: pa.StringArray, ids: pa.LargeListArray) -> None:
+        """Remember the words whose slots are free, as far as there is room."""
+        first = self._count
+        chosen = np.flatnonzero(self._numbers[slots] == 0)[: _MAX_REMEMBERED_WORDS - first]
+        byte_ends = self._byte_offsets[first] + pc.binary_length(words).to_numpy()[chosen].cumsum()
+        id_ends = self._id_offsets[first] + ids.value_lengths().to_numpy()[chosen].cumsum()
+        fits = (byte_ends <= len(self._bytes)) & (id_ends <= len(self._ids))
+        if not fits.any():
+            return
+        chosen = chosen[fits]
+        self._count = last = first + len(chosen)
+        self._byte_offsets[first + 1 : last + 1] = byte_ends[fits]
+        self._id_offsets[first + 1 : last + 1] = id_ends[fits]
+        room = self._bytes[self._byte_offsets[first] : self._byte_offsets[last]]
+        room[:] = np.frombuffer(words.take(chosen).buffers()[2], np.uint8, len(room))
+        self._ids[self._id_offsets[first] : self._id_offsets[last]] = ids.take(chosen).flatten()
+        self._numbers[slots[chosen]] = np.arange(first, last)
+
+
 class WordEncoder(TextEncoder):
-    """Hands only new words to the tokenizer, and copies the ids of those that it has seen.
+    """Hands only new words to the tokenizer, and copies the ids of those that it remembers.
 
     This gives the same ids if the tokenizer drops white space and lets no token reach across it.
     """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], _ID_LISTS)
+        self._memory = _WordMemory()
 
     def encode(self, texts: list[str]) -> pa.LargeListArray:
         words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-        known = len(self._words)
-        # The remembered words come first, so they keep their numbers and the new ones follow.
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, super().encode(numbered.dictionary[known:].to_pylist())])
-        self._words = numbered.dictionary[:_MAX_REMEMBERED_WORDS]
-        self._ids = ids[:_MAX_REMEMBERED_WORDS]
-        by_word = ids.take(numbered.indices[known:])
+        numbered = words.flatten().dictionary_encode()
+        by_word = self._encode_words(numbered.dictionary).take(numbered.indices)
         return pa.LargeListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
+    def _encode_words(self, words: pa.StringArray) -> pa.LargeListArray:
+        spelled = words.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, spelled), np.int64, len(words)) % _SLOTS
+        remembered, their_ids = self._memory.at(slots)
+        new = np.flatnonzero(pc.not_equal(words, remembered))
+        new_ids = super().encode(spelled[new].tolist())
+        self._memory.add(slots[new], words.take(new), new_ids)
+        places = np.arange(len(words))
+        places[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([their_ids, new_ids]).take(places)
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str, by_word: bool) -> TextEncoder:
     """The encoder that the tasks of one Python worker hand on to each other."""
+    # A task has one core. The library would start a thread, with its own heap, for every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(definition) if by_word else TextEncoder(definition)
 
 

@@ -26,7 +26,7 @@ from dialtone.operators.skew import task_count
 from dialtone.session import materialize_table
 from dialtone.sources import files
 
-_CHARACTERS_AT_ONCE = 12 << 20
+_CHARACTERS_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 20
 _PARTS_PER_STRETCH = 1024
 

@@ -70,6 +70,23 @@ def test_a_full_memory_of_words_changes_no_id(monkeypatch):
         assert by_word.encode([text]).to_pylist() == [plain_ids(text)]
 
 
+@pytest.mark.parametrize("limit", ["_MAX_REMEMBERED_BYTES", "_MAX_REMEMBERED_IDS", "_SLOTS"])
+def test_words_that_find_no_room_or_share_a_slot_keep_their_ids(monkeypatch, limit):
+    monkeypatch.setattr(encoder, limit, 20)
+    by_word = encoder.WordEncoder(definition(WORDS))
+    for text in (prose(80, seed) for seed in (0, 1, 0, 2)):
+        assert by_word.encode([text]).to_pylist() == [plain_ids(text)]
+
+
+def test_a_short_text_takes_little_memory_however_many_words_are_remembered():
+    by_word = encoder.WordEncoder(definition(WORDS))
+    by_word.encode([" ".join(f"word{number}" for number in range(20_000))])
+    pool = pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    assert by_word.encode(["word7 unseen"]).to_pylist() == [plain_ids("word7 unseen")]
+    assert pool.total_bytes_allocated() - before < 100_000
+
+
 @pytest.mark.parametrize("plane_bits", [1, 8])
 @pytest.mark.parametrize("chunk_ids", [1, 13, 100, 1000])
 def test_any_range_of_ids_is_read_back(plane_bits, chunk_ids):
