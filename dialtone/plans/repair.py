@@ -18,7 +18,6 @@ from dialtone.sources.records import (
     write_json_lines,
 )
 from dialtone.sources.warehouse import Warehouse
-from dialtone.validation.fields import with_call_fields
 from dialtone.validation.outputs import IngestOutput
 from dialtone.validation.repair import repair_records
 from dialtone.validation.rules import has_faults
@@ -92,7 +91,7 @@ def run_recovery(quarantine: str, warehouse: Warehouse) -> DataFrame:
     recovered.select(*origin, "call_id").write.mode("append").parquet(ledger)
     write_json_lines(rejects.join(spark.read.parquet(ledger), origin, "left_anti"), quarantine)
     loaded = recovered.select(*origin, "replaced", "call_id")
-    return loaded.join(warehouse.calls.read(), "call_id").select(*origin, "replaced", *CALL_COLUMNS)
+    return warehouse.calls.look_up(loaded).select(*origin, "replaced", *CALL_COLUMNS)
 
 
 def _parent(spark: SparkSession, path: str) -> str:
@@ -101,8 +100,7 @@ def _parent(spark: SparkSession, path: str) -> str:
 
 def _accepted_beside(spark: SparkSession, quarantine: str) -> DataFrame:
     folder = _parent(spark, quarantine)
-    valid = files.require(spark, IngestOutput(spark, folder).valid_path, "valid records")
-    ids = with_call_fields(read_raw_records(spark, valid), ["call_id"]).select("call_id")
+    ids = IngestOutput(spark, folder).read_valid_ids()
     for name in ("recovered_records", _LOADED_RECOVERIES):
         if files.exists(spark, recovered := files.child(folder, name)):
             ids = ids.union(spark.read.schema(ids.schema).parquet(recovered))

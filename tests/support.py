@@ -118,6 +118,19 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_shuffled_by(spark, action) -> int:
+    """How much the Spark jobs that ``action`` starts write to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty(30_000)
+    earlier = set(tracker.getJobIdsForGroup())
+    action()
+    context.listenerBus().waitUntilEmpty(30_000)
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    assert stages
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteBytes() for n in stages)
+
+
 @contextmanager
 def session_settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""
